@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardstats.plans import dashboard, quality, reports, views
+from wardstats.plans import analytics, approx, dashboard, quality, reports, views
 from wardstats.sources.tables import Tables
 
 
@@ -200,3 +200,85 @@ def key_uniqueness_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def missing_value_profile(spark: SparkSession, root: str) -> DataFrame:
     return quality.missing_value_profile(_t(spark, root))
+
+
+def dedup_labevents(spark: SparkSession, root: str) -> DataFrame:
+    return quality.dedup_labevents(_t(spark, root)["labevents"])
+
+
+def conform_admissions(spark: SparkSession, root: str) -> DataFrame:
+    return quality.conform_admissions(_t(spark, root)["admissions"])
+
+
+def orphan_records(spark: SparkSession, root: str) -> DataFrame:
+    return quality.orphan_records(_t(spark, root))
+
+
+# Analytics -------------------------------------------------------------------------
+
+def patient_utilization(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.patient_utilization(_t(spark, root))
+
+
+def readmissions_30d(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.readmissions_30d(_t(spark, root)["admissions"])
+
+
+def care_episodes(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.care_episodes(_t(spark, root)["admissions"])
+
+
+def merged_icu_intervals(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.merged_icu_intervals(_t(spark, root)["icustays"])
+
+
+def icu_bounceback_72h(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.icu_bounceback_72h(_t(spark, root)["icustays"])
+
+
+def careunit_daily_census(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.careunit_daily_census(_t(spark, root)["transfers"])
+
+
+def careunit_transition_shares(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.careunit_transition_shares(_t(spark, root)["transfers"])
+
+
+def lab_flag_consistency(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.lab_flag_consistency(_t(spark, root)["labevents"])
+
+
+def diagnosis_pair_counts(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.diagnosis_pair_counts(_t(spark, root)["diagnoses_icd"])
+
+
+def lab_turnaround_times(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.lab_turnaround_times(_t(spark, root)["labevents"])
+
+
+def summary_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return analytics.summary_reconciliation(t, reports.admissions_summary(t),
+                                            views.admissions_summary_view(t))
+
+
+# Approximate statistics and sampling ---------------------------------------------
+
+def approx_distinct_patients_per_item(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_patients_per_item(_t(spark, root)["labevents"])
+
+
+def approx_los_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_los_quantiles(admissions_summary(spark, root))
+
+
+def approx_lab_value_median(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_lab_value_median(_t(spark, root)["labevents"])
+
+
+def approx_heavy_hitter_codes(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_heavy_hitter_codes(_t(spark, root)["diagnoses_icd"])
+
+
+def stratified_admission_sample(spark: SparkSession, root: str) -> DataFrame:
+    return approx.stratified_admission_sample(_t(spark, root)["admissions"])

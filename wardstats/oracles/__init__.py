@@ -1,0 +1,21 @@
+"""Reference SQL, in DuckDB's dialect, stating what each query returns.
+
+Each ``<query>.sql`` file in this folder computes a query's result directly
+from the raw tables, written the plain way (join first, then group), and
+serves as an independent check of the Spark plans.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def _load() -> dict[str, str]:
+    out = {}
+    for entry in resources.files(__name__).iterdir():
+        if entry.name.endswith(".sql"):
+            out[entry.name[:-4]] = entry.read_text()
+    return out
+
+
+ORACLE_SQL: dict[str, str] = _load()
