@@ -282,3 +282,47 @@ def approx_heavy_hitter_codes(spark: SparkSession, root: str) -> DataFrame:
 
 def stratified_admission_sample(spark: SparkSession, root: str) -> DataFrame:
     return approx.stratified_admission_sample(_t(spark, root)["admissions"])
+
+
+# Streaming jobs, run over the whole available feed --------------------------------
+
+def _stream_run(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    from wardstats.session import run_folder
+    base = run_folder(spark, purpose)
+    return f"{base}/table", f"{base}/checkpoint"
+
+
+def stream_lab_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
+    from wardstats.streaming import jobs as sj
+    from wardstats.streaming.sources import read_table_stream
+    table, cp = _stream_run(spark, "stream_lab_hourly_counts")
+    sj.finish(sj.run_lab_hourly_counts(read_table_stream(spark, root, "labevents"), table, cp))
+    return sj.read_result(spark, table, sj.HOURLY_COLUMNS)
+
+
+def stream_lab_quality_monitor(spark: SparkSession, root: str) -> DataFrame:
+    from wardstats.streaming import jobs as sj
+    from wardstats.streaming.sources import read_table_stream
+    table, cp = _stream_run(spark, "stream_lab_quality_monitor")
+    labs = read_table_stream(spark, root, "labevents")
+    sj.finish(sj.run_lab_quality_monitor(labs, _t(spark, root)["d_labitems"], table, cp))
+    return sj.read_result(spark, table, sj.QUALITY_COLUMNS)
+
+
+def stream_dedup_labevents(spark: SparkSession, root: str) -> DataFrame:
+    from wardstats.sources.contracts import COLUMN_ORDER
+    from wardstats.streaming import jobs as sj
+    from wardstats.streaming.sources import read_table_stream
+    table, cp = _stream_run(spark, "stream_dedup_labevents")
+    sj.finish(sj.run_lab_dedup(read_table_stream(spark, root, "labevents"), table, cp))
+    return sj.read_result(spark, table, COLUMN_ORDER["labevents"])
+
+
+def incremental_admission_metrics(spark: SparkSession, root: str) -> DataFrame:
+    from wardstats.streaming import jobs as sj
+    from wardstats.streaming.sources import read_table_stream
+    table, cp = _stream_run(spark, "incremental_admission_metrics")
+    feeds = {n: read_table_stream(spark, root, n)
+             for n in ("diagnoses_icd", "labevents", "icustays")}
+    sj.finish(sj.run_admission_metrics(feeds, table, cp))
+    return sj.read_result(spark, table, sj.ADMISSION_METRIC_COLUMNS)
