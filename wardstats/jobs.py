@@ -326,3 +326,17 @@ def incremental_admission_metrics(spark: SparkSession, root: str) -> DataFrame:
              for n in ("diagnoses_icd", "labevents", "icustays")}
     sj.finish(sj.run_admission_metrics(feeds, table, cp))
     return sj.read_result(spark, table, sj.ADMISSION_METRIC_COLUMNS)
+
+
+# Learned risk scores ------------------------------------------------------------------
+
+def mortality_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    from wardstats.plans import models
+    from wardstats.session import run_folder
+    return models.mortality_risk_model(_t(spark, root), run_folder(spark, "mortality_model"))
+
+
+def long_stay_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    from wardstats.plans import models
+    from wardstats.session import run_folder
+    return models.long_stay_risk_model(_t(spark, root), run_folder(spark, "long_stay_model"))

@@ -45,7 +45,7 @@ def run_lab_hourly_counts(labs: DataFrame, table_path: str, checkpoint: str,
                           once: bool = True) -> StreamingQuery:
     """Keep ``table_path`` (partitioned by year) holding current hourly counts."""
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        upsert_partitions(batch, table_path, ["itemid", "hour_start"], "month",
+        upsert_partitions(batch, table_path, ["itemid", "hour_start"], "year",
                           year_partition("hour_start"))
     writer = lab_hourly_counts(labs).writeStream.outputMode("update").foreachBatch(upsert)
     return _start(writer, checkpoint, once)
