@@ -340,3 +340,13 @@ def long_stay_risk_model(spark: SparkSession, root: str) -> DataFrame:
     from wardstats.plans import models
     from wardstats.session import run_folder
     return models.long_stay_risk_model(_t(spark, root), run_folder(spark, "long_stay_model"))
+
+
+# Batch publication -------------------------------------------------------------------
+
+def publish_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Publish into fresh public and private folders under the shared checkpoint root."""
+    from wardstats.plans.publish import publish_reports as publish
+    from wardstats.session import run_folder
+    base = run_folder(spark, "publish_reports")
+    return publish(spark, _t(spark, root), f"{base}/public", f"{base}/private")
