@@ -260,6 +260,10 @@ def careunit_daily_census(spark: SparkSession, root: str) -> DataFrame:
     return analytics.careunit_daily_census(_t(spark, root)["transfers"])
 
 
+def careunit_length_of_stay(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.careunit_length_of_stay(_t(spark, root)["transfers"])
+
+
 def careunit_transition_shares(spark: SparkSession, root: str) -> DataFrame:
     return analytics.careunit_transition_shares(_t(spark, root)["transfers"])
 

@@ -108,6 +108,30 @@ def careunit_daily_census(transfers: DataFrame) -> DataFrame:
         F.sum(covered).alias("patient_hours"))
 
 
+def careunit_length_of_stay(transfers: DataFrame) -> DataFrame:
+    """Per care unit: stays, patients, total hours and exact median and 90th percentile hours.
+
+    A stay is a transfer row with a unit and a positive duration; rows
+    sharing a transfer_id count once.  Equal durations are collapsed into
+    weighted values before the percentile, so a busy unit's buffer holds
+    its distinct durations, not its rows.
+    """
+    tr = (transfers.select("transfer_id", "subject_id", "careunit", "intime", "outtime")
+                   .filter(F.col("careunit").isNotNull() & F.col("outtime").isNotNull()
+                           & (F.col("outtime") > F.col("intime")))
+                   .dropDuplicates(["transfer_id"])
+                   .withColumn("hours", duration_hours("intime", "outtime")))
+    per_unit = tr.groupBy("careunit").agg(
+        F.count(F.lit(1)).alias("stays"), F.count_distinct("subject_id").alias("patients"),
+        F.sum("hours").alias("total_hours"))
+    weighted = tr.groupBy("careunit", "hours").agg(F.count(F.lit(1)).alias("w"))
+    pct = weighted.groupBy("careunit").agg(
+        F.percentile(F.col("hours"), F.lit([0.5, 0.9]), F.col("w")).alias("p"))
+    return per_unit.join(pct, "careunit").select(
+        "careunit", "stays", "patients", "total_hours", F.col("p")[0].alias("median_hours"),
+        F.col("p")[1].alias("p90_hours"))
+
+
 def lab_flag_consistency(labevents: DataFrame) -> DataFrame:
     """Per test: results outside the reference range left unflagged, and flagged results inside it."""
     checked = labevents.filter(F.col("valuenum").isNotNull() & F.col("ref_range_lower").isNotNull()
@@ -236,7 +260,7 @@ def summary_reconciliation(t: Tables, script: DataFrame, view: DataFrame) -> Dat
     return long.filter(differs)
 
 
-__all__ = ["admission_spans", "care_episodes", "careunit_daily_census",
+__all__ = ["admission_spans", "care_episodes", "careunit_daily_census", "careunit_length_of_stay",
            "careunit_transition_shares", "diagnosis_pair_counts", "icu_bounceback_72h",
            "lab_flag_consistency", "lab_turnaround_times", "merged_icu_intervals",
            "patient_utilization", "readmissions_30d", "summary_reconciliation", "stack_results"]

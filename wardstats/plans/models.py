@@ -112,8 +112,13 @@ def train_and_score(features: DataFrame, label: DataFrame, categorical: Sequence
     """Fit on labelled admissions outside the hold-out, save, and score the hold-out."""
     feats = _fill_categories(features, categorical)
     held = (F.col("hadm_id") % HOLDOUT_MODULUS) == 0
-    train = feats.join(label, "hadm_id").filter(~held & F.col("label").isNotNull())
-    model = risk_pipeline(categorical, numeric).fit(train)
+    # The fit makes several passes (indexers, imputer, optimizer iterations);
+    # caching the training rows keeps each pass from rebuilding the features.
+    train = feats.join(label, "hadm_id").filter(~held & F.col("label").isNotNull()).persist()
+    try:
+        model = risk_pipeline(categorical, numeric).fit(train)
+    finally:
+        train.unpersist()
     if model_path:
         model.write().overwrite().save(model_path)
     return score(model, feats.filter(held), score_name)
