@@ -36,24 +36,24 @@ FROM s LEFT JOIN patients p ON s.subject_id = p.subject_id
 SELECT *, (CASE WHEN (admissions) = 0 THEN 0.0 ELSE CAST(printf('%.2f', CAST(CAST(hospital_death_admissions AS DOUBLE) / CAST(admissions AS DOUBLE) * 100 AS DOUBLE)) AS DOUBLE) END) AS mortality_rate_pct,
   (CASE WHEN (admissions) = 0 THEN 0.0 ELSE CAST(printf('%.2f', CAST(CAST(long_los_admissions AS DOUBLE) / CAST(admissions AS DOUBLE) * 100 AS DOUBLE)) AS DOUBLE) END) AS long_los_rate_pct FROM k
 )
-SELECT 'patients' AS metric, CAST(patients AS DOUBLE) AS value FROM w
+SELECT 'patients' AS metric, CAST(patients AS DOUBLE) AS value, 'Rows in the patients table' AS definition FROM w
 UNION ALL
-SELECT 'admissions' AS metric, CAST(admissions AS DOUBLE) AS value FROM w
+SELECT 'admissions' AS metric, CAST(admissions AS DOUBLE) AS value, 'Rows in the admissions table' AS definition FROM w
 UNION ALL
-SELECT 'icu_stays' AS metric, CAST(icu_stays AS DOUBLE) AS value FROM w
+SELECT 'icu_stays' AS metric, CAST(icu_stays AS DOUBLE) AS value, 'Rows in the ICU stays table' AS definition FROM w
 UNION ALL
-SELECT 'diagnosis_rows' AS metric, CAST(diagnosis_rows AS DOUBLE) AS value FROM w
+SELECT 'diagnosis_rows' AS metric, CAST(diagnosis_rows AS DOUBLE) AS value, 'Rows in the diagnoses table' AS definition FROM w
 UNION ALL
-SELECT 'lab_events' AS metric, CAST(lab_events AS DOUBLE) AS value FROM w
+SELECT 'lab_events' AS metric, CAST(lab_events AS DOUBLE) AS value, 'Rows in the lab events table' AS definition FROM w
 UNION ALL
-SELECT 'hospital_death_admissions' AS metric, CAST(hospital_death_admissions AS DOUBLE) AS value FROM w
+SELECT 'hospital_death_admissions' AS metric, CAST(hospital_death_admissions AS DOUBLE) AS value, 'Admission records whose in-hospital death flag is set' AS definition FROM w
 UNION ALL
-SELECT 'mortality_rate_pct' AS metric, CAST(mortality_rate_pct AS DOUBLE) AS value FROM w
+SELECT 'mortality_rate_pct' AS metric, CAST(mortality_rate_pct AS DOUBLE) AS value, 'In-hospital deaths per 100 admission rows' AS definition FROM w
 UNION ALL
-SELECT 'median_los_days' AS metric, CAST(median_los_days AS DOUBLE) AS value FROM w
+SELECT 'median_los_days' AS metric, CAST(median_los_days AS DOUBLE) AS value, 'Median length of stay in days over admissions with known times' AS definition FROM w
 UNION ALL
-SELECT 'long_los_admissions' AS metric, CAST(long_los_admissions AS DOUBLE) AS value FROM w
+SELECT 'long_los_admissions' AS metric, CAST(long_los_admissions AS DOUBLE) AS value, 'Admission records with a rounded stay of at least 7 days' AS definition FROM w
 UNION ALL
-SELECT 'long_los_rate_pct' AS metric, CAST(long_los_rate_pct AS DOUBLE) AS value FROM w
+SELECT 'long_los_rate_pct' AS metric, CAST(long_los_rate_pct AS DOUBLE) AS value, 'Long stays per 100 admission rows' AS definition FROM w
 UNION ALL
-SELECT 'icu_admissions' AS metric, CAST(icu_admissions AS DOUBLE) AS value FROM w
+SELECT 'icu_admissions' AS metric, CAST(icu_admissions AS DOUBLE) AS value, 'Admission records with at least one ICU stay' AS definition FROM w
