@@ -87,3 +87,25 @@ def test_transition_shares_solve_the_damped_chain(spark):
     for i, u in enumerate("ABC"):
         assert abs(got[u] - s[i]) <= 1e-9
     assert abs(sum(got.values()) - 1) < 1e-12
+
+
+def test_time_buckets_do_not_change_results(spark):
+    """Hot entities are spread over time buckets; any bucket width gives the same answer."""
+    import os
+
+    from pyspark.sql import functions as F
+
+    from tests.compare import data_root
+    from wardstats.operators.intervals import merge_intervals, next_strictly_after
+
+    adm = spark.read.parquet(os.path.join(data_root("sf0.01"), "admissions.parquet"))
+    spans = analytics.admission_spans(adm)
+    results = []
+    for days in (0.01, 30.0, 1e6):
+        nxt = next_strictly_after(spans, ["subject_id"], "admittime", "hadm_id", ["admittime"],
+                                  bucket_days=days)
+        merged = merge_intervals(spans, ["subject_id"], "admittime", "dischtime",
+                                 [F.count(F.lit(1)).alias("n")], bucket_days=days)
+        results.append((sorted(tuple(r) for r in nxt.collect()),
+                        sorted(tuple(r) for r in merged.collect())))
+    assert results[0] == results[1] == results[2]

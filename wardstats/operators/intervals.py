@@ -1,8 +1,16 @@
 """Time-ordered operators: next event, interval merging and episode linking.
 
-All are window functions partitioned by an entity key, so work spreads over
-entities; each uses frames that Spark evaluates incrementally (running
-aggregates), never a frame that re-reads the rest of the partition per row.
+Each works in two levels so that an entity (a patient, an admission) holding
+a large share of all rows is still spread over many tasks:
+
+1. rows are windowed within (entity, time bucket), where a bucket is a fixed
+   span of the ordering time, so one entity's rows fall into many buckets;
+2. a summary with one row per (entity, bucket) carries what crosses bucket
+   borders (the earliest row, the latest end, the last island opener); only
+   this summary is windowed per entity, and it is joined back by
+   (entity, bucket).
+
+Frames are running aggregates that Spark evaluates incrementally.
 """
 
 from __future__ import annotations
@@ -14,51 +22,91 @@ from pyspark.sql import functions as F
 
 from wardstats.functions.timestamps import epoch_micros
 
+DAY_MICROS = 86_400_000_000
+
+
+def _bucket(micros: Column, bucket_days: float) -> Column:
+    return F.floor(micros / F.lit(int(bucket_days * DAY_MICROS))).cast("bigint")
+
 
 def next_strictly_after(df: DataFrame, by: Sequence[str], time_col: str, tie_col: str,
-                        carry: Sequence[str], prefix: str = "next_") -> DataFrame:
+                        carry: Sequence[str], prefix: str = "next_",
+                        bucket_days: float = 30.0) -> DataFrame:
     """For each row, the row of the same group with the smallest ``time_col``
     strictly after this one, ties broken by the smaller ``tie_col``.
 
-    Rows are ordered newest first, and a running minimum over the rows with
-    a strictly later time (a range frame ending one microsecond before the
-    current time) picks the answer in one pass.  Columns ``tie_col`` and
-    ``carry`` of that row are added with ``prefix``.
+    Adds ``prefix + tie_col`` and ``prefix + c`` for each ``carry`` column
+    (null when there is no later row, or when the row's time is null).
     """
-    micros = "__micros"
-    d = df.withColumn(micros, epoch_micros(time_col))
-    w = (Window.partitionBy(*by).orderBy(F.col(micros).desc())
-               .rangeBetween(Window.unboundedPreceding, -1))
-    fields = [F.col(micros).alias("m"), F.col(tie_col).alias("tie"),
-              *[F.col(c).alias(f"c{i}") for i, c in enumerate(carry)]]
-    nxt = F.min(F.struct(*fields)).over(w)
+    by = list(by)
+    fields = ["__m", tie_col, *carry]
+    d = df.withColumn("__m", epoch_micros(time_col))
+    d = d.withColumn("__b", _bucket(F.col("__m"), bucket_days))
+    cand = F.struct(*[F.col(c).alias(f"f{i}") for i, c in enumerate(fields)])
+
+    # Level 1: a later row in the same bucket (range frame: strictly later times).
+    inside = (Window.partitionBy(*by, "__b").orderBy(F.col("__m").desc())
+                    .rangeBetween(Window.unboundedPreceding, -1))
+    d = d.withColumn("__in", F.min(cand).over(inside))
+
+    # Level 2: the earliest row of the nearest later bucket, from the bucket summary.
+    firsts = (d.filter(F.col("__m").isNotNull()).groupBy(*by, "__b")
+               .agg(F.min(cand).alias("__first")))
+    later = (Window.partitionBy(*by).orderBy(F.col("__b").desc())
+                   .rowsBetween(Window.unboundedPreceding, -1))
+    firsts = firsts.select(*by, "__b", F.min("__first").over(later).alias("__after"))
+    d = d.join(firsts, on=[*by, "__b"], how="left")
+
+    nxt = F.when(F.col("__m").isNotNull(), F.coalesce(F.col("__in"), F.col("__after")))
     d = d.withColumn("__next", nxt)
-    return d.select(*df.columns, F.col("__next.tie").alias(prefix + tie_col),
-                    *[F.col(f"__next.c{i}").alias(prefix + c) for i, c in enumerate(carry)])
+    return d.select(*df.columns, F.col("__next.f1").alias(prefix + tie_col),
+                    *[F.col(f"__next.f{i + 2}").alias(prefix + c) for i, c in enumerate(carry)])
 
 
-def start_new_group(df: DataFrame, by: Sequence[str], order: Sequence[Column | str],
-                    start: str, end: str, gap: Column | None = None) -> DataFrame:
-    """Number islands of rows whose [start, end] chains overlap, touch or lie within ``gap``.
+def start_new_group(df: DataFrame, by: Sequence[str], order: Sequence[str], start: str,
+                    end: str, gap: Column | None = None, bucket_days: float = 30.0) -> DataFrame:
+    """Label islands of rows whose [start, end] chains overlap, touch or lie within ``gap``.
 
-    A row opens a new island when its start lies after the latest end of all
-    earlier rows of its group (plus ``gap``).  Adds ``__island``, numbered
-    from 1 within each group.
+    Rows are taken in ``order`` (which must begin with ``start``).  A row
+    opens a new island when its start lies after the latest end of all
+    earlier rows of its group (plus ``gap``).  Adds ``__island``: the order
+    key of the row that opened the island, unique within the group.
     """
-    ordered = Window.partitionBy(*by).orderBy(*order)
-    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    latest = F.max(end).over(before)
+    by = list(by)
+    order = list(order)
+    d = df.withColumn("__m", epoch_micros(start))
+    d = d.withColumn("__b", _bucket(F.col("__m"), bucket_days))
+    w = Window.partitionBy(*by, "__b").orderBy(*order)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier_buckets = (Window.partitionBy(*by).orderBy("__b")
+                             .rowsBetween(Window.unboundedPreceding, -1))
+
+    # Latest end before each row: inside its bucket, then over earlier buckets.
+    d = d.withColumn("__local_end", F.max(end).over(before))
+    ends = d.groupBy(*by, "__b").agg(F.max(end).alias("__bend"))
+    ends = ends.select(*by, "__b", F.max("__bend").over(earlier_buckets).alias("__prev_end"))
+    d = d.join(ends, on=[*by, "__b"], how="left")
+    latest = F.greatest(F.col("__local_end"), F.col("__prev_end"))
     reach = latest if gap is None else latest + gap
-    opens = F.when(latest.isNull() | (F.col(start) > reach), 1).otherwise(0)
-    d = df.withColumn("__opens", opens)
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return d.withColumn("__island", F.sum("__opens").over(running)).drop("__opens")
+    opens = latest.isNull() | (F.col(start) > reach)
+    key = F.struct(*[F.col(c) for c in order])
+    d = d.withColumn("__opener", F.when(opens, key))
+
+    # The island is named by its latest opener at or before the row.
+    d = d.withColumn("__local_open", F.max("__opener").over(upto))
+    opened = d.groupBy(*by, "__b").agg(F.max("__opener").alias("__bopen"))
+    opened = opened.select(*by, "__b",
+                           F.max("__bopen").over(earlier_buckets).alias("__prev_open"))
+    d = d.join(opened, on=[*by, "__b"], how="left")
+    island = F.coalesce(F.col("__local_open"), F.col("__prev_open"))
+    return d.withColumn("__island", island).select(*df.columns, "__island")
 
 
 def merge_intervals(df: DataFrame, by: Sequence[str], start: str, end: str,
-                    aggs: Sequence[Column]) -> DataFrame:
+                    aggs: Sequence[Column], bucket_days: float = 30.0) -> DataFrame:
     """Merge intervals of each group that overlap or touch, directly or in a chain."""
-    islands = start_new_group(df, by, [F.col(start), F.col(end)], start, end)
+    islands = start_new_group(df, by, [start, end], start, end, bucket_days=bucket_days)
     return islands.groupBy(*by, "__island").agg(
         F.min(start).alias("period_start"), F.max(end).alias("period_end"), *aggs
     ).drop("__island")

@@ -54,7 +54,7 @@ def care_episodes(admissions: DataFrame, gap_hours: int = 24) -> DataFrame:
     """Link a patient's admissions into episodes when a new one starts within
     ``gap_hours`` of the latest discharge so far in the episode."""
     spans = admission_spans(admissions, require_order=True)
-    islands = start_new_group(spans, ["subject_id"], [F.col("admittime"), F.col("hadm_id")],
+    islands = start_new_group(spans, ["subject_id"], ["admittime", "hadm_id"],
                               "admittime", "dischtime",
                               gap=F.expr(f"INTERVAL {int(gap_hours)} HOURS"))
     return islands.groupBy("subject_id", "__island").agg(
