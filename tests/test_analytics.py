@@ -109,3 +109,39 @@ def test_time_buckets_do_not_change_results(spark):
         results.append((sorted(tuple(r) for r in nxt.collect()),
                         sorted(tuple(r) for r in merged.collect())))
     assert results[0] == results[1] == results[2]
+
+
+def test_transition_shares_match_power_iteration_on_the_tables(spark):
+    """Moves counted independently in DuckDB, stationary shares by plain power iteration."""
+    import duckdb
+    import numpy as np
+
+    from tests.compare import data_root
+    from wardstats import jobs
+
+    root = data_root("odd")
+    got = {r[0]: r[1] for r in jobs.careunit_transition_shares(spark, root).collect()}
+    con = duckdb.connect()
+    src = f"read_parquet('{root}/transfers.parquet')"
+    moves = con.execute(f"""
+        WITH t AS (SELECT DISTINCT ON (transfer_id) * FROM {src}
+                   WHERE hadm_id IS NOT NULL AND careunit IS NOT NULL),
+        m AS (SELECT careunit AS u,
+                     lead(careunit) OVER (PARTITION BY hadm_id ORDER BY intime, transfer_id) AS v
+              FROM t)
+        SELECT u, v, count(*) FROM m WHERE v IS NOT NULL GROUP BY 1, 2""").fetchall()
+    units = sorted(r[0] for r in con.execute(
+        f"SELECT DISTINCT careunit FROM {src} WHERE hadm_id IS NOT NULL AND careunit IS NOT NULL"
+    ).fetchall())
+    n, ix = len(units), {u: i for i, u in enumerate(units)}
+    counts = np.zeros((n, n))
+    for u, v, k in moves:
+        counts[ix[u], ix[v]] += k
+    out = counts.sum(1, keepdims=True)
+    p = np.where(out > 0, counts / np.where(out > 0, out, 1), 1 / n)
+    s = np.full(n, 1 / n)
+    for _ in range(2000):
+        s = 0.15 / n + 0.85 * s @ p
+    assert set(got) == set(units)
+    for u in units:
+        assert abs(got[u] - s[ix[u]]) <= 1e-6 * s[ix[u]]

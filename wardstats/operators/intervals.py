@@ -63,6 +63,32 @@ def next_strictly_after(df: DataFrame, by: Sequence[str], time_col: str, tie_col
                     *[F.col(f"__next.f{i + 2}").alias(prefix + c) for i, c in enumerate(carry)])
 
 
+def next_in_order(df: DataFrame, by: Sequence[str], time_col: str, tie_col: str,
+                  carry: Sequence[str], prefix: str = "next_",
+                  bucket_days: float = 30.0) -> DataFrame:
+    """For each row, the following row of its group in (``time_col``, ``tie_col``) order.
+
+    Within a time bucket this is ``lead``; the last row of a bucket takes
+    the first row of the group's nearest later bucket.  Rows with a null
+    time get no successor and are nobody's successor.
+    """
+    by = list(by)
+    fields = ["__m", tie_col, *carry]
+    d = df.withColumn("__m", epoch_micros(time_col)).filter(F.col("__m").isNotNull())
+    d = d.withColumn("__b", _bucket(F.col("__m"), bucket_days))
+    cand = F.struct(*[F.col(c).alias(f"f{i}") for i, c in enumerate(fields)])
+    w = Window.partitionBy(*by, "__b").orderBy("__m", tie_col)
+    d = d.withColumn("__in", F.lead(cand).over(w))
+    firsts = d.groupBy(*by, "__b").agg(F.min(cand).alias("__first"))
+    later = (Window.partitionBy(*by).orderBy(F.col("__b").desc())
+                   .rowsBetween(Window.unboundedPreceding, -1))
+    firsts = firsts.select(*by, "__b", F.min("__first").over(later).alias("__after"))
+    d = d.join(firsts, on=[*by, "__b"], how="left")
+    d = d.withColumn("__next", F.coalesce(F.col("__in"), F.col("__after")))
+    return d.select(*df.columns, F.col("__next.f1").alias(prefix + tie_col),
+                    *[F.col(f"__next.f{i + 2}").alias(prefix + c) for i, c in enumerate(carry)])
+
+
 def start_new_group(df: DataFrame, by: Sequence[str], order: Sequence[str], start: str,
                     end: str, gap: Column | None = None, bucket_days: float = 30.0) -> DataFrame:
     """Label islands of rows whose [start, end] chains overlap, touch or lie within ``gap``.

@@ -14,7 +14,8 @@ from wardstats.functions import (duration_days, duration_hours, duration_minutes
                                  parse_timestamp, percent, threshold_flag)
 from wardstats.operators.aggregates import sum_or_zero
 from wardstats.operators.graph import stationary_distribution
-from wardstats.operators.intervals import merge_intervals, next_strictly_after, start_new_group
+from wardstats.operators.intervals import (merge_intervals, next_in_order, next_strictly_after,
+                                            start_new_group)
 from wardstats.operators.ordering import stack_results
 
 Tables = Mapping[str, DataFrame]
@@ -199,11 +200,10 @@ def careunit_transition_shares(transfers: DataFrame, damping: float = 0.85) -> D
     tr = (transfers.filter(F.col("hadm_id").isNotNull() & F.col("careunit").isNotNull())
                    .select("hadm_id", "transfer_id", "careunit", "intime")
                    .dropDuplicates(["transfer_id"]))
-    from pyspark.sql import Window
-    w = Window.partitionBy("hadm_id").orderBy("intime", "transfer_id")
-    moves = (tr.withColumn("v", F.lead("careunit").over(w))
-               .filter(F.col("v").isNotNull())
-               .groupBy(F.col("careunit").alias("u"), "v").agg(F.count(F.lit(1)).alias("moves")))
+    steps = next_in_order(tr, ["hadm_id"], "intime", "transfer_id", ["careunit"])
+    moves = (steps.filter(F.col("next_transfer_id").isNotNull())
+                  .groupBy(F.col("careunit").alias("u"), F.col("next_careunit").alias("v"))
+                  .agg(F.count(F.lit(1)).alias("moves")))
     states = tr.select(F.col("careunit").alias("state")).distinct()
     shares = stationary_distribution(moves, states, damping)
     return shares.select(F.col("state").alias("careunit"), "share")
