@@ -33,19 +33,21 @@ def keyed_counts(child: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def orphan_key_counts(child: DataFrame, parent: DataFrame, key: Sequence[str],
-                      nulls: str = "match") -> DataFrame:
+                      nulls: str = "match", counts: DataFrame | None = None) -> DataFrame:
     """Key values of ``child`` absent from ``parent`` with their row counts.
 
     ``nulls``: ``"match"`` (a null is absent unless the parent holds one),
     ``"orphan"`` (a null key is always absent) or ``"ignore"`` (null keys
-    are never reported).
+    are never reported).  ``counts`` may supply the child's rows per key
+    (column ``__rows``) already aggregated, e.g. rolled up from a finer
+    aggregate shared with other checks.
     """
     key = list(key)
-    c = child.select(*key)
+    if counts is None:
+        counts = keyed_counts(child.select(*key), key)
     if nulls == "ignore":
         for k in key:
-            c = c.filter(F.col(k).isNotNull())
-    counts = keyed_counts(c, key)
+            counts = counts.filter(F.col(k).isNotNull())
     p = parent.select(*[F.col(k).alias(f"__p_{k}") for k in key]).distinct()
     cond = None
     for k in key:
@@ -56,12 +58,17 @@ def orphan_key_counts(child: DataFrame, parent: DataFrame, key: Sequence[str],
 
 
 def orphan_count(child: DataFrame, parent: DataFrame, key: Sequence[str],
-                 nulls: str = "match") -> Column:
+                 nulls: str = "match", counts: DataFrame | None = None) -> Column:
     """Scalar: child rows whose key is absent from the parent."""
-    return orphan_key_counts(child, parent, key, nulls).select(
+    return orphan_key_counts(child, parent, key, nulls, counts).select(
         sum_or_zero("__rows").cast("bigint")).scalar()
 
 
+def rollup_counts(fine: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Roll per-(finer key) row counts up to ``key``, keeping null as a value."""
+    return fine.groupBy(*key).agg(F.sum("__rows").alias("__rows"))
+
+
 def run_checks(spark, checks: Sequence[tuple[CheckResult, Column]],
                with_status: bool = True) -> DataFrame:
     """One row per check: name, table, status, issue count and details."""

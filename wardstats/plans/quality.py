@@ -65,7 +65,7 @@ def data_quality_checks(t: Tables, summary: DataFrame) -> DataFrame:
         F.count_if(any_null(["admit_ts", "disch_ts"])).alias("invalid_dates"),
         F.count_if(F.col("disch_ts") < F.col("admit_ts")).alias("negative_los"),
     )).scalar()
-    labs = t["labevents"]
+    lab = lab_checks(t).scalar()
     checks = [
         (CheckResult("duplicate_subject_id", "patients",
                      "Patient rows beyond the first per subject_id"), patients_dup),
@@ -90,10 +90,10 @@ def data_quality_checks(t: Tables, summary: DataFrame) -> DataFrame:
          orphan_count(t["diagnoses_icd"], t["admissions"], ["hadm_id"], "match")),
         (CheckResult("orphan_lab_hadm_id", "labevents",
                      "Lab rows with an hadm_id that has no admission"),
-         orphan_count(labs, t["admissions"], ["hadm_id"], "ignore")),
+         lab.getField("orphan_hadm")),
         (CheckResult("orphan_lab_itemid", "labevents",
                      "Lab rows whose itemid is not in the lab dictionary"),
-         orphan_count(labs, t["d_labitems"], ["itemid"], "match")),
+         lab.getField("orphan_item")),
         (CheckResult("orphan_transfer_hadm_id", "transfers",
                      "Transfer rows with an hadm_id that has no admission"),
          orphan_count(t["transfers"], t["admissions"], ["hadm_id"], "ignore")),
@@ -102,7 +102,7 @@ def data_quality_checks(t: Tables, summary: DataFrame) -> DataFrame:
          orphan_count(t["icustays"], t["admissions"], ["hadm_id"], "match")),
         (CheckResult("missing_lab_numeric_value", "labevents",
                      "Lab rows without a numeric value; monitored, not an error"),
-         labs.select(F.count_if(F.col("valuenum").isNull())).scalar()),
+         lab.getField("missing")),
         (CheckResult("long_los_threshold_check", "admissions_summary",
                      "Admission records with a stay of 7 days or more; monitored"),
          summary.select(sum_or_zero("long_los_flag")).scalar()),
@@ -110,6 +110,29 @@ def data_quality_checks(t: Tables, summary: DataFrame) -> DataFrame:
     return run_checks(spark, checks, with_status=True)
 
 
+def lab_checks(t: Tables) -> DataFrame:
+    """The three lab checks from one pass over the lab table.
+
+    Labs are first counted per (hadm_id, itemid); the counts are matched to
+    the admission keys (a null hadm_id is never an orphan) and to the lab
+    dictionary (a null itemid matches only a null dictionary key), and one
+    aggregate returns a struct of the missing-value, orphan-admission and
+    orphan-test counts.
+    """
+    counts = t["labevents"].groupBy("hadm_id", "itemid").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("valuenum").isNull()).alias("missing"))
+    adm = t["admissions"].select(F.col("hadm_id").alias("__adm")).distinct()
+    items = t["d_labitems"].select(F.col("itemid").alias("__item")).distinct()
+    j = (counts.join(adm, counts["hadm_id"] == adm["__adm"], "left")
+               .join(items, counts["itemid"].eqNullSafe(items["__item"]), "left"))
+    orphan_hadm = F.col("hadm_id").isNotNull() & F.col("__adm").isNull()
+    return j.select(F.struct(
+        sum_or_zero("missing").cast("bigint").alias("missing"),
+        sum_or_zero(F.when(orphan_hadm, F.col("rows"))).cast("bigint").alias("orphan_hadm"),
+        sum_or_zero(F.when(F.col("__item").isNull(), F.col("rows"))).cast("bigint")
+        .alias("orphan_item")))
+
+
 def duplicated_key_values(df: DataFrame, key: str):
     """Scalar: key values occurring in more than one row, null being one value."""
     g = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
