@@ -34,7 +34,7 @@ def by_hadm(df, *cols):
     return {r["hadm_id"]: tuple(r[c] for c in cols) for r in df.collect()}
 
 
-def test_script_length_of_stay_and_flags(stays):
+def test_report_length_of_stay_and_flags(stays):
     got = by_hadm(reports.admissions_summary(stays), "los_days", "long_los_flag", "mortality_flag")
     assert got[1] == (0.12, 0, 0)
     assert got[2] == (6.99, 0, 0)
@@ -76,8 +76,8 @@ def test_date_checks_separate_missing_from_unparseable(stays):
 
 def test_childless_admission_counts_one_missing_lab_in_the_view(spark):
     t = make_tables(spark, admissions=[adm(10, "2150-01-01 00:00:00", "2150-01-02 00:00:00")])
-    script = reports.admissions_summary(t).first()
-    assert (script["lab_event_count"], script["missing_lab_value_count"]) == (0, 0)
+    report = reports.admissions_summary(t).first()
+    assert (report["lab_event_count"], report["missing_lab_value_count"]) == (0, 0)
     view = views.admission_lab_summary(t).first()
     assert (view["lab_event_count"], view["missing_numeric_lab_value_count"]) == (0, 1)
 
@@ -93,7 +93,7 @@ def test_abnormal_flag_is_case_insensitive_but_untrimmed(spark):
     assert reports.lab_summary(t).first()["abnormal_count"] == 2
 
 
-def test_null_code_counts_in_script_but_not_in_view(spark):
+def test_null_code_counts_in_report_but_not_in_view(spark):
     t = make_tables(spark, admissions=[adm(10, "2150-01-01 00:00:00", "2150-01-02 00:00:00")],
                     diagnoses_icd=[{"subject_id": 1, "hadm_id": 10, "seq_num": 1,
                                     "icd_code": None, "icd_version": 9}])
@@ -106,28 +106,28 @@ def test_duplicate_keys_surplus_rows_versus_duplicated_values(spark):
             for k in (1, 1, 1, None, None)]
     t = make_tables(spark, patients=pats)
     summary = reports.admissions_summary(t)
-    script = {r["check_name"]: r["issue_count"]
+    report = {r["check_name"]: r["issue_count"]
               for r in quality.data_quality_checks(t, summary).collect()}
     view = {r["check_name"]: r["issue_count"]
             for r in views.data_quality_checks_view_sql(t).collect()}
-    assert script["duplicate_subject_id"] == 3
+    assert report["duplicate_subject_id"] == 3
     assert view["duplicate_subject_id"] == 2
 
 
-@pytest.mark.parametrize("parent_null, script_orphans, view_orphans",
+@pytest.mark.parametrize("parent_null, report_orphans, view_orphans",
                          [(False, 1, 1), (True, 0, 1)])
-def test_null_key_orphans(spark, parent_null, script_orphans, view_orphans):
+def test_null_key_orphans(spark, parent_null, report_orphans, view_orphans):
     parents = [adm(10, "2150-01-01 00:00:00", "2150-01-02 00:00:00")]
     if parent_null:
         parents.append(adm(None, "2150-01-01 00:00:00", "2150-01-02 00:00:00"))
     t = make_tables(spark, admissions=parents, diagnoses_icd=[
         {"subject_id": 1, "hadm_id": None, "seq_num": 1, "icd_code": "0389", "icd_version": 9}])
     summary = reports.admissions_summary(t)
-    script = {r["check_name"]: r["issue_count"]
+    report = {r["check_name"]: r["issue_count"]
               for r in quality.data_quality_checks(t, summary).collect()}
     view = {r["check_name"]: r["issue_count"]
             for r in views.data_quality_checks_view_sql(t).collect()}
-    assert script["orphan_diagnosis_hadm_id"] == script_orphans
+    assert report["orphan_diagnosis_hadm_id"] == report_orphans
     assert view["orphan_diagnosis_hadm_id"] == view_orphans
 
 
@@ -147,8 +147,8 @@ def test_admission_listed_twice(spark):
     a = adm(10, "2150-01-01 00:00:00", "2150-01-02 00:00:00")
     t = make_tables(spark, admissions=[a, a], diagnoses_icd=[
         {"subject_id": 1, "hadm_id": 10, "seq_num": 1, "icd_code": "0389", "icd_version": 9}])
-    script = reports.admissions_summary(t).collect()
-    assert len(script) == 2 and {r["diagnosis_count"] for r in script} == {1}
+    report = reports.admissions_summary(t).collect()
+    assert len(report) == 2 and {r["diagnosis_count"] for r in report} == {1}
     view = views.admissions_summary_view(t).collect()
     assert len(view) == 8 and {r["diagnosis_count"] for r in view} == {2}
 

@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns the same rows as that SQL.
+"""Every query that has expected-result SQL returns the same rows as that SQL.
 
 The SQL is written the plain way, from each query's definition, and runs in
 DuckDB over the same Parquet files; the Spark plans differ (pre-aggregation,
@@ -16,7 +16,7 @@ SCALES = ("sf0.01", "odd")
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_query_matches_reference_sql(spark, name, scale):
+def test_query_matches_expected_sql(spark, name, scale):
     root = data_root(scale)
     df = getattr(jobs, name)(spark, root)
     assert_same_rows(df, ORACLE_SQL[name], root)

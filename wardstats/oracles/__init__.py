@@ -1,4 +1,4 @@
-"""Reference SQL, in DuckDB's dialect, stating what each query returns.
+"""Expected results as SQL, in DuckDB's dialect, stating what each query returns.
 
 Each ``<query>.sql`` file in this folder computes a query's result directly
 from the raw tables, written the plain way (join first, then group), and

@@ -230,7 +230,7 @@ def patient_utilization(t: Tables) -> DataFrame:
                       F.coalesce(F.col("lab_events"), F.lit(0)).cast("bigint").alias("lab_events"))
 
 
-# Measures compared between the report and view forms: (script name, view name).
+# Measures compared between the report and view forms: (report name, view name).
 RECONCILED_MEASURES = (
     ("los_days", "los_days"), ("long_los_flag", "long_los_flag"),
     ("total_icu_los_days", "total_icu_los_days"), ("diagnosis_count", "diagnosis_count"),
@@ -238,7 +238,7 @@ RECONCILED_MEASURES = (
     ("missing_lab_value_count", "missing_numeric_lab_value_count"))
 
 
-def summary_reconciliation(t: Tables, script: DataFrame, view: DataFrame) -> DataFrame:
+def summary_reconciliation(t: Tables, report: DataFrame, view: DataFrame) -> DataFrame:
     """Per admission listed once (with at most one patient), every measure where the
     report and view forms of the fact table disagree."""
     once = t["admissions"].groupBy("hadm_id").agg(
@@ -246,7 +246,7 @@ def summary_reconciliation(t: Tables, script: DataFrame, view: DataFrame) -> Dat
     pats = t["patients"].groupBy("subject_id").agg(F.count(F.lit(1)).alias("p"))
     eligible = (once.filter(F.col("n") == 1).join(pats, on="subject_id", how="left")
                     .filter(F.coalesce(F.col("p"), F.lit(0)) <= 1).select("hadm_id"))
-    s = script.join(eligible, on="hadm_id", how="left_semi").select(
+    s = report.join(eligible, on="hadm_id", how="left_semi").select(
         "hadm_id", *[F.col(a).cast("double").alias(f"s_{a}") for a, _ in RECONCILED_MEASURES])
     v = view.join(eligible, on="hadm_id", how="left_semi").select(
         "hadm_id", *[F.col(b).cast("double").alias(f"v_{a}") for a, b in RECONCILED_MEASURES])

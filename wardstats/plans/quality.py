@@ -1,6 +1,6 @@
 """Data-quality jobs over the raw tables.
 
-Checks count issues and never fail a run.  Two forms exist: the script form
+Checks count issues and never fail a run.  Two forms exist: the report form
 (fourteen checks with a PASS/WARN status) and the view form (seven checks,
 where duplicates count key values and null keys are always orphans).
 """
