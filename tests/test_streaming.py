@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import data_root
-from wardstats.functions import is_abnormal
+from wardstats.functions import hour_start, is_abnormal
 from wardstats.streaming import jobs as sj
 from wardstats.streaming.sources import read_table_stream
 
@@ -57,7 +57,7 @@ def test_hourly_counts_survive_a_restart(spark, feed, tmp_path):
     table, cp = str(tmp_path / "table"), str(tmp_path / "cp")
     run_twice(spark, feed, tmp_path, lambda s: sj.run_lab_hourly_counts(s, table, cp))
     expected = (batch_labs(spark).dropDuplicates(["labevent_id"])
-                .groupBy("itemid", F.date_trunc("hour", "charttime").alias("hour_start"))
+                .groupBy("itemid", hour_start("charttime").alias("hour_start"))
                 .agg(F.count(F.lit(1)).alias("lab_events"),
                      F.count_if(is_abnormal("flag")).alias("abnormal_count"),
                      F.count_if(F.col("valuenum").isNull()).alias("missing_value_count")))

@@ -65,6 +65,13 @@ def duration_minutes(start, end) -> Column:
     return duration_seconds(start, end).cast("double") / F.lit(60.0)
 
 
+def hour_start(c) -> Column:
+    """The zone-less timestamp truncated to its hour (no session time zone involved)."""
+    c = _col(c)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c),
+                                F.lit(0), F.lit(0))
+
+
 def epoch_micros(c) -> Column:
     """Microseconds since 1970-01-01 00:00:00 of a zone-less timestamp, as BIGINT."""
     epoch = F.lit("1970-01-01 00:00:00").cast(TimestampNTZType())

@@ -29,6 +29,13 @@ def sum_or_zero(c) -> Column:
     return F.coalesce(F.sum(c), F.lit(0))
 
 
+def exact_sum(c) -> Column:
+    """Sum of doubles carried out in decimals, so the result does not depend on the
+    order in which partitions are combined; returned as a double."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.sum(c.cast("decimal(38,18)")).cast("double")
+
+
 def group_sum(df: DataFrame, by: Sequence[str], cols: Mapping[str, str]) -> DataFrame:
     return df.groupBy(*by).agg(*[sum_or_zero(c).alias(n) for n, c in cols.items()])
 

@@ -10,7 +10,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstats.functions import (duration_days, duration_hours, duration_minutes, is_abnormal,
+from wardstats.functions import (duration_days, duration_hours, duration_minutes,
+                                 duration_seconds, is_abnormal,
                                  parse_timestamp, percent, threshold_flag)
 from wardstats.operators.aggregates import sum_or_zero
 from wardstats.operators.graph import stationary_distribution
@@ -102,11 +103,12 @@ def careunit_daily_census(transfers: DataFrame) -> DataFrame:
                                                      F.expr("INTERVAL 1 DAY"))))
     day_start = F.col("day").cast("timestamp_ntz")
     day_end = F.date_add(F.col("day"), 1).cast("timestamp_ntz")
-    covered = duration_hours(F.greatest(F.col("intime"), day_start),
-                             F.least(F.col("outtime"), day_end))
+    covered = duration_seconds(F.greatest(F.col("intime"), day_start),
+                               F.least(F.col("outtime"), day_end))
+    # Whole decimal seconds sum exactly, in any order.
     return days.groupBy("careunit", "day").agg(
         F.count_distinct("subject_id").alias("patients_present"),
-        F.sum(covered).alias("patient_hours"))
+        (F.sum(covered).cast("double") / F.lit(3600.0)).alias("patient_hours"))
 
 
 def careunit_length_of_stay(transfers: DataFrame) -> DataFrame:
@@ -121,10 +123,11 @@ def careunit_length_of_stay(transfers: DataFrame) -> DataFrame:
                    .filter(F.col("careunit").isNotNull() & F.col("outtime").isNotNull()
                            & (F.col("outtime") > F.col("intime")))
                    .dropDuplicates(["transfer_id"])
-                   .withColumn("hours", duration_hours("intime", "outtime")))
+                   .withColumn("seconds", duration_seconds("intime", "outtime"))
+                   .withColumn("hours", F.col("seconds").cast("double") / F.lit(3600.0)))
     per_unit = tr.groupBy("careunit").agg(
         F.count(F.lit(1)).alias("stays"), F.count_distinct("subject_id").alias("patients"),
-        F.sum("hours").alias("total_hours"))
+        (F.sum("seconds").cast("double") / F.lit(3600.0)).alias("total_hours"))
     weighted = tr.groupBy("careunit", "hours").agg(F.count(F.lit(1)).alias("w"))
     pct = weighted.groupBy("careunit").agg(
         F.percentile(F.col("hours"), F.lit([0.5, 0.9]), F.col("w")).alias("p"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from wardstats.functions import (as_timestamp, duration_days, fill_zero, is_abnormal,
                                  mean_of_hundredths, percent, round_exact, round_scaled,
                                  threshold_flag)
-from wardstats.operators.aggregates import sum_or_zero
+from wardstats.operators.aggregates import exact_sum, sum_or_zero
 from wardstats.operators.ordering import metrics_to_rows, sort_report
 from wardstats.operators.relational import attach_child_metrics
 
@@ -78,7 +78,7 @@ def admissions_summary(t: Tables, long_los_days: float = LONG_LOS_DAYS) -> DataF
         {"icu_stay_count": F.count_distinct("stay_id"),
          "first_icu_intime": F.min("intime"),
          "last_icu_outtime": F.max("outtime"),
-         "total_icu_los_days": F.sum("los")},
+         "total_icu_los_days": exact_sum("los")},
         zero_fill=["icu_stay_count"])
     a = a.withColumns({
         "total_icu_los_days": F.coalesce(F.col("total_icu_los_days"), F.lit(0.0)),

@@ -55,14 +55,15 @@ WITH adm AS (
   SELECT subject_id, hadm_id, count(*) AS k FROM {admissions} GROUP BY subject_id, hadm_id
 ), icu AS (
   SELECT hadm_id, count(stay_id) AS stays, count(DISTINCT stay_id) AS distinct_stays,
-         min(intime) AS first_in, max(outtime) AS last_out, sum(los) AS los_sum
+         min(intime) AS first_in, max(outtime) AS last_out,
+         sum(CAST(los AS DECIMAL(38, 18))) AS los_sum
   FROM {icustays} WHERE hadm_id IS NOT NULL GROUP BY hadm_id
 )
 SELECT a.subject_id, a.hadm_id,
        CASE WHEN coalesce(i.stays, 0) > 0 THEN 1 ELSE 0 END AS icu_flag,
        coalesce(i.distinct_stays, 0) AS icu_stay_count,
        i.first_in AS first_icu_intime, i.last_out AS last_icu_outtime,
-       CAST(round(CAST(coalesce(a.k * i.los_sum, 0D) AS DECIMAL(38, 12)), 2) AS DOUBLE)
+       CAST(round(coalesce(a.k * i.los_sum, 0), 2) AS DOUBLE)
          AS total_icu_los_days
 FROM adm a LEFT JOIN icu i ON a.hadm_id = i.hadm_id
 """

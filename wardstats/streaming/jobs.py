@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardstats.functions import is_abnormal
-from wardstats.operators.aggregates import sum_or_zero
+from wardstats.functions import hour_start, is_abnormal
+from wardstats.operators.aggregates import exact_sum, sum_or_zero
 from wardstats.streaming.sinks import key_bucket, year_partition, upsert_partitions
 
 LATE_HOURS = 24
@@ -32,7 +32,7 @@ def _start(writer, checkpoint: str, once: bool) -> StreamingQuery:
 def lab_hourly_counts(labs: DataFrame) -> DataFrame:
     """Running hourly volume per test over distinct results."""
     return (labs.dropDuplicates(["labevent_id"])
-                .groupBy("itemid", F.date_trunc("hour", F.col("charttime")).alias("hour_start"))
+                .groupBy("itemid", hour_start("charttime").alias("hour_start"))
                 .agg(F.count(F.lit(1)).alias("lab_events"),
                      F.count_if(is_abnormal("flag")).alias("abnormal_count"),
                      F.count_if(F.col("valuenum").isNull()).alias("missing_value_count")))
@@ -122,7 +122,7 @@ def admission_child_metrics(feeds: Mapping[str, DataFrame]) -> DataFrame:
         sum_or_zero("abn").alias("abnormal_lab_count"),
         sum_or_zero("miss").alias("missing_lab_value_count"),
         sum_or_zero("icu").alias("icu_stay_count"),
-        F.coalesce(F.sum("los"), F.lit(0.0)).alias("total_icu_los_days")))
+        F.coalesce(exact_sum("los"), F.lit(0.0)).alias("total_icu_los_days")))
 
 
 ADMISSION_METRIC_COLUMNS = ("hadm_id", "diagnosis_count", "lab_event_count", "abnormal_lab_count",
