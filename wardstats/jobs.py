@@ -268,6 +268,10 @@ def careunit_transition_shares(spark: SparkSession, root: str) -> DataFrame:
     return analytics.careunit_transition_shares(_t(spark, root)["transfers"])
 
 
+def admission_lab_value_trends(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.admission_lab_value_trends(_t(spark, root)["labevents"])
+
+
 def lab_flag_consistency(spark: SparkSession, root: str) -> DataFrame:
     return analytics.lab_flag_consistency(_t(spark, root)["labevents"])
 

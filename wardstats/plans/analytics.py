@@ -136,6 +136,32 @@ def careunit_length_of_stay(transfers: DataFrame) -> DataFrame:
         F.col("p")[1].alias("p90_hours"))
 
 
+def admission_lab_value_trends(labevents: DataFrame) -> DataFrame:
+    """Per admission and test: first, last, lowest and highest numeric result and the change.
+
+    Only results with an admission and a numeric value count, each result
+    once.  First and last follow (charttime, labevent_id), so equal draw
+    times resolve the same way every run.  One aggregation keyed by
+    (hadm_id, itemid) does the work; the keys spread evenly even when one
+    test is very common.
+    """
+    labs = (labevents.filter(F.col("hadm_id").isNotNull() & F.col("valuenum").isNotNull())
+                     .select("labevent_id", "hadm_id", "itemid", "charttime", "valuenum")
+                     .dropDuplicates(["labevent_id"]))
+    order = F.struct("charttime", "labevent_id")
+    g = labs.groupBy("hadm_id", "itemid").agg(
+        F.count(F.lit(1)).alias("n_values"),
+        F.min(order).alias("__first"), F.max(order).alias("__last"),
+        F.min_by("valuenum", order).alias("first_value"),
+        F.max_by("valuenum", order).alias("last_value"),
+        F.min("valuenum").alias("min_value"), F.max("valuenum").alias("max_value"))
+    return g.select("hadm_id", "itemid", "n_values",
+                    F.col("__first.charttime").alias("first_charttime"), "first_value",
+                    F.col("__last.charttime").alias("last_charttime"), "last_value",
+                    "min_value", "max_value",
+                    (F.col("last_value") - F.col("first_value")).alias("change"))
+
+
 def lab_flag_consistency(labevents: DataFrame) -> DataFrame:
     """Per test: results outside the reference range left unflagged, and flagged results inside it."""
     checked = labevents.filter(F.col("valuenum").isNotNull() & F.col("ref_range_lower").isNotNull()
@@ -263,7 +289,7 @@ def summary_reconciliation(t: Tables, report: DataFrame, view: DataFrame) -> Dat
     return long.filter(differs)
 
 
-__all__ = ["admission_spans", "care_episodes", "careunit_daily_census", "careunit_length_of_stay",
+__all__ = ["admission_lab_value_trends", "admission_spans", "care_episodes", "careunit_daily_census", "careunit_length_of_stay",
            "careunit_transition_shares", "diagnosis_pair_counts", "icu_bounceback_72h",
            "lab_flag_consistency", "lab_turnaround_times", "merged_icu_intervals",
            "patient_utilization", "readmissions_30d", "summary_reconciliation", "stack_results"]
