@@ -89,17 +89,19 @@ def stay_features(t: Tables) -> DataFrame:
 
 
 def risk_pipeline(categorical: Sequence[str], numeric: Sequence[str]) -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep",
-                         stringOrderType="alphabetAsc") for c in categorical]
+    # One indexer for all categorical columns: a single pass learns every vocabulary.
+    idx = StringIndexer(inputCols=list(categorical),
+                        outputCols=[f"{c}__idx" for c in categorical], handleInvalid="keep",
+                        stringOrderType="alphabetAsc")
     ohe = OneHotEncoder(inputCols=[f"{c}__idx" for c in categorical],
                         outputCols=[f"{c}__vec" for c in categorical], handleInvalid="keep")
     imp = Imputer(inputCols=list(numeric), outputCols=[f"{c}__imp" for c in numeric],
                   strategy="median")
     vec = VectorAssembler(inputCols=[f"{c}__vec" for c in categorical]
                           + [f"{c}__imp" for c in numeric], outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01,
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01,
                             elasticNetParam=0.0, standardization=True)
-    return Pipeline(stages=[*idx, ohe, imp, vec, lr])
+    return Pipeline(stages=[idx, ohe, imp, vec, lr])
 
 
 def _fill_categories(df: DataFrame, categorical: Sequence[str]) -> DataFrame:

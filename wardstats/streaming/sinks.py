@@ -14,11 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from wardstats.session import checkpoint_root
+
 
 def upsert_partitions(batch: DataFrame, path: str, keys: Sequence[str], partition_col: str,
                       partition_expr: Column) -> None:
     """Replace rows of ``keys`` in the partitioned Parquet table at ``path``."""
     spark = batch.sparkSession
+    checkpoint_root(spark)
     batch = batch.withColumn(partition_col, partition_expr)
     try:
         current = spark.read.parquet(path)
