@@ -113,6 +113,10 @@ def test_publish_writes_tiers_and_refuses_stale_row_level_tables(spark, tmp_path
     assert head.columns[:3] == ["subject_id", "hadm_id", "gender"]
     again = {r["table_name"]: r["row_count"] for r in publish_reports(spark, t, pub, priv).collect()}
     assert again == {k: v[1] for k, v in counts.items()}
+    with open(os.path.join(pub, "lab_summary", "notes.txt"), "w") as f:
+        f.write("kept by someone else")
+    with pytest.raises(PublishError, match="notes.txt"):
+        publish_reports(spark, t, pub, priv)
     os.makedirs(os.path.join(pub, "icu_utilization"))
     with pytest.raises(PublishError, match="icu_utilization"):
         publish_reports(spark, t, pub, priv)

@@ -50,6 +50,23 @@ def _existing_tables(spark: SparkSession, root: str, names) -> list[str]:
     return found
 
 
+_WRITER_FILES = ("part-", "_SUCCESS", "_committed", "_started", ".part-", "._SUCCESS")
+
+
+def _foreign_files(spark: SparkSession, path: str) -> list[str]:
+    """Files in ``path`` that a Spark CSV write would not have produced."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(conf)
+    if not fs.exists(p):
+        return []
+    if not fs.getFileStatus(p).isDirectory():
+        return [path]
+    return [st.getPath().getName() for st in fs.listStatus(p)
+            if not st.getPath().getName().startswith(_WRITER_FILES)]
+
+
 def build_reports(t: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """All eight report tables; the two row-level tables are cached for reuse."""
     for name, c in CONTRACTS.items():  # fail before any work on missing columns
@@ -72,10 +89,11 @@ def publish_reports(spark: SparkSession, t: Mapping[str, DataFrame], public_root
                     private_root: str) -> DataFrame:
     """Write the six aggregates publicly and the two row-level tables privately.
 
-    Refuses a private root equal to or inside the public root, and refuses
-    to run while the public root holds a row-level table (it names the
-    tables to remove; the job never deletes what it did not write in this
-    run).  Each table is overwritten as a headed CSV folder, so a rerun
+    Refuses a private root equal to or inside the public root, refuses to
+    run while the public root holds a row-level table (it names the tables
+    to remove), and refuses when a table folder holds anything but the part
+    files of an earlier write of that table, so no other data is ever
+    replaced.  Each table is overwritten as a headed CSV folder, so a rerun
     replaces partial output.  Returns one row per table with the row count
     read back from the written files.
     """
@@ -84,12 +102,16 @@ def publish_reports(spark: SparkSession, t: Mapping[str, DataFrame], public_root
     if stale:
         raise PublishError(f"public root {public_root!r} holds row-level tables {stale}; "
                            "remove them before publishing")
+    targets = {n: f"{(public_root if n in PUBLIC_TABLES else private_root).rstrip('/')}/{n}"
+               for n in PUBLIC_TABLES + PRIVATE_TABLES}
+    foreign = {n: f for n, p in targets.items() if (f := _foreign_files(spark, p))}
+    if foreign:
+        raise PublishError(f"output folders hold files this job did not write: {foreign}")
     built = build_reports(t)
     rows = []
     for name in PUBLIC_TABLES + PRIVATE_TABLES:
         tier = "public" if name in PUBLIC_TABLES else "private"
-        root = public_root if tier == "public" else private_root
-        path = f"{root.rstrip('/')}/{name}"
+        path = targets[name]
         write_csv(built[name], path)
         rows.append((name, tier, read_written_csv(spark, path).count()))
     for df in (built["admissions_summary"], built["icu_utilization"]):
