@@ -17,7 +17,6 @@ from wardstats.operators.aggregates import sum_or_zero
 from wardstats.operators.graph import stationary_distribution
 from wardstats.operators.intervals import (merge_intervals, next_in_order, next_strictly_after,
                                             start_new_group)
-from wardstats.operators.ordering import stack_results
 
 Tables = Mapping[str, DataFrame]
 
@@ -287,9 +286,3 @@ def summary_reconciliation(t: Tables, report: DataFrame, view: DataFrame) -> Dat
     differs = ((sv.isNull() != vv.isNull())
                | (sv.isNotNull() & vv.isNotNull() & (F.round(sv, 6) != F.round(vv, 6))))
     return long.filter(differs)
-
-
-__all__ = ["admission_lab_value_trends", "admission_spans", "care_episodes", "careunit_daily_census", "careunit_length_of_stay",
-           "careunit_transition_shares", "diagnosis_pair_counts", "icu_bounceback_72h",
-           "lab_flag_consistency", "lab_turnaround_times", "merged_icu_intervals",
-           "patient_utilization", "readmissions_30d", "summary_reconciliation", "stack_results"]

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
@@ -76,6 +75,3 @@ def sample_by_type_summary(sample: DataFrame, admissions: DataFrame) -> DataFram
         a["admission_type"], "rows", F.coalesce("sampled_rows", F.lit(0)).alias("sampled_rows"))
 
 
-__all__ = ["approx_distinct_patients_per_item", "approx_heavy_hitter_codes",
-           "approx_lab_value_median", "approx_los_quantiles", "sample_by_type_summary",
-           "stratified_admission_sample", "Window"]
