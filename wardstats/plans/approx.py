@@ -65,13 +65,3 @@ def stratified_admission_sample(admissions: DataFrame, fraction: float = 0.1,
     u = F.xxhash64(F.col("hadm_id"), F.lit(seed)).bitwiseAND(F.lit((1 << 52) - 1)) / F.lit(float(1 << 52))
     kept = admissions.filter(u < F.lit(fraction))
     return kept.withColumn("sample_weight", F.lit(1.0 / fraction))
-
-
-def sample_by_type_summary(sample: DataFrame, admissions: DataFrame) -> DataFrame:
-    """Sampled and total rows per admission type, to show the achieved fractions."""
-    s = sample.groupBy("admission_type").agg(F.count(F.lit(1)).alias("sampled_rows"))
-    a = admissions.groupBy("admission_type").agg(F.count(F.lit(1)).alias("rows"))
-    return a.join(s, on=a["admission_type"].eqNullSafe(s["admission_type"]), how="left").select(
-        a["admission_type"], "rows", F.coalesce("sampled_rows", F.lit(0)).alias("sampled_rows"))
-
-
