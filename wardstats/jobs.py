@@ -190,6 +190,10 @@ def admission_date_issues(spark: SparkSession, root: str) -> DataFrame:
     return quality.admission_date_issues(_t(spark, root))
 
 
+def icu_stays_outside_admission(spark: SparkSession, root: str) -> DataFrame:
+    return quality.icu_stays_outside_admission(_t(spark, root))
+
+
 def duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.duplicate_key_report(_t(spark, root))
 

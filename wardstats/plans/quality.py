@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstats.functions import any_null, parse_timestamp, percent
+from wardstats.functions import any_null, duration_hours, parse_timestamp, percent
 from wardstats.operators.aggregates import sum_or_zero, surplus_rows
 from wardstats.operators.ordering import stack_results
 from wardstats.operators.quality import CheckResult, orphan_count, orphan_key_counts, run_checks
@@ -133,6 +133,28 @@ def lab_checks(t: Tables) -> DataFrame:
         .alias("orphan_item")))
 
 
+def icu_stays_outside_admission(t: Tables) -> DataFrame:
+    """ICU stays that start before their admission or end after its discharge.
+
+    The admission window of an hadm_id is its earliest parseable admission
+    time and latest parseable discharge time.  Each stay counts once; stays
+    without a matching admission are left to the orphan checks.  Hours
+    outside the window are reported on each side (0 when inside).
+    """
+    adm = admission_time_columns(t["admissions"]).groupBy("hadm_id").agg(
+        F.min("admit_ts").alias("admittime"), F.max("disch_ts").alias("dischtime"))
+    stays = t["icustays"].select("stay_id", "hadm_id", "intime", "outtime").dropDuplicates()
+    j = stays.join(adm, on="hadm_id", how="inner")
+    before = F.col("intime") < F.col("admittime")
+    after = F.col("outtime") > F.col("dischtime")
+    return j.filter(before | after).select(
+        "stay_id", "hadm_id", "intime", "outtime", "admittime", "dischtime",
+        F.when(before, duration_hours("intime", "admittime")).otherwise(F.lit(0.0))
+        .alias("hours_before_admission"),
+        F.when(after, duration_hours("dischtime", "outtime")).otherwise(F.lit(0.0))
+        .alias("hours_after_discharge"))
+
+
 def duplicated_key_values(df: DataFrame, key: str):
     """Scalar: key values occurring in more than one row, null being one value."""
     g = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
