@@ -69,15 +69,27 @@ def test_heavy_hitters_cover_every_frequent_code(spark):
         assert math.isclose(est, exact[code], abs_tol=0.001 * n)
 
 
-def test_sample_is_reproducible_and_stratified(spark):
+def test_sample_keeps_a_fixed_fraction_of_each_type(spark):
+    """Brute force: per type, the round(0.1 n) smallest seeded hashes of distinct hadm_ids."""
     root = data_root("sf0.1")
+    adm = spark.read.parquet(f"{root}/admissions.parquet")
     a = jobs.stratified_admission_sample(spark, root)
     b = jobs.stratified_admission_sample(spark, root).repartition(7)
-    assert sorted(r[0] for r in a.select("hadm_id").collect()) == \
-        sorted(r[0] for r in b.select("hadm_id").collect())
-    adm = spark.read.parquet(f"{root}/admissions.parquet")
-    total = {r[0]: r[1] for r in adm.groupBy("admission_type").count().collect()}
-    kept = {r[0]: r[1] for r in a.groupBy("admission_type").count().collect()}
-    for t, n in total.items():
-        if n >= 500:
-            assert abs(kept.get(t, 0) / n - 0.1) < 0.04, t
+    got = sorted(((r[0], r[1]) for r in a.select("admission_type", "hadm_id").collect()), key=str)
+    again = sorted(((r[0], r[1]) for r in b.select("admission_type", "hadm_id").collect()), key=str)
+    assert got == again
+    units = adm.select("admission_type", "hadm_id").distinct().withColumn(
+        "h", F.xxhash64(F.col("hadm_id"), F.lit(42)).bitwiseAND(F.lit((1 << 52) - 1)))
+    groups = {}
+    for r in units.collect():
+        groups.setdefault(r["admission_type"], []).append((r["h"], r["hadm_id"]))
+    expected = []
+    for t, rows in groups.items():
+        k = int(math.floor(0.1 * len(rows) + 0.5))
+        expected += [(t, hadm) for _, hadm in sorted(rows)[:k]]
+        assert k >= 1 or len(rows) < 5
+    rows_of = {}
+    for r in adm.select("admission_type", "hadm_id").collect():
+        rows_of[(r[0], r[1])] = rows_of.get((r[0], r[1]), 0) + 1
+    expected_rows = [x for x in expected for _ in range(rows_of[x])]
+    assert got == sorted(expected_rows, key=str)

@@ -1,4 +1,4 @@
-"""Approximate statistics that stay cheap at any scale, and a stratified sample.
+"""Approximate statistics that stay cheap at any scale, and an exact stratified sample.
 
 Distinct counts use HyperLogLog++ sketches and quantiles use Greenwald-Khanna
 summaries: both are fixed-size per group and merge map-side, so a test or
@@ -8,6 +8,7 @@ type holding a large share of rows costs no more memory than any other.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 # Relative standard deviation of the distinct-count sketch.
@@ -53,15 +54,55 @@ def approx_heavy_hitter_codes(diagnoses: DataFrame, share: float = 0.01) -> Data
     return counts.filter(F.col("estimated_rows") >= total * F.lit(share))
 
 
+HASH_BITS = 52
+HISTOGRAM_BITS = 12
+
+
 def stratified_admission_sample(admissions: DataFrame, fraction: float = 0.1,
                                 seed: int = 42) -> DataFrame:
-    """A reproducible sample of admission rows, the same fraction within each type.
+    """A reproducible sample holding a fixed fraction of the admissions of each type.
+
+    Each type (null is its own type) keeps the ``round(fraction * n)`` of its
+    n distinct hadm_ids with the smallest seeded hash, and all rows of those
+    admissions, with ``sample_weight`` = n / kept.  The choice depends only
+    on the ids and the seed, not on partitioning or file order.
 
-    Each row is kept when a hash of its hadm_id and the seed falls below the
-    fraction, so the choice depends only on the row, not on partitioning or
-    on the order of the file; every admission type is sampled at the same
-    rate and a null type is its own stratum.  Adds the sampling weight.
+    The cut is found without sorting a whole type in one task: hashes are
+    counted in 4096 bins per type, the bin holding each type's cut is found
+    from the bin counts, and only the admissions inside that one bin are
+    ranked exactly.
     """
-    u = F.xxhash64(F.col("hadm_id"), F.lit(seed)).bitwiseAND(F.lit((1 << 52) - 1)) / F.lit(float(1 << 52))
-    kept = admissions.filter(u < F.lit(fraction))
-    return kept.withColumn("sample_weight", F.lit(1.0 / fraction))
+    mask = F.lit((1 << HASH_BITS) - 1)
+    units = (admissions.select("admission_type", "hadm_id").distinct()
+                       .withColumn("h", F.xxhash64(F.col("hadm_id"), F.lit(seed)).bitwiseAND(mask))
+                       .withColumn("bin", F.shiftright(F.col("h"), HASH_BITS - HISTOGRAM_BITS)))
+    bins = units.groupBy("admission_type", "bin").agg(F.count(F.lit(1)).alias("n_bin"))
+    per_type = Window.partitionBy("admission_type")
+    upto = per_type.orderBy("bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    bins = (bins.withColumn("n", F.sum("n_bin").over(per_type))
+                .withColumn("upto", F.sum("n_bin").over(upto)))
+    bins = bins.withColumn("k", F.round(F.col("n") * F.lit(float(fraction))).cast("bigint"))
+    # The bin where the running count first reaches k holds the cut; rows of
+    # earlier bins are all kept, rows of later bins are all left out.
+    cut = (bins.filter((F.col("upto") >= F.col("k")) & (F.col("upto") - F.col("n_bin") < F.col("k")))
+               .select("admission_type", F.col("bin").alias("cut_bin"), "n", "k",
+                       (F.col("k") - (F.col("upto") - F.col("n_bin"))).alias("need")))
+    totals = bins.groupBy("admission_type").agg(F.first("n").alias("n"), F.first("k").alias("k"))
+    on_type = units["admission_type"].eqNullSafe(cut["admission_type"])
+    u = units.join(cut, on_type, "left").drop(cut["admission_type"])
+    in_cut_bin = F.col("bin") == F.col("cut_bin")
+    ranked = (u.filter(in_cut_bin)
+               .withColumn("r", F.row_number().over(
+                   Window.partitionBy("admission_type").orderBy("h", "hadm_id")))
+               .filter(F.col("r") <= F.col("need")))
+    below = u.filter(F.col("bin") < F.col("cut_bin"))
+    chosen = below.select("admission_type", "hadm_id").unionByName(
+        ranked.select("admission_type", "hadm_id"))
+    weights = totals.select(F.col("admission_type").alias("__t"),
+                            (F.col("n") / F.col("k")).alias("sample_weight"))
+    chosen = chosen.join(weights, chosen["admission_type"].eqNullSafe(weights["__t"])).drop("__t")
+    keys = chosen.select(F.col("admission_type").alias("__t"), F.col("hadm_id").alias("__h"),
+                         "sample_weight")
+    cond = (admissions["hadm_id"] == keys["__h"]) & \
+        admissions["admission_type"].eqNullSafe(keys["__t"])
+    return admissions.join(keys, cond, "inner").drop("__t", "__h")
