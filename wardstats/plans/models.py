@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstats.functions import duration_days, is_abnormal, parse_timestamp, round_scaled
+from wardstats.session import checkpoint_root
 
 Tables = Mapping[str, DataFrame]
 
@@ -111,19 +112,24 @@ def _fill_categories(df: DataFrame, categorical: Sequence[str]) -> DataFrame:
 def train_and_score(features: DataFrame, label: DataFrame, categorical: Sequence[str],
                     numeric: Sequence[str], model_path: str | None,
                     score_name: str) -> DataFrame:
-    """Fit on labelled admissions outside the hold-out, save, and score the hold-out."""
-    feats = _fill_categories(features, categorical)
+    """Fit on labelled admissions outside the hold-out, save, and score the hold-out.
+
+    The per-admission features are cached once for the fit (indexer,
+    imputer and optimizer passes) and the scoring.  The scores are written
+    to the shared checkpoint folder before the cache is released, so the
+    returned table does not rebuild the features.
+    """
+    feats = _fill_categories(features, categorical).persist()
     held = (F.col("hadm_id") % HOLDOUT_MODULUS) == 0
-    # The fit makes several passes (indexers, imputer, optimizer iterations);
-    # caching the training rows keeps each pass from rebuilding the features.
-    train = feats.join(label, "hadm_id").filter(~held & F.col("label").isNotNull()).persist()
     try:
+        train = feats.join(label, "hadm_id").filter(~held & F.col("label").isNotNull())
         model = risk_pipeline(categorical, numeric).fit(train)
+        if model_path:
+            model.write().overwrite().save(model_path)
+        checkpoint_root(feats.sparkSession)
+        return score(model, feats.filter(held), score_name).checkpoint(eager=True)
     finally:
-        train.unpersist()
-    if model_path:
-        model.write().overwrite().save(model_path)
-    return score(model, feats.filter(held), score_name)
+        feats.unpersist()
 
 
 def score(model: PipelineModel, features: DataFrame, score_name: str) -> DataFrame:

@@ -100,7 +100,7 @@ def icu_utilization(t: Tables) -> DataFrame:
                       "hospital_expire_flag")
 
 
-def outcome_measures(group_col: str | None = None):
+def outcome_measures():
     """Aggregate expressions shared by the per-type and per-dimension outcome tables."""
     return [
         F.count_distinct("hadm_id").alias("admissions"),
