@@ -93,3 +93,18 @@ def test_sample_keeps_a_fixed_fraction_of_each_type(spark):
         rows_of[(r[0], r[1])] = rows_of.get((r[0], r[1]), 0) + 1
     expected_rows = [x for x in expected for _ in range(rows_of[x])]
     assert got == sorted(expected_rows, key=str)
+
+
+def test_sample_of_tiny_types_is_empty_not_an_error(spark):
+    """A type with fewer than five admissions rounds to no sampled admission."""
+    from tests.tables import make_tables
+    from wardstats.plans.approx import stratified_admission_sample
+
+    rows = [{"subject_id": 1, "hadm_id": i, "admission_type": "RARE", "insurance": "X",
+             "race": "Y"} for i in range(3)]
+    rows += [{"subject_id": 1, "hadm_id": 100 + i, "admission_type": None, "insurance": "X",
+              "race": "Y"} for i in range(20)]
+    t = make_tables(spark, admissions=rows)
+    got = stratified_admission_sample(t["admissions"]).collect()
+    assert len(got) == 2 and all(r["admission_type"] is None for r in got)
+    assert all(r["sample_weight"] == 10.0 for r in got)

@@ -99,7 +99,7 @@ def stratified_admission_sample(admissions: DataFrame, fraction: float = 0.1,
     chosen = below.select("admission_type", "hadm_id").unionByName(
         ranked.select("admission_type", "hadm_id"))
     weights = totals.select(F.col("admission_type").alias("__t"),
-                            (F.col("n") / F.col("k")).alias("sample_weight"))
+                            F.try_divide(F.col("n"), F.col("k")).alias("sample_weight"))
     chosen = chosen.join(weights, chosen["admission_type"].eqNullSafe(weights["__t"])).drop("__t")
     keys = chosen.select(F.col("admission_type").alias("__t"), F.col("hadm_id").alias("__h"),
                          "sample_weight")
