@@ -248,6 +248,11 @@ def readmissions_30d(spark: SparkSession, root: str) -> DataFrame:
     return analytics.readmissions_30d(_t(spark, root)["admissions"])
 
 
+def icu_readmission_30d(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return analytics.icu_readmission_30d(t["admissions"], t["icustays"])
+
+
 def care_episodes(spark: SparkSession, root: str) -> DataFrame:
     return analytics.care_episodes(_t(spark, root)["admissions"])
 

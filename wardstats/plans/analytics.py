@@ -51,6 +51,28 @@ def readmissions_30d(admissions: DataFrame, window_days: float = 30.0) -> DataFr
         threshold_flag((days >= 0) & (days <= F.lit(window_days))).alias("readmitted_30d"))
 
 
+def icu_readmission_30d(admissions: DataFrame, icustays: DataFrame,
+                        window_days: float = 30.0) -> DataFrame:
+    """For each admission that used the ICU: whether the patient's next admission began
+    within 30 days of discharge and used the ICU too.
+
+    Admissions and next admissions follow :func:`readmissions_30d`; an
+    admission used the ICU when icustays holds a stay for its hadm_id.
+    """
+    icu = (icustays.filter(F.col("hadm_id").isNotNull()).select("hadm_id").distinct()
+                   .withColumn("__icu", F.lit(True)))
+    nxt = readmissions_30d(admissions, window_days)
+    with_icu = nxt.join(icu, "hadm_id", "inner")
+    next_icu = icu.select(F.col("hadm_id").alias("next_hadm_id"),
+                          F.col("__icu").alias("__next_icu"))
+    j = with_icu.join(next_icu, "next_hadm_id", "left")
+    next_has_icu = threshold_flag(F.col("__next_icu").isNotNull())
+    return j.select("subject_id", "hadm_id", "dischtime", "next_hadm_id", "days_to_next",
+                    next_has_icu.alias("next_has_icu"),
+                    threshold_flag((F.col("readmitted_30d") == 1) & F.col("__next_icu").isNotNull())
+                    .alias("icu_readmitted_30d"))
+
+
 def care_episodes(admissions: DataFrame, gap_hours: int = 24) -> DataFrame:
     """Link a patient's admissions into episodes when a new one starts within
     ``gap_hours`` of the latest discharge so far in the episode."""
