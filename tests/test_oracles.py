@@ -9,14 +9,14 @@ import pytest
 
 from tests.compare import assert_same_rows, data_root
 from wardstats import jobs
-from wardstats.oracles import ORACLE_SQL
+from wardstats.plans.expected import EXPECTED_SQL
 
 SCALES = ("sf0.01", "odd")
 
 
 @pytest.mark.parametrize("scale", SCALES)
-@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+@pytest.mark.parametrize("name", sorted(EXPECTED_SQL))
 def test_query_matches_expected_sql(spark, name, scale):
     root = data_root(scale)
     df = getattr(jobs, name)(spark, root)
-    assert_same_rows(df, ORACLE_SQL[name], root)
+    assert_same_rows(df, EXPECTED_SQL[name], root)
