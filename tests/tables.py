@@ -1,4 +1,7 @@
-"""Small hand-built hospital tables for edge-case tests."""
+"""Small hand-built hospital tables for edge-case tests.
+
+Every patient, admission and result built here is made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Analytic jobs on hand-built rows, against brute-force answers."""
+"""Analytic jobs on hand-built rows, against brute-force answers.
+
+The hand-built rows are made up for the tests.
+"""
 
 from tests.tables import make_tables, ts
 from wardstats.plans import analytics

@@ -1,4 +1,7 @@
-"""Hand-sized inputs with known answers for the reports, views and checks."""
+"""Hand-sized inputs with known answers for the reports, views and checks.
+
+The admissions, labs and stays below are made up for the tests.
+"""
 
 import pytest
 

@@ -35,6 +35,7 @@ def minimal_tree(root, skip=()):
 
 
 def test_tokens_quotes_and_leading_zeros(spark, tmp_path):
+    # Made-up dictionary rows, including a deliberately unparseable version ("ten").
     path = str(tmp_path / "d_icd_diagnoses.csv")
     write(path, 'icd_code,icd_version,long_title,extra\n'
                 '0389,9,"Sepsis, ""unspecified""",x\n'
