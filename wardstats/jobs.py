@@ -207,34 +207,24 @@ def missing_value_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedup_labevents(spark: SparkSession, root: str) -> DataFrame:
-    """Write the deduplicated lab table and return it as written."""
+    """Write the deduplicated lab table to a new run folder and return it as written."""
     from wardstats.session import run_folder
-    out = f"{run_folder(spark, 'dedup_labevents')}/labevents"
-    quality.dedup_labevents(_t(spark, root)["labevents"]).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return quality.write_dedup_labevents(_t(spark, root)["labevents"],
+                                         run_folder(spark, "dedup_labevents"))
 
 
 def conform_admissions(spark: SparkSession, root: str) -> DataFrame:
-    """Write typed admissions and set aside rows with unparseable time text.
-
-    The quarantine keeps the raw rows (their text) under ``quarantine``
-    beside the typed table; the typed table is returned as written.
-    """
+    """Write typed admissions (and the quarantine of unparseable rows) to a new run folder."""
     from wardstats.session import run_folder
-    base = run_folder(spark, "conform_admissions")
-    raw = _t(spark, root)["admissions"]
-    quality.admission_time_quarantine(raw).write.mode("overwrite").parquet(f"{base}/quarantine")
-    quality.conform_admissions(raw).write.mode("overwrite").parquet(f"{base}/admissions")
-    return spark.read.parquet(f"{base}/admissions")
+    return quality.write_conformed_admissions(_t(spark, root)["admissions"],
+                                              run_folder(spark, "conform_admissions"))
 
 
 def orphan_records(spark: SparkSession, root: str) -> DataFrame:
     """Orphan key values per relation; the orphan child rows are written aside."""
     from wardstats.session import run_folder
     t = _t(spark, root)
-    base = run_folder(spark, "orphan_records")
-    quality.orphan_child_rows(t).write.mode("overwrite").partitionBy("relation").parquet(
-        f"{base}/quarantine")
+    quality.write_orphan_quarantine(t, run_folder(spark, "orphan_records"))
     return quality.orphan_records(t)
 
 

@@ -338,6 +338,27 @@ def conform_admissions(admissions: DataFrame) -> DataFrame:
         for c in cols])
 
 
+def write_conformed_admissions(admissions: DataFrame, out: str) -> DataFrame:
+    """Write typed admissions to ``<out>/admissions`` and rows with unparseable time
+    text, raw, to ``<out>/quarantine``; return the typed table as written."""
+    spark = admissions.sparkSession
+    admission_time_quarantine(admissions).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    conform_admissions(admissions).write.mode("errorifexists").parquet(f"{out}/admissions")
+    return spark.read.parquet(f"{out}/admissions")
+
+
+def write_dedup_labevents(labevents: DataFrame, out: str) -> DataFrame:
+    """Write the deduplicated lab table to ``<out>/labevents`` and return it as written."""
+    dedup_labevents(labevents).write.mode("errorifexists").parquet(f"{out}/labevents")
+    return labevents.sparkSession.read.parquet(f"{out}/labevents")
+
+
+def write_orphan_quarantine(t: Tables, out: str) -> None:
+    """Write the orphan child rows, partitioned by relation, to ``<out>/quarantine``."""
+    orphan_child_rows(t).write.mode("errorifexists").partitionBy("relation").parquet(
+        f"{out}/quarantine")
+
+
 def admission_time_quarantine(admissions: DataFrame) -> DataFrame:
     """Admission rows holding timestamp text that does not parse, with the raw text."""
     times = [c for c in ("admittime", "dischtime", "deathtime") if c in admissions.columns]
