@@ -173,3 +173,9 @@ def test_percent_rounds_the_exact_value_and_guards_zero(spark):
     df = spark.createDataFrame([(1, 32), (0, 0), (1, 8)], "n long, d long")
     got = [r[0] for r in df.select(percent("n", "d")).collect()]
     assert got == [3.12, 0.0, 12.5]
+
+
+def test_childless_admission_can_count_zero_missing_labs(spark):
+    t = make_tables(spark, admissions=[adm(10, "2150-01-01 00:00:00", "2150-01-02 00:00:00")])
+    row = views.admission_lab_summary(t, count_childless=False).first()
+    assert (row["lab_event_count"], row["missing_numeric_lab_value_count"]) == (0, 0)

@@ -85,3 +85,21 @@ def test_flag_expressions(spark):
     got = df.select(flag_equals("f").alias("a"), fill_zero("n", "int").alias("z"),
                     threshold_flag(F.col("n") > 1).alias("t")).collect()
     assert [(r["a"], r["z"], r["t"]) for r in got] == [(True, 0, 0), (False, 2, 1)]
+
+
+def test_feature_joins_time_spans_and_means(spark):
+    import datetime as dt
+
+    base = spark.createDataFrame([(1,), (2,)], "k long")
+    f1 = spark.createDataFrame([(1, "a")], "k long, x string")
+    f2 = spark.createDataFrame([(2, 5)], "k long, y long")
+    got = sorted(tuple(r) for r in relational.join_features(base, [f1, f2], "k").collect())
+    assert got == [(1, "a", None), (2, None, 5)]
+    t = spark.createDataFrame([("g", dt.datetime(2150, 1, 2), dt.datetime(2150, 1, 3)),
+                               ("g", dt.datetime(2150, 1, 1), None)],
+                              "g string, s timestamp_ntz, e timestamp_ntz")
+    span = agg.group_time_span(t, ["g"], "s", "e").first()
+    assert (span["first_time"], span["last_time"]) == (dt.datetime(2150, 1, 1),
+                                                        dt.datetime(2150, 1, 3))
+    m = spark.createDataFrame([("g", 0.12), ("g", 0.13), ("g", None)], "g string, x double")
+    assert agg.group_mean(m, ["g"], "x").first()["mean"] == 0.12

@@ -257,9 +257,19 @@ def admission_diagnosis_counts(t: Tables) -> DataFrame:
     return run_view(t, "admission_diagnosis_counts")
 
 
-def admission_lab_summary(t: Tables) -> DataFrame:
-    """Per (subject_id, hadm_id): lab events, abnormal, missing values, first and last draw."""
-    return run_view(t, "admission_lab_summary")
+def admission_lab_summary(t: Tables, count_childless: bool = True) -> DataFrame:
+    """Per (subject_id, hadm_id): lab events, abnormal, missing values, first and last draw.
+
+    With ``count_childless`` (the view's rule) an admission without labs is
+    paired with one empty lab and so shows one missing value; pass False to
+    count 0 instead.
+    """
+    df = run_view(t, "admission_lab_summary")
+    if count_childless:
+        return df
+    return df.withColumn("missing_numeric_lab_value_count",
+                         F.when(F.col("lab_event_count") == 0, F.lit(0).cast("bigint"))
+                          .otherwise(F.col("missing_numeric_lab_value_count")))
 
 
 def admissions_summary_view(t: Tables) -> DataFrame:
