@@ -121,3 +121,18 @@ def test_publish_writes_tiers_and_refuses_stale_row_level_tables(spark, tmp_path
     os.makedirs(os.path.join(pub, "icu_utilization"))
     with pytest.raises(PublishError, match="icu_utilization"):
         publish_reports(spark, t, pub, priv)
+
+
+def test_publish_names_missing_columns_of_every_table_and_reruns_after_a_stop(spark, tmp_path):
+    t = dict(Tables(spark, data_root("sf0.001")))
+    t["patients"] = t["patients"].drop("anchor_age")
+    t["labevents"] = t["labevents"].drop("flag")
+    pub, priv = str(tmp_path / "public"), str(tmp_path / "private")
+    with pytest.raises(MissingColumnsError, match="anchor_age.*flag"):
+        publish_reports(spark, t, pub, priv)
+    # A write that stopped midway leaves a staging folder; the rerun replaces it.
+    os.makedirs(os.path.join(pub, "lab_summary", "_temporary", "0"))
+    full = Tables(spark, data_root("sf0.001"))
+    counts = {r["table_name"]: r["row_count"] for r in publish_reports(spark, full, pub, priv).collect()}
+    assert counts["lab_summary"] > 0
+    assert "_temporary" not in os.listdir(os.path.join(pub, "lab_summary"))

@@ -15,6 +15,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from wardstats.plans import quality, reports
 from wardstats.sources.contracts import CONTRACTS
 from wardstats.sources.csv_io import read_written_csv, write_csv
+from wardstats.sources.tables import MissingColumnsError
 
 PUBLIC_TABLES = ("hospital_kpis", "admission_outcomes_summary", "diagnosis_profile",
                  "lab_summary", "icu_utilization_summary", "data_quality_checks")
@@ -50,7 +51,10 @@ def _existing_tables(spark: SparkSession, root: str, names) -> list[str]:
     return found
 
 
-_WRITER_FILES = ("part-", "_SUCCESS", "_committed", "_started", ".part-", "._SUCCESS")
+# Names a Spark file write leaves in its output folder, including the staging
+# folders of a write that stopped midway.
+_WRITER_FILES = ("part-", "_SUCCESS", "_committed", "_started", ".part-", "._SUCCESS",
+                 "_temporary", ".spark-staging-")
 
 
 def _foreign_files(spark: SparkSession, path: str) -> list[str]:
@@ -69,8 +73,19 @@ def _foreign_files(spark: SparkSession, path: str) -> list[str]:
 
 def build_reports(t: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """All eight report tables; the two row-level tables are cached for reuse."""
-    for name, c in CONTRACTS.items():  # fail before any work on missing columns
-        t[name]
+    # Fail before any work, naming every missing column of every table.
+    problems = []
+    for name, contract in CONTRACTS.items():
+        try:
+            present = set(t[name].columns)
+        except MissingColumnsError as exc:
+            problems.append(str(exc))
+            continue
+        missing = [c for c in contract.required_names if c not in present]
+        if missing:
+            problems.append(f"table '{name}' is missing required columns: {missing}")
+    if problems:
+        raise MissingColumnsError("; ".join(problems))
     summary = reports.admissions_summary(t).persist()
     icu = reports.icu_utilization(t).persist()
     return {
