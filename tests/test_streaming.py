@@ -61,7 +61,7 @@ def test_hourly_counts_survive_a_restart(spark, feed, tmp_path):
                 .agg(F.count(F.lit(1)).alias("lab_events"),
                      F.count_if(is_abnormal("flag")).alias("abnormal_count"),
                      F.count_if(F.col("valuenum").isNull()).alias("missing_value_count")))
-    got = sj.read_result(spark, table, sj.HOURLY_COLUMNS)
+    got = sj.read_result(spark, table, sj.HOURLY_COLUMNS, sj.HOURLY_KEYS)
     assert rows(got, sj.HOURLY_COLUMNS) == rows(expected, sj.HOURLY_COLUMNS)
     distinct_ids = batch_labs(spark).select("labevent_id").distinct().count()
     assert got.agg(F.sum("lab_events")).first()[0] == distinct_ids
@@ -90,7 +90,7 @@ def test_quality_monitor_survives_a_restart(spark, feed, tmp_path):
         F.count_if(F.col("valuenum").isNull()).alias("missing_valuenum_results"),
         F.count_if(F.col("hadm_id").isNull()).alias("no_admission_results"),
         F.count_if(late).alias("late_results"))
-    got = sj.read_result(spark, table, sj.QUALITY_COLUMNS)
+    got = sj.read_result(spark, table, sj.QUALITY_COLUMNS, sj.QUALITY_KEYS)
     assert rows(got, sj.QUALITY_COLUMNS) == rows(expected, sj.QUALITY_COLUMNS)
 
 

@@ -34,7 +34,7 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName(f"wardstats-{args.command}").getOrCreate()
     if args.command == "publish":
-        tables = (scan_dataset(spark, args.tables, parse_times=False) if args.csv
+        tables = (scan_dataset(spark, args.tables, parse_times=True) if args.csv
                   else Tables(spark, args.tables))
         publish_reports(spark, tables, args.public, args.private).show(truncate=False)
     else:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampNTZType
 
 # Accepted timestamp text: date, a space, time, and an optional fraction of
-# up to six digits.  Anything else (other layouts, padding) is rejected.
-TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?$"
+# up to six digits.  Anything else (other layouts, padding) is rejected.  The
+# last part says that no character follows; "$" would allow a line feed.
+TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?(?![^0]|0)"
 
 
 

@@ -7,6 +7,8 @@ caller decides whether to show, collect or write it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardstats.plans import analytics, approx, dashboard, quality, reports, views
@@ -118,8 +120,8 @@ def outcomes_by_dimension(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.outcomes_by_dimension(admissions_summary(spark, root))
 
 
-def los_histogram(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.los_histogram(admissions_summary(spark, root))
+def los_histogram(spark: SparkSession, root: str, width: float = 1.0) -> DataFrame:
+    return dashboard.los_histogram(admissions_summary(spark, root), width)
 
 
 def outcomes_by_type(spark: SparkSession, root: str) -> DataFrame:
@@ -135,28 +137,29 @@ def icu_by_type(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.icu_by_type(icu_utilization_summary(spark, root))
 
 
-def top_diagnoses(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.top_diagnoses(diagnosis_profile(spark, root))
+def top_diagnoses(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
+    return dashboard.top_diagnoses(diagnosis_profile(spark, root), k)
 
 
-def search_diagnoses(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.search_diagnoses(diagnosis_profile(spark, root))
+def search_diagnoses(spark: SparkSession, root: str, version: int = 10,
+                     text: str = "fracture") -> DataFrame:
+    return dashboard.search_diagnoses(diagnosis_profile(spark, root), version, text)
 
 
-def top_diagnoses_per_version(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.top_diagnoses_per_version(diagnosis_profile(spark, root))
+def top_diagnoses_per_version(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return dashboard.top_diagnoses_per_version(diagnosis_profile(spark, root), k)
 
 
 def lab_cards(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.lab_cards(lab_summary(spark, root))
 
 
-def top_labs_by_volume(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.top_labs_by_volume(lab_summary(spark, root))
+def top_labs_by_volume(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
+    return dashboard.top_labs_by_volume(lab_summary(spark, root), k)
 
 
-def top_labs_by_abnormal(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.top_labs_by_abnormal(lab_summary(spark, root))
+def top_labs_by_abnormal(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
+    return dashboard.top_labs_by_abnormal(lab_summary(spark, root), k)
 
 
 def lab_quality_table(spark: SparkSession, root: str) -> DataFrame:
@@ -167,8 +170,9 @@ def quality_cards(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.quality_cards(data_quality_checks(spark, root))
 
 
-def quality_monitor(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.quality_monitor(data_quality_checks(spark, root))
+def quality_monitor(spark: SparkSession, root: str,
+                    names: Sequence[str] | None = None) -> DataFrame:
+    return dashboard.quality_monitor(data_quality_checks(spark, root), names)
 
 
 def lab_category_rollup(spark: SparkSession, root: str) -> DataFrame:
@@ -275,8 +279,8 @@ def lab_flag_consistency(spark: SparkSession, root: str) -> DataFrame:
     return analytics.lab_flag_consistency(_t(spark, root)["labevents"])
 
 
-def diagnosis_pair_counts(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.diagnosis_pair_counts(_t(spark, root)["diagnoses_icd"])
+def diagnosis_pair_counts(spark: SparkSession, root: str, min_admissions: int = 5) -> DataFrame:
+    return analytics.diagnosis_pair_counts(_t(spark, root)["diagnoses_icd"], min_admissions)
 
 
 def lab_turnaround_times(spark: SparkSession, root: str) -> DataFrame:
@@ -324,7 +328,7 @@ def stream_lab_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
     from wardstats.streaming.sources import read_table_stream
     table, cp = _stream_run(spark, "stream_lab_hourly_counts")
     sj.finish(sj.run_lab_hourly_counts(read_table_stream(spark, root, "labevents"), table, cp))
-    return sj.read_result(spark, table, sj.HOURLY_COLUMNS)
+    return sj.read_result(spark, table, sj.HOURLY_COLUMNS, sj.HOURLY_KEYS)
 
 
 def stream_lab_quality_monitor(spark: SparkSession, root: str) -> DataFrame:
@@ -333,7 +337,7 @@ def stream_lab_quality_monitor(spark: SparkSession, root: str) -> DataFrame:
     table, cp = _stream_run(spark, "stream_lab_quality_monitor")
     labs = read_table_stream(spark, root, "labevents")
     sj.finish(sj.run_lab_quality_monitor(labs, _t(spark, root)["d_labitems"], table, cp))
-    return sj.read_result(spark, table, sj.QUALITY_COLUMNS)
+    return sj.read_result(spark, table, sj.QUALITY_COLUMNS, sj.QUALITY_KEYS)
 
 
 def stream_dedup_labevents(spark: SparkSession, root: str) -> DataFrame:
@@ -352,7 +356,7 @@ def incremental_admission_metrics(spark: SparkSession, root: str) -> DataFrame:
     feeds = {n: read_table_stream(spark, root, n)
              for n in ("diagnoses_icd", "labevents", "icustays")}
     sj.finish(sj.run_admission_metrics(feeds, table, cp))
-    return sj.read_result(spark, table, sj.ADMISSION_METRIC_COLUMNS)
+    return sj.read_result(spark, table, sj.ADMISSION_METRIC_COLUMNS, sj.ADMISSION_METRIC_KEYS)
 
 
 # Learned risk scores ------------------------------------------------------------------

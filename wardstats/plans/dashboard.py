@@ -86,7 +86,8 @@ def outcomes_by_dimension(summary: DataFrame, dims: Sequence[str] = OUTCOME_DIME
 
 def los_histogram(summary: DataFrame, width: float = 1.0) -> DataFrame:
     """Admission records per length-of-stay bin; unknown stays form the null bin."""
-    bin_expr = F.floor(F.col("los_days") / F.lit(float(width))).cast("bigint")
+    # Stays have two decimals; whole hundredths keep exact multiples in their bin.
+    bin_expr = F.floor(F.rint(F.col("los_days") * 100) / F.lit(round(width * 100, 6))).cast("bigint")
     out = summary.groupBy(bin_expr.alias("los_bin")).agg(
         F.count(F.lit(1)).alias("admissions"))
     return sort_report(out, ["los_bin"])

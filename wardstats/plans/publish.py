@@ -10,11 +10,12 @@ import posixpath
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
+from wardstats.functions import parse_timestamps
 from wardstats.plans import quality, reports
 from wardstats.sources.contracts import CONTRACTS
-from wardstats.sources.csv_io import read_written_csv, write_csv
+from wardstats.sources.csv_io import write_csv
 from wardstats.sources.tables import MissingColumnsError
 
 PUBLIC_TABLES = ("hospital_kpis", "admission_outcomes_summary", "diagnosis_profile",
@@ -86,6 +87,10 @@ def build_reports(t: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
             problems.append(f"table '{name}' is missing required columns: {missing}")
     if problems:
         raise MissingColumnsError("; ".join(problems))
+    # Times that arrive as text are parsed; what is no time becomes null.
+    t = {name: parse_timestamps(t[name], [c for c, kind in contract.types.items()
+                                          if isinstance(kind, TimestampNTZType) and c in t[name].columns])
+         for name, contract in CONTRACTS.items()}
     summary = reports.admissions_summary(t).persist()
     icu = reports.icu_utilization(t).persist()
     return {
@@ -109,8 +114,8 @@ def publish_reports(spark: SparkSession, t: Mapping[str, DataFrame], public_root
     to remove), and refuses when a table folder holds anything but the part
     files of an earlier write of that table, so no other data is ever
     replaced.  Each table is overwritten as a headed CSV folder, so a rerun
-    replaces partial output.  Returns one row per table with the row count
-    read back from the written files.
+    replaces partial output.  Returns one row per table with the number of
+    rows written.
     """
     check_roots(public_root, private_root)
     stale = _existing_tables(spark, public_root, PRIVATE_TABLES)
@@ -123,14 +128,12 @@ def publish_reports(spark: SparkSession, t: Mapping[str, DataFrame], public_root
     if foreign:
         raise PublishError(f"output folders hold files this job did not write: {foreign}")
     built = build_reports(t)
-    rows = []
-    for name in PUBLIC_TABLES + PRIVATE_TABLES:
-        tier = "public" if name in PUBLIC_TABLES else "private"
-        path = targets[name]
-        write_csv(built[name], path)
-        rows.append((name, tier, read_written_csv(spark, path).count()))
-    for df in (built["admissions_summary"], built["icu_utilization"]):
-        df.unpersist()
+    try:
+        rows = [(name, "public" if name in PUBLIC_TABLES else "private",
+                 write_csv(built[name], targets[name])) for name in PUBLIC_TABLES + PRIVATE_TABLES]
+    finally:
+        for df in (built["admissions_summary"], built["icu_utilization"]):
+            df.unpersist()
     schema = StructType([StructField("table_name", StringType()), StructField("tier", StringType()),
                          StructField("row_count", LongType())])
     return spark.createDataFrame(rows, schema)

@@ -63,7 +63,8 @@ SELECT a.subject_id, a.hadm_id,
        CASE WHEN coalesce(i.stays, 0) > 0 THEN 1 ELSE 0 END AS icu_flag,
        coalesce(i.distinct_stays, 0) AS icu_stay_count,
        i.first_in AS first_icu_intime, i.last_out AS last_icu_outtime,
-       CAST(round(coalesce(a.k * i.los_sum, 0), 2) AS DOUBLE)
+       CAST(round(coalesce(CAST(a.k AS DECIMAL(10, 0)) * CAST(i.los_sum AS DECIMAL(27, 10)), 0), 2)
+              AS DOUBLE)
          AS total_icu_los_days
 FROM adm a LEFT JOIN icu i ON a.hadm_id = i.hadm_id
 """
@@ -234,7 +235,11 @@ def run_view(t: Tables, name: str) -> DataFrame:
             view = f"wardstats_src_{n}_{run}"
             t[n].createOrReplaceTempView(view)
             relations[n] = view
-    return spark.sql(render(template, relations))
+    try:
+        return spark.sql(render(template, relations))
+    finally:
+        for view in relations.values():
+            spark.catalog.dropTempView(view)
 
 
 def admission_length_of_stay(t: Tables) -> DataFrame:

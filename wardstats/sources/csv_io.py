@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType, TimestampType
 from pyspark.sql.utils import AnalysisException
 
 from wardstats.sources.contracts import CONTRACTS, TableContract
@@ -21,8 +22,6 @@ from wardstats.sources.tables import conform_table
 NULL_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND",
                "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
 
-TIMESTAMP_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
-
 
 class DatasetError(FileNotFoundError):
     """The folder tree does not hold the expected tables."""
@@ -37,6 +36,9 @@ def scan_csv(spark: SparkSession, path: str) -> DataFrame:
                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
                .option("inferSchema", False).option("mode", "PERMISSIVE")
                .csv(path))
+    if path.lower().endswith(".gz"):
+        # One task has to unpack a gzip file; what follows is spread again.
+        df = df.repartition(spark.sparkContext.defaultParallelism)
     tokens = list(NULL_TOKENS)
     return df.select(*[F.when(~F.col(c).isin(tokens), F.col(c)).alias(c) for c in df.columns])
 
@@ -105,13 +107,19 @@ def scan_dataset(spark: SparkSession, root: str,
     return frames
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with a headed CSV folder; partial output of an earlier run is replaced."""
-    (df.write.mode("overwrite").option("header", True).option("escape", '"')
-       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-       .option("timestampNTZFormat", TIMESTAMP_TEXT_FORMAT).option("timestampFormat",
-                                                                  TIMESTAMP_TEXT_FORMAT)
-       .csv(path))
+def write_csv(df: DataFrame, path: str) -> int:
+    """Overwrite ``path`` with a headed CSV folder and return its number of rows.
+
+    Partial output of an earlier run is replaced.  Times are written as
+    ``yyyy-MM-dd HH:mm:ss``, with a fraction only where there is one.
+    """
+    times = [f.name for f in df.schema if isinstance(f.dataType, (TimestampType, TimestampNTZType))]
+    written = Observation()
+    (df.withColumns({c: F.col(c).cast("string") for c in times})
+       .observe(written, F.count(F.lit(1)).alias("rows"))
+       .write.mode("overwrite").option("header", True).option("escape", '"')
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    return written.get["rows"]
 
 
 def read_written_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardstats.functions import hour_start, is_abnormal
 from wardstats.operators.aggregates import exact_sum, sum_or_zero
-from wardstats.streaming.sinks import key_bucket, year_partition, upsert_partitions
+from wardstats.streaming.sinks import read_latest, write_changes
 
 LATE_HOURS = 24
 
@@ -38,16 +38,16 @@ def lab_hourly_counts(labs: DataFrame) -> DataFrame:
                      F.count_if(F.col("valuenum").isNull()).alias("missing_value_count")))
 
 
+HOURLY_KEYS = ("itemid", "hour_start")
 HOURLY_COLUMNS = ("itemid", "hour_start", "lab_events", "abnormal_count", "missing_value_count")
 
 
 def run_lab_hourly_counts(labs: DataFrame, table_path: str, checkpoint: str,
                           once: bool = True) -> StreamingQuery:
-    """Keep ``table_path`` (partitioned by year) holding current hourly counts."""
-    def upsert(batch: DataFrame, epoch_id: int) -> None:
-        upsert_partitions(batch, table_path, ["itemid", "hour_start"], "year",
-                          year_partition("hour_start"))
-    writer = lab_hourly_counts(labs).writeStream.outputMode("update").foreachBatch(upsert)
+    """Store changed hourly counts in ``table_path``; ``read_result`` gives the current ones."""
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write_changes(batch, table_path, batch_id)
+    writer = lab_hourly_counts(labs).writeStream.outputMode("update").foreachBatch(store)
     return _start(writer, checkpoint, once)
 
 
@@ -70,15 +70,16 @@ def lab_quality_daily(labs: DataFrame, d_labitems: DataFrame,
                      F.count_if(late).alias("late_results")))
 
 
+QUALITY_KEYS = ("day",)
 QUALITY_COLUMNS = ("day", "results", "orphan_itemid_results", "missing_valuenum_results",
                    "no_admission_results", "late_results")
 
 
 def run_lab_quality_monitor(labs: DataFrame, d_labitems: DataFrame, table_path: str,
                             checkpoint: str, once: bool = True) -> StreamingQuery:
-    def upsert(batch: DataFrame, epoch_id: int) -> None:
-        upsert_partitions(batch, table_path, ["day"], "year", year_partition("day"))
-    writer = lab_quality_daily(labs, d_labitems).writeStream.outputMode("update").foreachBatch(upsert)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write_changes(batch, table_path, batch_id)
+    writer = lab_quality_daily(labs, d_labitems).writeStream.outputMode("update").foreachBatch(store)
     return _start(writer, checkpoint, once)
 
 
@@ -125,16 +126,17 @@ def admission_child_metrics(feeds: Mapping[str, DataFrame]) -> DataFrame:
         F.coalesce(exact_sum("los"), F.lit(0.0)).alias("total_icu_los_days")))
 
 
+ADMISSION_METRIC_KEYS = ("hadm_id",)
 ADMISSION_METRIC_COLUMNS = ("hadm_id", "diagnosis_count", "lab_event_count", "abnormal_lab_count",
                             "missing_lab_value_count", "icu_stay_count", "total_icu_los_days")
 
 
 def run_admission_metrics(feeds: Mapping[str, DataFrame], table_path: str, checkpoint: str,
                           once: bool = True) -> StreamingQuery:
-    """Upsert the per-admission metrics table (partitioned by a hash bucket of hadm_id)."""
-    def upsert(batch: DataFrame, epoch_id: int) -> None:
-        upsert_partitions(batch, table_path, ["hadm_id"], "bucket", key_bucket("hadm_id"))
-    writer = admission_child_metrics(feeds).writeStream.outputMode("update").foreachBatch(upsert)
+    """Store changed per-admission metrics in ``table_path``."""
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write_changes(batch, table_path, batch_id)
+    writer = admission_child_metrics(feeds).writeStream.outputMode("update").foreachBatch(store)
     return _start(writer, checkpoint, once)
 
 
@@ -144,5 +146,6 @@ def finish(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def read_result(spark: SparkSession, path: str, columns) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+def read_result(spark: SparkSession, path: str, columns, keys=()) -> DataFrame:
+    """The table a job keeps: its current rows per key, or all rows if it only appends."""
+    return (read_latest(spark, path, keys) if keys else spark.read.parquet(path)).select(*columns)

@@ -1,59 +1,33 @@
-"""Upsert sink for streaming aggregates without a transactional table format.
+"""A table of streaming aggregates without a transactional table format.
 
 Each micro-batch carries the full current values of the keys it changed
-(update output mode).  The batch replaces those keys inside the partitions
-it touches; other partitions are not read or written.  Replaying a batch
-after a restart writes the same values again, so the result is the same.
+(update output mode) and writes only those, to a folder of its own.  Readers
+take the newest batch per key.  Stored batches are never changed, so a batch
+that fails while it is written loses nothing: its replay replaces its own
+folder only.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
-
-from wardstats.session import checkpoint_root
-
-
-def upsert_partitions(batch: DataFrame, path: str, keys: Sequence[str], partition_col: str,
-                      partition_expr: Column) -> None:
-    """Replace rows of ``keys`` in the partitioned Parquet table at ``path``."""
-    spark = batch.sparkSession
-    checkpoint_root(spark)
-    batch = batch.withColumn(partition_col, partition_expr)
-    try:
-        current = spark.read.parquet(path)
-    except AnalysisException:
-        current = None
-    if current is not None:
-        touched = batch.select(partition_col).distinct()
-        kept = (current.join(touched, on=partition_col, how="left_semi")
-                       .join(batch.select(*keys), on=list(keys), how="left_anti"))
-        merged = kept.unionByName(batch)
-    else:
-        merged = batch
-    # Materialise in the shared checkpoint folder first: the partitions are
-    # then overwritten from the checkpoint, not from the files being replaced.
-    # Clustering by partition gives each rewritten partition one file.
-    merged = merged.repartition(partition_col).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy(partition_col).parquet(path))
-
-
-def read_upserted(spark, path: str, columns: Sequence[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
-
-
-def year_partition(c: str) -> Column:
-    """Calendar year of a time column: the unit of rewrite for time-keyed tables.
-
-    A year of hourly rows per test stays small enough to rewrite per batch,
-    and a late result only rewrites its own year.
-    """
-    return F.year(F.col(c))
-
-
-def key_bucket(c: str, buckets: int = 64) -> Column:
-    return F.pmod(F.xxhash64(F.col(c)), F.lit(buckets)).cast("int")
+
+
+def write_changes(batch: DataFrame, path: str, batch_id: int) -> None:
+    """Store the changed keys of one micro-batch."""
+    batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+
+def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """The newest stored row of each key."""
+    stored = spark.read.parquet(path)
+    values = [c for c in stored.columns if c not in (*keys, "batch")]
+    newest = F.max_by(F.struct(*values), F.col("batch")).alias("newest")
+    return stored.groupBy(*keys).agg(newest).select(*keys, "newest.*")
+
+
+def compact(spark: SparkSession, path: str, keys: Sequence[str], snapshot: str) -> None:
+    """Write the newest rows to the new folder ``snapshot``; ``path`` stays as it is."""
+    read_latest(spark, path, keys).write.parquet(snapshot)

@@ -15,15 +15,15 @@ def table_schema(name: str) -> StructType:
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str,
-                      file_glob: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of one table from ``folder`` in arrival order.
+    """Stream one table's Parquet files from ``folder`` in arrival order.
 
-    ``file_glob`` selects the table's files among others (default
-    ``<name>*.parquet``); the schema is fixed, never inferred.
+    The table may be one file ``<name>.parquet``, a folder of that name with
+    part files, or files that arrive as ``<name>-<number>.parquet``.  Other
+    tables whose names start alike are not read.  The schema is fixed, never
+    inferred.
     """
-    reader = (spark.readStream.schema(table_schema(name))
-                   .option("pathGlobFilter", file_glob or f"{name}*.parquet"))
+    reader = spark.readStream.schema(table_schema(name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}{{.parquet,-[0-9]*.parquet}}")
