@@ -120,8 +120,9 @@ class Rule:
 
 
 def _any_space(pattern: str) -> str:
-    """Let a space outside brackets match any run of white space."""
-    return re.sub(r"\[[^]]*\]| ", lambda part: r"\s+" if part[0] == " " else part[0], pattern)
+    """Let a space outside brackets match any run of white space, and an optional one none too."""
+    spaces = {" ": r"\s+", " ?": r"\s*"}
+    return re.sub(r"\[[^]]*\]| \??", lambda part: spaces.get(part[0], part[0]), pattern)
 
 
 @lru_cache(maxsize=1)

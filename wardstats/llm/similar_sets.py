@@ -167,9 +167,10 @@ def similar_groups(documents: DataFrame, id_column: str = "doc_id", text_column:
         "cluster", F.col("set").alias("center"), F.col("shingles").alias("center_shingles"))
     both = F.size(F.array_intersect("shingles", "center_shingles"))
     linked = 100 * both >= percent * (F.size("shingles") + F.size("center_shingles") - both)
-    judged = spelled.join(center, "cluster").select("set", "cluster", "center", "shingles", (~linked).alias("open"))
+    judged = spelled.join(center, "cluster").select(
+        "set", "cluster", "center", F.size("shingles").alias("size"), (~linked).alias("open")).checkpoint()
     near = judged.where(~F.col("open")).select("set", "center")
-    links = near.unionAll(_link_rest(judged, percent))
+    links = near.unionAll(_link_rest(judged, spelled.select("set", "shingles"), percent))
     found = connected_components(links).select(F.col("node").alias("set"), "component")
 
     grouped = sets.join(found, "set", "left").withColumn("component", F.coalesce("component", "set")).checkpoint()
@@ -194,19 +195,31 @@ def keep_one_per_group(documents: DataFrame, id_column: str = "doc_id", text_col
     return documents.join(dropped, id_column, "left_anti").select(*documents.columns)
 
 
-def _link_rest(judged: DataFrame, percent: int) -> DataFrame:
-    """Compare the open sets of each cluster with all its sets, block by block."""
-    size = F.size("shingles")
+def _link_rest(judged: DataFrame, spelled: DataFrame, percent: int) -> DataFrame:
+    """Compare the open sets of each cluster with all its sets, block by block.
+
+    An open set alone with its center has been compared already.
+    """
+    open_, size = F.col("open"), F.col("size")
     blocks = judged.groupBy("cluster").agg(
-        F.ceil(F.sum(F.when(F.col("open"), size).otherwise(0)) / BLOCK_SHINGLES).alias("open_blocks"),
-        F.ceil(F.sum(size) / BLOCK_SHINGLES).alias("all_blocks")).where("open_blocks > 0")
-    joined = judged.join(blocks, "cluster")
-    each = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+        F.count(F.lit(1)).alias("sets"), F.ceil(F.sum(size) / BLOCK_SHINGLES).alias("all_blocks"),
+        F.ceil(F.sum(F.when(open_, size).otherwise(0)) / BLOCK_SHINGLES).alias("open_blocks")
+    ).where("open_blocks > 0 and sets > 2")
+
+    def cells(row, column, is_open):
+        return F.struct(row.cast("int").alias("row"), column.cast("int").alias("column"), is_open.alias("open"))
+
+    def each(count):
+        return F.sequence(F.lit(0), F.col(count).cast("int") - 1)
+
     own = lambda count: F.pmod(F.xxhash64("set"), F.col(count))
-    rows = (joined.where("open").withColumn("column", each("all_blocks")).withColumn("row", own("open_blocks"))
-            .select("cluster", "row", "column", "set", "shingles", F.lit(True).alias("open"))
-            .unionAll(joined.withColumn("row", each("open_blocks")).withColumn("column", own("all_blocks"))
-                      .select("cluster", "row", "column", "set", "shingles", F.lit(False).alias("open"))))
+    # Rows of the grid are blocks of open sets, columns are blocks of all sets.
+    as_any = F.transform(each("open_blocks"), lambda i: cells(i, own("all_blocks"), F.lit(False)))
+    as_open = F.transform(each("all_blocks"), lambda i: cells(own("open_blocks"), i, F.lit(True)))
+    places = F.when(open_, F.concat(as_any, as_open)).otherwise(as_any)
+    rows = (judged.join(blocks, "cluster").select("set", "cluster", places.alias("places")).join(spelled, "set")
+            .select("cluster", "set", "shingles", F.explode("places").alias("place"))
+            .select("cluster", "place.*", "set", "shingles"))
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("open", ascending=False).drop_duplicates("set")
