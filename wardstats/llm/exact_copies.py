@@ -24,6 +24,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardstats.llm.stored import stored
+
 BLOCK_BYTES = 4096
 
 
@@ -36,7 +38,7 @@ def name_in_order(keys: DataFrame) -> DataFrame:
     columns = keys.columns
     ordered = keys.distinct().repartitionByRange(*columns).sortWithinPartitions(*columns)
     # The written result fixes the names, however often a task is run again.
-    return ordered.withColumn("name", F.monotonically_increasing_id()).checkpoint()
+    return stored(ordered.withColumn("name", F.monotonically_increasing_id()))
 
 
 def _blocks(texts: DataFrame, size: int, seed: int) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstats.llm.exact_copies import name_in_order
+from wardstats.llm.stored import stored
 from wardstats.llm.text_blocks import TextBlock, map_texts, span_hashes
 
 LENGTH = 50
@@ -91,14 +92,16 @@ def _candidates(texts: DataFrame, length: int) -> DataFrame:
     shared = (found.groupBy("gram").agg(F.min("id").alias("first"), F.max("id").alias("last"))
               .where("first < last").select("gram"))
     near = found.join(shared, "gram").groupBy("row").agg(F.collect_set("place").alias("places"))
-    return map_texts(texts.join(near, "row"), "text", positions, "row long, id long, place int, a long, b long")
+    # Rows that repeat both id and text enter once.
+    return map_texts(texts.dropDuplicates(["row"]).join(near, "row"), "text", positions,
+                     "row long, id long, place int, a long, b long")
 
 
 def repeated_starts(texts: DataFrame, length: int) -> DataFrame:
     """``row`` and ``place`` of every string of ``length`` that an earlier id holds too."""
-    positions, covered = _candidates(texts, length).distinct(), GRAM
+    positions, covered = _candidates(texts, length), GRAM
     while True:
-        positions = positions.checkpoint()
+        positions = stored(positions)
         owners = (positions.groupBy("a", "b").agg(F.min("id").alias("first"), F.max("id").alias("last"))
                   .where("first < last"))
         names = name_in_order(owners.select("a", "b", "first"))
@@ -106,7 +109,7 @@ def repeated_starts(texts: DataFrame, length: int) -> DataFrame:
         if covered == length:
             return ranked.where("first < id").select("row", "place")
         step = min(covered, length - covered)
-        ranked = ranked.checkpoint()
+        ranked = stored(ranked)
         further = ranked.select("row", (F.col("place") - step).alias("place"), F.col("name").alias("b"))
         positions = (ranked.withColumnRenamed("name", "a").join(further, ["row", "place"])
                      .select("row", "id", "place", "a", "b"))
