@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardstats.llm.stored import stored
+
 
 def _star(edges: DataFrame, larger_only: bool) -> DataFrame:
     """Hang each node's neighbours on the smallest node around it.
@@ -33,12 +35,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     a number of passes that grows with the logarithm of the longest path.
     """
     first, second = edges.columns
-    edges = (edges.select(F.greatest(first, second).alias("a"), F.least(first, second).alias("b"))
-             .where("a != b").distinct().checkpoint())
+    edges = stored(edges.select(F.greatest(first, second).alias("a"), F.least(first, second).alias("b"))
+                   .where("a != b").distinct())
     state = None
     while True:
         # In a forest of stars no passes change anything.
-        edges = _star(_star(edges, larger_only=False), larger_only=True).checkpoint()
+        edges = stored(_star(_star(edges, larger_only=False), larger_only=True))
         # XOR of row hashes and the row count tell whether the edges changed.
         now = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
         if now == state:

@@ -26,16 +26,20 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstats.llm.components import connected_components
-from wardstats.llm.text_blocks import TextBlock, equal_groups, map_texts, mix, span_hashes, window_hashes
+from wardstats.llm.stored import stored
+from wardstats.llm.text_blocks import (
+    TextBlock, equal_groups, map_texts, mix, span_hashes, text_blocks, window_hashes)
 
 WORDS = 5
 PERCENT = 80
 # Shingles that one comparison block holds on each side.
 BLOCK_SHINGLES = 1_000_000
+# Sketch pieces that a task compares before it passes them on.
+HELD_PIECES = 2_000_000
 
 
 def shingle_sets(block: TextBlock, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -106,6 +110,31 @@ def sketch_pieces(found: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[
     return (np.concatenate(sets), np.concatenate(keys)) if sets else (np.zeros(0, int), np.zeros(0, np.uint64))
 
 
+def combine_pieces(keys: np.ndarray, sets: np.ndarray) -> pa.RecordBatch:
+    """One row per piece key, and links from its other sets to the set in that row.
+
+    A piece that very many sets share thus leaves each task once.  Links have a
+    ``head`` and count the pieces behind them in ``n``.  In a key's own row
+    ``n`` tells whether a link leads to it.
+    """
+    order, heads, times = equal_groups(keys)
+    first, owner = order[heads], sets[order]
+    head = np.repeat(sets[first], times)
+    apart = owner != head
+    shared = np.bitwise_or.reduceat(apart, heads)
+    # In text order, rows with the same set follow each other and pack well.
+    back = np.argsort(first)
+    owner, head = owner[apart], head[apart]
+    pairs = mix(owner.view(np.uint64) + mix(head.view(np.uint64)))
+    order, heads, times = equal_groups(pairs)
+    link = order[heads]
+    return pa.record_batch({
+        "piece": np.concatenate([keys[first[back]], pairs[link]]).view(np.int64),
+        "set": np.concatenate([sets[first[back]], owner[link]]),
+        "head": pa.concat_arrays([pa.nulls(len(first), pa.int64()), pa.array(head[link])]),
+        "n": np.concatenate([shared[back], times]).astype(np.int64)})
+
+
 def link_block(sets: np.ndarray, open_: np.ndarray, shingles: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that join the open sets to others; all sets that are not open count as joined."""
     sizes = np.array([len(s) for s in shingles])
@@ -136,10 +165,19 @@ def similar_groups(documents: DataFrame, id_column: str = "doc_id", text_column:
         return pa.record_batch({"id": block.rows["id"], "size": np.diff(bounds),
                                 "set": set_names(found, bounds)})
 
-    def sketch(block: TextBlock) -> pa.RecordBatch:
-        found, bounds = shingle_sets(block, words)
-        text, key = sketch_pieces(found, bounds, percent)
-        return pa.record_batch({"piece": key.view(np.int64), "set": set_names(found, bounds)[text]})
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, owners, held = [], [], 0
+        for block in text_blocks(batches):
+            found, bounds = shingle_sets(block, words)
+            text, key = sketch_pieces(found, bounds, percent)
+            keys.append(key)
+            owners.append(set_names(found, bounds)[text])
+            held += len(key)
+            if held > HELD_PIECES:
+                yield combine_pieces(np.concatenate(keys), np.concatenate(owners))
+                keys, owners, held = [], [], 0
+        if held:
+            yield combine_pieces(np.concatenate(keys), np.concatenate(owners))
 
     def spell(block: TextBlock) -> pa.RecordBatch:
         found, bounds = shingle_sets(block, words)
@@ -148,18 +186,22 @@ def similar_groups(documents: DataFrame, id_column: str = "doc_id", text_column:
         return pa.record_batch({"set": block.rows["set"], "cluster": block.rows["cluster"],
                                 "pieces": block.rows["pieces"], "shingles": lists}).filter(same)
 
-    sets = map_texts(texts, "text", describe, "id long, size long, set long").checkpoint()
-    keys = map_texts(texts.where("id is not null").select("text"), "text", sketch, "piece long, set long")
-    shared = (keys.groupBy("piece").agg(F.min("set").alias("least"), F.max("set").alias("most"))
-              .where("least < most").select("piece", "least"))
-    meeting = keys.join(shared, "piece").groupBy("set", "least").agg(F.count(F.lit(1)).alias("pieces")).checkpoint()
+    sets = stored(map_texts(texts, "text", describe, "id long, size long, set long"))
+    pieces = (texts.where("id is not null").select(F.col("text").cast("binary").alias("text"))
+              .mapInArrow(sketch, "piece long, set long, head long, n long"))
+    # A piece has as many rows here as tasks have met it, however many sets share it.
+    same = Window.partitionBy("piece", F.col("head").isNotNull())
+    meeting = stored(
+        pieces.select("set", "head", "n", F.min("set").over(same).alias("least"), F.max("set").over(same).alias("most"))
+        .where("n > 0 or least < most")
+        .groupBy("set", F.coalesce("head", "least").alias("least")).agg(F.sum(F.greatest("n", F.lit(1))).alias("pieces")))
     clusters = connected_components(meeting.select("set", "least"))
     # One row stands for all rows with its set.
     members = (sets.where("id is not null").groupBy("set").agg(F.min("id").alias("id"))
                .join(clusters.select(F.col("node").alias("set"), F.col("component").alias("cluster")), "set")
                .join(meeting.groupBy("set").agg(F.sum("pieces").alias("pieces")), "set"))
-    spelled = map_texts(texts.join(members, "id"), "text", spell,
-                        "set long, cluster long, pieces long, shingles array<long>").dropDuplicates(["set"]).checkpoint()
+    spelled = stored(map_texts(texts.join(members, "id"), "text", spell,
+                               "set long, cluster long, pieces long, shingles array<long>").dropDuplicates(["set"]))
 
     # Most sets of a cluster are copies of one text, which shares most pieces.
     center = spelled.groupBy("cluster").agg(F.max_by("set", F.struct("pieces", "set")).alias("set"))
@@ -167,13 +209,13 @@ def similar_groups(documents: DataFrame, id_column: str = "doc_id", text_column:
         "cluster", F.col("set").alias("center"), F.col("shingles").alias("center_shingles"))
     both = F.size(F.array_intersect("shingles", "center_shingles"))
     linked = 100 * both >= percent * (F.size("shingles") + F.size("center_shingles") - both)
-    judged = spelled.join(center, "cluster").select(
-        "set", "cluster", "center", F.size("shingles").alias("size"), (~linked).alias("open")).checkpoint()
+    judged = stored(spelled.join(center, "cluster").select(
+        "set", "cluster", "center", F.size("shingles").alias("size"), (~linked).alias("open")))
     near = judged.where(~F.col("open")).select("set", "center")
     links = near.unionAll(_link_rest(judged, spelled.select("set", "shingles"), percent))
     found = connected_components(links).select(F.col("node").alias("set"), "component")
 
-    grouped = sets.join(found, "set", "left").withColumn("component", F.coalesce("component", "set")).checkpoint()
+    grouped = stored(sets.join(found, "set", "left").withColumn("component", F.coalesce("component", "set")))
     least = grouped.where("size > 0").groupBy("component").agg(F.min("id").alias("component_id"))
     blank = grouped.where("size = 0").select("id", "size", F.col("id").alias("component_id"))
     return (grouped.where("size > 0").join(least, "component")
