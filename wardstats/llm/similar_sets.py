@@ -37,7 +37,7 @@ from wardstats.llm.text_blocks import (
 WORDS = 5
 PERCENT = 80
 # Shingles that one comparison block holds on each side.
-BLOCK_SHINGLES = 1_000_000
+BLOCK_SHINGLES = 2_000_000
 # Sketch pieces that a task compares before it passes them on.
 HELD_PIECES = 2_000_000
 
@@ -184,7 +184,7 @@ def similar_groups(documents: DataFrame, id_column: str = "doc_id", text_column:
         lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(found.view(np.int64)))
         same = pa.array(set_names(found, bounds) == block.rows["set"].to_numpy())
         return pa.record_batch({"set": block.rows["set"], "cluster": block.rows["cluster"],
-                                "pieces": block.rows["pieces"], "shingles": lists}).filter(same)
+                                "center": block.rows["center"], "shingles": lists}).filter(same)
 
     sets = stored(map_texts(texts, "text", describe, "id long, size long, set long"))
     pieces = (texts.where("id is not null").select(F.col("text").cast("binary").alias("text"))
@@ -197,16 +197,14 @@ def similar_groups(documents: DataFrame, id_column: str = "doc_id", text_column:
         .groupBy("set", F.coalesce("head", "least").alias("least")).agg(F.sum(F.greatest("n", F.lit(1))).alias("pieces")))
     clusters = connected_components(meeting.select("set", "least"))
     # One row stands for all rows with its set.
-    members = (sets.where("id is not null").groupBy("set").agg(F.min("id").alias("id"))
-               .join(clusters.select(F.col("node").alias("set"), F.col("component").alias("cluster")), "set")
-               .join(meeting.groupBy("set").agg(F.sum("pieces").alias("pieces")), "set"))
-    spelled = stored(map_texts(texts.join(members, "id"), "text", spell,
-                               "set long, cluster long, pieces long, shingles array<long>").dropDuplicates(["set"]))
-
+    members = stored(sets.where("id is not null").groupBy("set").agg(F.min("id").alias("id"))
+                     .join(clusters.select(F.col("node").alias("set"), F.col("component").alias("cluster")), "set")
+                     .join(meeting.groupBy("set").agg(F.sum("pieces").alias("pieces")), "set"))
     # Most sets of a cluster are copies of one text, which shares most pieces.
-    center = spelled.groupBy("cluster").agg(F.max_by("set", F.struct("pieces", "set")).alias("set"))
-    center = spelled.join(center, ["cluster", "set"]).select(
-        "cluster", F.col("set").alias("center"), F.col("shingles").alias("center_shingles"))
+    centers = members.groupBy("cluster").agg(F.max_by("set", F.struct("pieces", "set")).alias("center"))
+    spelled = stored(map_texts(texts.join(members.drop("pieces").join(centers, "cluster"), "id"), "text", spell,
+                               "set long, cluster long, center long, shingles array<long>").dropDuplicates(["set"]))
+    center = spelled.where("set = center").select("cluster", F.col("shingles").alias("center_shingles"))
     both = F.size(F.array_intersect("shingles", "center_shingles"))
     linked = 100 * both >= percent * (F.size("shingles") + F.size("center_shingles") - both)
     judged = stored(spelled.join(center, "cluster").select(
