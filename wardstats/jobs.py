@@ -227,9 +227,9 @@ def conform_admissions(spark: SparkSession, root: str) -> DataFrame:
 def orphan_records(spark: SparkSession, root: str) -> DataFrame:
     """Orphan key values per relation; the orphan child rows are written aside."""
     from wardstats.session import run_folder
-    t = _t(spark, root)
-    quality.write_orphan_quarantine(t, run_folder(spark, "orphan_records"))
-    return quality.orphan_records(t)
+    folder = run_folder(spark, "orphan_records")
+    quality.write_orphan_quarantine(_t(spark, root), folder)
+    return quality.quarantined_orphans(spark, folder)
 
 
 # Analytics -------------------------------------------------------------------------

@@ -42,24 +42,11 @@ def rank_within(df: DataFrame, by: Sequence[str], measure: str, k: int,
     """Competition rank of ``measure`` (descending) within each group; keep rank <= k.
 
     Ties share a rank, so more than ``k`` rows appear when ties straddle the
-    cut.  A rank only needs how many rows hold a larger value, so rows are
-    first counted per (group, value); the ordered pass runs over those
-    counts (one row per distinct value, however many rows share it) and the
-    ranks are joined back.
+    cut.  The filter on the rank lets Spark cut every partition to its own top
+    ranks before the shuffle.
     """
-    by = list(by)
-    counts = df.groupBy(*by, measure).agg(F.count(F.lit(1)).alias("__n"))
-    larger = (Window.partitionBy(*by).orderBy(F.col(measure).desc_nulls_last())
-                    .rowsBetween(Window.unboundedPreceding, -1))
-    ranks = (counts.withColumn(rank_name, (F.lit(1) + F.coalesce(F.sum("__n").over(larger),
-                                                                 F.lit(0))).cast("int"))
-                   .filter(F.col(rank_name) <= k)
-                   .select(*[F.col(c).alias(f"__r_{c}") for c in [*by, measure]], rank_name))
-    cond = None
-    for c in [*by, measure]:
-        part = df[c].eqNullSafe(ranks[f"__r_{c}"])
-        cond = part if cond is None else cond & part
-    return df.join(ranks, cond, "inner").drop(*[f"__r_{c}" for c in [*by, measure]])
+    best_first = Window.partitionBy(*by).orderBy(F.col(measure).desc_nulls_last())
+    return df.withColumn(rank_name, F.rank().over(best_first)).filter(F.col(rank_name) <= k)
 
 
 def stack_results(frames: Sequence[DataFrame]) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstats.functions import any_null, duration_hours, parse_timestamp, percent
@@ -113,24 +113,25 @@ def data_quality_checks(t: Tables, summary: DataFrame) -> DataFrame:
 def lab_checks(t: Tables) -> DataFrame:
     """The three lab checks from one pass over the lab table.
 
-    Labs are first counted per (hadm_id, itemid); the counts are matched to
-    the admission keys (a null hadm_id is never an orphan) and to the lab
-    dictionary (a null itemid matches only a null dictionary key), and one
-    aggregate returns a struct of the missing-value, orphan-admission and
-    orphan-test counts.
+    Labs are counted per hadm_id and, in the same pass, per itemid.  The first
+    counts are matched to the admission keys (a null hadm_id is never an
+    orphan), the second to the lab dictionary (a null itemid matches only a
+    null dictionary key).  One aggregate returns a struct of the missing-value,
+    orphan-admission and orphan-test counts.
     """
-    counts = t["labevents"].groupBy("hadm_id", "itemid").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("valuenum").isNull()).alias("missing"))
-    adm = t["admissions"].select(F.col("hadm_id").alias("__adm")).distinct()
-    items = t["d_labitems"].select(F.col("itemid").alias("__item")).distinct()
+    counts = t["labevents"].groupingSets([["hadm_id"], ["itemid"]], "hadm_id", "itemid").agg(
+        (F.grouping("hadm_id") == 1).alias("per_item"), F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("valuenum").isNull()).alias("missing"))
+    adm = t["admissions"].select(F.col("hadm_id").alias("__adm"), F.lit(True).alias("has_adm")).distinct()
+    items = t["d_labitems"].select(F.col("itemid").alias("__item"), F.lit(True).alias("has_item")).distinct()
     j = (counts.join(adm, counts["hadm_id"] == adm["__adm"], "left")
                .join(items, counts["itemid"].eqNullSafe(items["__item"]), "left"))
-    orphan_hadm = F.col("hadm_id").isNotNull() & F.col("__adm").isNull()
+    orphan_hadm = ~F.col("per_item") & F.col("hadm_id").isNotNull() & F.col("has_adm").isNull()
+    orphan_item = F.col("per_item") & F.col("has_item").isNull()
     return j.select(F.struct(
-        sum_or_zero("missing").cast("bigint").alias("missing"),
+        sum_or_zero(F.when(~F.col("per_item"), F.col("missing"))).cast("bigint").alias("missing"),
         sum_or_zero(F.when(orphan_hadm, F.col("rows"))).cast("bigint").alias("orphan_hadm"),
-        sum_or_zero(F.when(F.col("__item").isNull(), F.col("rows"))).cast("bigint")
-        .alias("orphan_item")))
+        sum_or_zero(F.when(orphan_item, F.col("rows"))).cast("bigint").alias("orphan_item")))
 
 
 def icu_stays_outside_admission(t: Tables) -> DataFrame:
@@ -288,6 +289,12 @@ def orphan_records(t: Tables) -> DataFrame:
     return stack_results(frames)
 
 
+def quarantined_orphans(spark: SparkSession, out: str) -> DataFrame:
+    """The result of :func:`orphan_records`, counted from a written quarantine."""
+    rows = spark.read.schema("key_value bigint, row_json string, relation string").parquet(f"{out}/quarantine")
+    return rows.groupBy("relation", "key_value").agg(F.count(F.lit(1)).alias("orphan_rows"))
+
+
 def orphan_child_rows(t: Tables) -> DataFrame:
     """The child rows behind :func:`orphan_records`, tagged by relation, for quarantine."""
     frames = []
