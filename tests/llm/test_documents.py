@@ -69,6 +69,16 @@ def test_similar_groups_match_all_pairs(docs, rows, width, percent):
     assert {r.doc_id for r in kept.collect()} == set(group.values()) | {None}
 
 
+@pytest.mark.parametrize("block", [200, 1000])
+def test_chains_of_similar_texts_hold_across_comparison_blocks(spark, monkeypatch, block):
+    monkeypatch.setattr(similar_sets, "BLOCK_SHINGLES", block)
+    # Each text is similar to its neighbours, but not to those further along.
+    chain = [(i, " ".join(f"w{k}" for k in range(3 * i, 3 * i + 100))) for i in range(40)]
+    apart = [(100 + i, " ".join(f"w{k}" for k in range(200 * i, 200 * i + 60))) for i in range(3)]
+    found = similar_sets.similar_groups(documents(spark, chain + apart), words=3, percent=90).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: 0 if i < 40 else i for i, _ in chain + apart}
+
+
 def test_repeats_match_brute_force(spark, rows):
     rows = [(i, t) for i, t in dict(r for r in rows if r[0] is not None).items()]
     rows += [(5000, "z" * 200), (5001, "z" * 60 + "é" * 30), (5002, "Z" * 49)]

@@ -10,7 +10,7 @@ size band, therefore finds every similar pair.
 
 Sets that share pieces form clusters.  Within a cluster, every set is verified
 against its best connected one.  Sets that this leaves apart are compared with
-all others of the cluster in blocks of bounded size.  Links are decided on the
+all others of similar size in the cluster, in blocks of bounded size.  Links are decided on the
 shingle sets, never on sketches.
 
 Null and empty texts have no shingles and link with nothing.  A text with fewer
@@ -21,7 +21,7 @@ to one component.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
 import numpy as np
 import pandas as pd
@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstats.llm.components import connected_components
+from wardstats.llm.stored import stored
 from wardstats.llm.text_blocks import TextBlock, equal_groups, map_texts, mix, span_hashes, window_hashes
 
 WORDS = 5
@@ -106,15 +107,16 @@ def sketch_pieces(found: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[
     return (np.concatenate(sets), np.concatenate(keys)) if sets else (np.zeros(0, int), np.zeros(0, np.uint64))
 
 
-def link_block(sets: np.ndarray, open_: np.ndarray, shingles: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that join the open sets to others; all sets that are not open count as joined."""
+def link_block(sets: np.ndarray, asking: np.ndarray, open_: np.ndarray, shingles: list[np.ndarray],
+               percent: int) -> list[tuple[int, int]]:
+    """Links that join the asking sets to others; all sets that are not open count as joined."""
     sizes = np.array([len(s) for s in shingles])
     starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
     values, flat = np.unique(np.concatenate(shingles), return_inverse=True)
     marked = np.zeros(len(values), dtype=bool)
     group = np.where(open_, np.arange(len(sets)), -1)
     links = []
-    for i in np.flatnonzero(open_):
+    for i in np.flatnonzero(asking):
         own = flat[starts[i]:starts[i] + sizes[i]]
         marked[own] = True
         both = np.add.reduceat(marked[flat], starts, dtype=np.int64)
@@ -148,18 +150,18 @@ def similar_groups(documents: DataFrame, id_column: str = "doc_id", text_column:
         return pa.record_batch({"set": block.rows["set"], "cluster": block.rows["cluster"],
                                 "pieces": block.rows["pieces"], "shingles": lists}).filter(same)
 
-    sets = map_texts(texts, "text", describe, "id long, size long, set long").checkpoint()
+    sets = stored(map_texts(texts, "text", describe, "id long, size long, set long"))
     keys = map_texts(texts.where("id is not null").select("text"), "text", sketch, "piece long, set long")
     shared = (keys.groupBy("piece").agg(F.min("set").alias("least"), F.max("set").alias("most"))
               .where("least < most").select("piece", "least"))
-    meeting = keys.join(shared, "piece").groupBy("set", "least").agg(F.count(F.lit(1)).alias("pieces")).checkpoint()
+    meeting = stored(keys.join(shared, "piece").groupBy("set", "least").agg(F.count(F.lit(1)).alias("pieces")))
     clusters = connected_components(meeting.select("set", "least"))
     # One row stands for all rows with its set.
     members = (sets.where("id is not null").groupBy("set").agg(F.min("id").alias("id"))
                .join(clusters.select(F.col("node").alias("set"), F.col("component").alias("cluster")), "set")
                .join(meeting.groupBy("set").agg(F.sum("pieces").alias("pieces")), "set"))
-    spelled = map_texts(texts.join(members, "id"), "text", spell,
-                        "set long, cluster long, pieces long, shingles array<long>").dropDuplicates(["set"]).checkpoint()
+    spelled = stored(map_texts(texts.join(members, "id"), "text", spell,
+                               "set long, cluster long, pieces long, shingles array<long>").dropDuplicates(["set"]))
 
     # Most sets of a cluster are copies of one text, which shares most pieces.
     center = spelled.groupBy("cluster").agg(F.max_by("set", F.struct("pieces", "set")).alias("set"))
@@ -167,13 +169,13 @@ def similar_groups(documents: DataFrame, id_column: str = "doc_id", text_column:
         "cluster", F.col("set").alias("center"), F.col("shingles").alias("center_shingles"))
     both = F.size(F.array_intersect("shingles", "center_shingles"))
     linked = 100 * both >= percent * (F.size("shingles") + F.size("center_shingles") - both)
-    judged = spelled.join(center, "cluster").select(
-        "set", "cluster", "center", F.size("shingles").alias("size"), (~linked).alias("open")).checkpoint()
+    judged = stored(spelled.join(center, "cluster").select(
+        "set", "cluster", "center", F.size("shingles").alias("size"), (~linked).alias("open")))
     near = judged.where(~F.col("open")).select("set", "center")
     links = near.unionAll(_link_rest(judged, spelled.select("set", "shingles"), percent))
     found = connected_components(links).select(F.col("node").alias("set"), "component")
 
-    grouped = sets.join(found, "set", "left").withColumn("component", F.coalesce("component", "set")).checkpoint()
+    grouped = stored(sets.join(found, "set", "left").withColumn("component", F.coalesce("component", "set")))
     least = grouped.where("size > 0").groupBy("component").agg(F.min("id").alias("component_id"))
     blank = grouped.where("size = 0").select("id", "size", F.col("id").alias("component_id"))
     return (grouped.where("size > 0").join(least, "component")
@@ -196,34 +198,36 @@ def keep_one_per_group(documents: DataFrame, id_column: str = "doc_id", text_col
 
 
 def _link_rest(judged: DataFrame, spelled: DataFrame, percent: int) -> DataFrame:
-    """Compare the open sets of each cluster with all its sets, block by block.
-
-    An open set alone with its center has been compared already.
-    """
-    open_, size = F.col("open"), F.col("size")
-    blocks = judged.groupBy("cluster").agg(
-        F.count(F.lit(1)).alias("sets"), F.ceil(F.sum(size) / BLOCK_SHINGLES).alias("all_blocks"),
-        F.ceil(F.sum(F.when(open_, size).otherwise(0)) / BLOCK_SHINGLES).alias("open_blocks")
-    ).where("open_blocks > 0 and sets > 2")
-
-    def cells(row, column, is_open):
-        return F.struct(row.cast("int").alias("row"), column.cast("int").alias("column"), is_open.alias("open"))
+    """Compare the open sets of each cluster with all its sets of similar size, block by block."""
+    # Sizes of similar sets lie in the same band or in adjacent ones.
+    home = F.floor(F.log("size") / math.log(1.001 * 100 / percent)).cast("int")
+    placed = (judged.select("set", "cluster", "size", "open", home.alias("home"))
+              .withColumn("band", F.explode(F.array(F.col("home") - 1, F.col("home"), F.col("home") + 1)))
+              .withColumn("asking", F.expr("open and band = home")))
+    blocks = placed.groupBy("cluster", "band").agg(
+        F.count(F.lit(1)).alias("sets"), F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("all_blocks"),
+        F.ceil(F.sum(F.when(F.col("asking"), F.col("size")).otherwise(0)) / BLOCK_SHINGLES).alias("asking_blocks")
+    ).where("asking_blocks > 0 and sets > 1")
+
+    def cells(row, column, asking):
+        return F.struct(row.cast("int").alias("row"), column.cast("int").alias("column"), asking.alias("asking"))
 
     def each(count):
         return F.sequence(F.lit(0), F.col(count).cast("int") - 1)
 
     own = lambda count: F.pmod(F.xxhash64("set"), F.col(count))
-    # Rows of the grid are blocks of open sets, columns are blocks of all sets.
-    as_any = F.transform(each("open_blocks"), lambda i: cells(i, own("all_blocks"), F.lit(False)))
-    as_open = F.transform(each("all_blocks"), lambda i: cells(own("open_blocks"), i, F.lit(True)))
-    places = F.when(open_, F.concat(as_any, as_open)).otherwise(as_any)
-    rows = (judged.join(blocks, "cluster").select("set", "cluster", places.alias("places")).join(spelled, "set")
-            .select("cluster", "set", "shingles", F.explode("places").alias("place"))
-            .select("cluster", "place.*", "set", "shingles"))
+    # Rows of the grid are blocks of asking sets, columns are blocks of all sets.
+    as_any = F.transform(each("asking_blocks"), lambda i: cells(i, own("all_blocks"), F.lit(False)))
+    as_asking = F.transform(each("all_blocks"), lambda i: cells(own("asking_blocks"), i, F.lit(True)))
+    places = F.when(F.col("asking"), F.array_union(as_any, as_asking)).otherwise(as_any)
+    rows = (placed.join(blocks, ["cluster", "band"]).select("set", "cluster", "band", "open", places.alias("places"))
+            .join(spelled, "set")
+            .select("cluster", "band", "set", "open", "shingles", F.explode("places").alias("place"))
+            .select("cluster", "band", "place.*", "set", "open", "shingles"))
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("open", ascending=False).drop_duplicates("set")
-        return pd.DataFrame(link_block(group["set"].to_numpy(), group["open"].to_numpy(),
+        group = group.sort_values("asking", ascending=False).drop_duplicates("set")
+        return pd.DataFrame(link_block(group["set"].to_numpy(), group["asking"].to_numpy(), group["open"].to_numpy(),
                                        list(group["shingles"]), percent), columns=["set", "center"])
 
-    return rows.groupBy("cluster", "row", "column").applyInPandas(link, "set long, center long")
+    return rows.groupBy("cluster", "band", "row", "column").applyInPandas(link, "set long, center long")

@@ -6,13 +6,22 @@ from pyspark.sql import DataFrame
 
 from wardstats.session import run_folder
 
+# Frees a query's shuffle files when it ends instead of when the driver next collects garbage.
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(frame: DataFrame) -> DataFrame:
     """Write ``frame`` and read it back, which ends its lineage like a checkpoint.
 
     Parquet packs narrow rows of integers into a fraction of a checkpoint's size.
+    What the write shuffled is not needed again, so its files go at once.
     """
     spark = frame.sparkSession
     folder = run_folder(spark, "stored")
-    frame.write.parquet(folder)
+    before = spark.conf.get(_FREE_SHUFFLES, "false")
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        frame.write.parquet(folder)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.schema(frame.schema).parquet(folder)
