@@ -31,8 +31,8 @@ def test_same_rows_in_any_time_zone_and_partitioning(spark, name):
     assert base == other
 
 
-# Jobs allowed to run Python: the small unit-by-unit solve and the model pipelines.
-PYTHON_ALLOWED = {"careunit_transition_shares", "mortality_risk_model", "long_stay_risk_model"}
+# Jobs allowed to run Python: the model pipelines.
+PYTHON_ALLOWED = {"mortality_risk_model", "long_stay_risk_model"}
 # Jobs that write or stream; their plans are checked through their parts elsewhere.
 SIDE_EFFECTS = {"publish_reports", "register_analytics_views", "dedup_labevents",
                 "conform_admissions", "orphan_records", "stream_lab_hourly_counts",

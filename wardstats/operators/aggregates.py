@@ -77,11 +77,6 @@ def surplus_rows(df: DataFrame, key) -> Column:
     return F.count(F.lit(1)) - F.count_distinct(F.struct(*keys))
 
 
-def distinct_row_count(df: DataFrame) -> Column:
-    """Aggregate expression: distinct whole rows, nulls equal to nulls."""
-    return F.count_distinct(F.struct(*df.columns))
-
-
 def duplicate_keys(df: DataFrame, key, name: str = "copies") -> DataFrame:
     """Key values that occur in more than one row, with their row count."""
     keys = [key] if isinstance(key, str) else list(key)

@@ -243,9 +243,8 @@ def lab_turnaround_times(labevents: DataFrame, late_minutes: float = 1440.0) ->
 def careunit_transition_shares(transfers: DataFrame, damping: float = 0.85) -> DataFrame:
     """Long-run share of patient flow per care unit (damped stationary distribution).
 
-    Consecutive transfers of an admission give unit-to-unit moves; moves are
-    counted per unit pair in Spark, and the small unit-by-unit system is
-    solved exactly.
+    Consecutive transfers of an admission give unit-to-unit moves, which are
+    counted per unit pair; joins and sums over these counts give the shares.
     """
     tr = (transfers.filter(F.col("hadm_id").isNotNull() & F.col("careunit").isNotNull())
                    .select("hadm_id", "transfer_id", "careunit", "intime")
