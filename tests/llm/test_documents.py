@@ -149,6 +149,27 @@ def test_licenses(spark):
     assert len(licenses.rules()) > 200
 
 
+def shortest(pattern):
+    """The alternatives of a licence name's pattern as plain text, without optional parts."""
+    while "(" in pattern:
+        pattern = re.sub(r"\([^()]*\)\?", "", pattern)
+        pattern = re.sub(r"\(([^()|]*)[^()]*\)(?!\?)", r"\1", pattern)
+    plain = re.sub(r" \?|\[- ]", " ", pattern.replace(r"\S+", "x").replace(r"\.", "."))
+    return re.sub(r"\[(.)[^]]*\]", r"\1", plain.replace(" ?", " ")).replace("?", "").split("|")
+
+
+@pytest.mark.parametrize("line", licenses.LICENSES.strip().splitlines()[:-1])
+def test_licenses_are_found_across_line_breaks(line):
+    tag, _, name, _ = line.split("; ")
+    for text in shortest(name):
+        assert tag in [rule.label for *_, rule in licenses.detect("\n".join(text.split()).encode())], text
+
+
+def test_rights_reserved_across_a_line_break_and_bare_hosts():
+    found = licenses.detect(b"all rights\n  reserved, see unlicense.org")
+    assert [rule.label for *_, rule in found] == ["proprietary", "unlicense"]
+
+
 def test_pieces_restore_every_text(docs, rows):
     vocabulary = word_pieces.Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     decoded = word_pieces.decode_pieces(word_pieces.encode_texts(docs, vocabulary), vocabulary)

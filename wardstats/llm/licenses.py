@@ -1,9 +1,9 @@
 """Find licences named in documents.
 
-Every licence has a keyword, a pattern for its name and one for its address.
+Every licence has keywords, a pattern for its name and one for its address.
 Each is used in several forms (tag, address, grant, plain mention), which
 gives some hundreds of ordered patterns.  A pattern runs only on texts that
-hold its keyword.  Where detections overlap, the form with the higher priority
+hold its keywords.  Where detections overlap, the form with the higher priority
 wins, then the longer span; a detection that lies inside a winner is dropped.
 
 Matching ignores the case of A-Z.  Null and empty texts have no licences.
@@ -23,23 +23,25 @@ from pyspark.sql import functions as F
 
 from wardstats.llm.text_blocks import TextBlock, byte_class, map_texts
 
-# Licence tag; keyword; pattern of the name; pattern of the address.
+# Licence tag; keywords; pattern of the name; pattern of the address.  A match
+# of the name holds every keyword, or every one of a set where | parts sets.
+# Keywords are single words, as any white space may stand between words.
 LICENSES = r"""
-mit; mit; (the )?mit licen[cs]e|expat licen[cs]e; opensource\.org/licenses?/mit
+mit; mit licen|expat licen; (the )?mit licen[cs]e|expat licen[cs]e; opensource\.org/licenses?/mit
 mit-0; mit; mit no attribution( licen[cs]e)?|mit-0; opensource\.org/licenses?/mit-0
 apache-1.1; apache; apache (software )?licen[cs]e,? (version |v ?)?1\.1; apache\.org/licenses/license-1\.1
 apache-2.0; apache; apache (software )?licen[cs]e,? (version |v ?)?2(\.0)?|apache[- ]2(\.0)?; apache\.org/licenses/license-2\.0
 apache; apache; apache (software )?licen[cs]e; apache\.org/licenses/?
-gpl-1.0; general public; gnu general public licen[cs]e,? (version |v ?)1; gnu\.org/licenses/old-licenses/gpl-1\.0
-gpl-2.0; general public; (gnu )?general public licen[cs]e,? (version |v ?)?2(\.0)?; gnu\.org/licenses/(old-licenses/)?gpl-2\.0
-gpl-3.0; general public; (gnu )?general public licen[cs]e,? (version |v ?)?3(\.0)?; gnu\.org/licenses/gpl-3\.0
-gpl; general public; (gnu )?general public licen[cs]e; gnu\.org/licenses/gpl
+gpl-1.0; general public licen; gnu general public licen[cs]e,? (version |v ?)1; gnu\.org/licenses/old-licenses/gpl-1\.0
+gpl-2.0; general public licen; (gnu )?general public licen[cs]e,? (version |v ?)?2(\.0)?; gnu\.org/licenses/(old-licenses/)?gpl-2\.0
+gpl-3.0; general public licen; (gnu )?general public licen[cs]e,? (version |v ?)?3(\.0)?; gnu\.org/licenses/gpl-3\.0
+gpl; general public licen; (gnu )?general public licen[cs]e; gnu\.org/licenses/gpl
 gpl-2.0; gpl; (gnu )?gpl[- ]?(version |v ?)?2(\.0)?; gnu\.org/copyleft/gpl-2
 gpl-3.0; gpl; (gnu )?gpl[- ]?(version |v ?)?3(\.0)?; gnu\.org/copyleft/gpl-3
-lgpl-2.0; library general public; (gnu )?library general public licen[cs]e; gnu\.org/licenses/(old-licenses/)?lgpl-2\.0
-lgpl-2.1; lesser general public; (gnu )?lesser general public licen[cs]e,? (version |v ?)?2\.1; gnu\.org/licenses/(old-licenses/)?lgpl-2\.1
-lgpl-3.0; lesser general public; (gnu )?lesser general public licen[cs]e,? (version |v ?)?3(\.0)?; gnu\.org/licenses/lgpl-3\.0
-lgpl; lesser general public; (gnu )?lesser general public licen[cs]e; gnu\.org/licenses/lgpl
+lgpl-2.0; library general public licen; (gnu )?library general public licen[cs]e; gnu\.org/licenses/(old-licenses/)?lgpl-2\.0
+lgpl-2.1; lesser general public licen; (gnu )?lesser general public licen[cs]e,? (version |v ?)?2\.1; gnu\.org/licenses/(old-licenses/)?lgpl-2\.1
+lgpl-3.0; lesser general public licen; (gnu )?lesser general public licen[cs]e,? (version |v ?)?3(\.0)?; gnu\.org/licenses/lgpl-3\.0
+lgpl; lesser general public licen; (gnu )?lesser general public licen[cs]e; gnu\.org/licenses/lgpl
 lgpl; lgpl; (gnu )?lgpl([- ]?v?[23](\.[01])?)?; gnu\.org/copyleft/lesser
 agpl-3.0; affero; (gnu )?affero general public licen[cs]e(,? (version |v ?)?3(\.0)?)?; gnu\.org/licenses/agpl
 agpl-3.0; agpl; (gnu )?agpl([- ]?v?3(\.0)?)?; gnu\.org/licenses/agpl-3\.0
@@ -66,7 +68,7 @@ zlib; zlib; zlib(/libpng)? licen[cs]e; opensource\.org/licenses?/zlib
 bsl-1.0; boost; boost software licen[cs]e; boost\.org/license_1_0
 unlicense; unlicen; the unlicen[cs]e; unlicense\.org
 wtfpl; do what the f; do what the f\S+ you want to public licen[cs]e; wtfpl\.net
-psf-2.0; python; python software foundation licen[cs]e|psf licen[cs]e; docs\.python\.org/\S*license
+psf-2.0; python|psf; python software foundation licen[cs]e|psf licen[cs]e; docs\.python\.org/\S*license
 php-3.01; php; php licen[cs]e; php\.net/license
 ruby; ruby; ruby('s)? licen[cs]e; ruby-lang\.org/\S*license
 w3c; w3c; w3c (software )?(notice and )?licen[cs]e; w3\.org/consortium/legal
@@ -87,7 +89,7 @@ cc-by-nd; cc; cc[- ]by[- ]nd([- ]?\d\.\d)?; creativecommons\.org/licenses/by-nd
 cc-by-sa; cc; cc[- ]by[- ]sa([- ]?\d\.\d)?; creativecommons\.org/licenses/by-sa
 cc-by; cc; cc[- ]by([- ]?\d\.\d)?; creativecommons\.org/licenses/by
 cc-by; creative commons; creative commons attribution( \d\.\d)?( international)?( licen[cs]e)?; creativecommons\.org/licenses
-odbl-1.0; open database; open database licen[cs]e|odbl; opendatacommons\.org/licenses/odbl
+odbl-1.0; open database|odbl; open database licen[cs]e|odbl; opendatacommons\.org/licenses/odbl
 odc-by-1.0; open data commons; open data commons attribution licen[cs]e; opendatacommons\.org/licenses/by
 pddl-1.0; public domain dedication; public domain dedication and licen[cs]e; opendatacommons\.org/licenses/pddl
 public-domain; public domain; (dedicated to|released into|in) the public domain; creativecommons\.org/publicdomain/mark
@@ -95,7 +97,7 @@ proprietary; rights reserved; all rights reserved; $.^
 """
 
 GRANT = r"(licen[cs]ed|released|distributed|published|available|made available|provided) under (the )?(terms of )?(the )?"
-# How a licence can appear: priority, confidence, keyword (or the licence's
+# How a licence can appear: priority, confidence, keywords (or the licence's
 # own) and pattern, where {tag}, {name} and {url} are the licence's.
 FORMS = (
     (4, 1.0, "spdx-license-identifier", r"spdx-license-identifier:[ \t]*{tag}(?![\w.-])"),
@@ -115,13 +117,13 @@ class Rule:
     label: str
     priority: int
     confidence: float
-    keywords: tuple[bytes, ...]
+    keywords: tuple[tuple[bytes, ...], ...]  # a text must hold all words of one set
     pattern: re.Pattern
 
 
 def _any_space(pattern: str) -> str:
-    """Let a space outside brackets match any run of white space, and an optional one none too."""
-    spaces = {" ": r"\s+", " ?": r"\s*"}
+    """Let a space between words match any run of white space, and an optional one none too."""
+    spaces = {" ": r"\s+", " ?": r"\s*", "[- ]": r"(?:-|\s+)"}
     return re.sub(r"\[[^]]*\]| \??", lambda part: spaces.get(part[0], part[0]), pattern)
 
 
@@ -133,22 +135,22 @@ def rules() -> tuple[Rule, ...]:
         for line in LICENSES.strip().splitlines():
             tag, keyword, name, url = (part.strip() for part in line.split("; "))
             pattern = form.replace("{tag}", re.escape(tag)).replace("{name}", name).replace("{url}", url)
-            keywords = (extra,) if priority == 4 else (extra, "licen" if "/licenses" in url else ".") \
-                if priority == 3 else (keyword,)
-            made.append(Rule(tag, priority, confidence, tuple(k.encode() for k in keywords),
+            if priority == 3:  # some addresses are a host alone
+                extra = " ".join(part for part in ("/", "licen" if "/licenses" in url else ".") if part in url)
+            keywords = tuple(tuple(part.encode().split()) for part in (extra or keyword).split("|"))
+            made.append(Rule(tag, priority, confidence, keywords,
                              re.compile(_any_space(pattern).encode())))
     return tuple(made)
 
 
 def detect(text: bytes) -> list[tuple[int, int, Rule]]:
     """Detections (start, end, rule) in lower-cased ``text``, by start."""
-    present: dict[bytes, bool] = {}
+    present: dict[tuple[tuple[bytes, ...], ...], bool] = {}
     found = []
     for rule in rules():
-        for keyword in rule.keywords:
-            if keyword not in present:
-                present[keyword] = keyword in text
-        if all(present[k] for k in rule.keywords):
+        if rule.keywords not in present:
+            present[rule.keywords] = any(all(word in text for word in words) for words in rule.keywords)
+        if present[rule.keywords]:
             found += [(*m.span(), rule) for m in rule.pattern.finditer(text)]
     # Best first.  No kept span contains another, so starts and ends both rise
     # and two look-ups tell whether a detection nests with a kept one.
