@@ -5,12 +5,14 @@ import os
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.rows import SCHEMA, documents, invented
 from wardstats.llm import (
     exact_copies, licenses, quality_rules, repeated_spans, similar_sets, suffix_tree, toxicity, word_pieces)
+from wardstats.llm.text_blocks import text_blocks
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -178,6 +180,23 @@ def test_pieces_restore_every_text(docs, rows):
         ((i, t or "") for i, t in rows), key=key)
 
 
+@pytest.mark.parametrize("text", [" " * 37 + "if x:\n" + " " * 16 + "y", "https://" + "abcabd/" * 40, "日本語の文" * 30, ""])
+def test_pieces_are_the_best_path_over_the_whole_text(text):
+    pieces = [bytes([i]) for i in range(256)] + [
+        p.encode() for p in ("  ", "    ", " " * 16, " if", "abc", "cab", "d/abc", "/ab", "日本", "本語の", "文日", "\n  ")]
+    scores = [-20.0] * 256 + [-2.0 - 0.37 * i for i in range(len(pieces) - 256)]
+    vocabulary = word_pieces.Vocabulary(pieces, scores, list(range(256)))
+    data = text.encode()
+    best = [0.0]
+    for end in range(1, len(data) + 1):
+        best.append(max(best[end - len(p)] + s for p, s in zip(pieces, scores) if data[:end].endswith(p)))
+    block, = text_blocks(iter([pa.record_batch({"text": [b" x", data]})]))
+    found, bounds = word_pieces.Lattice(vocabulary).encode(block)
+    found = found[bounds[1]:bounds[2]]
+    assert b"".join(pieces[i] for i in found) == data
+    assert sum(scores[i] for i in found) == pytest.approx(best[-1])
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")

@@ -6,8 +6,9 @@ them to the piece table by hash, group the matches by word and end, and fold
 the best path over the ends, all words at a time.  Single bytes always match,
 so every text can be encoded, and decoding gives it back exactly.
 
-A word is a space with what follows it, up to the next space or line feed.
-Longer words than WORD_BYTES are cut, so no word's work grows with a text.
+A word ends only between two bytes that stand side by side in no piece, so no
+piece is lost at its ends.  In a lattice, words are parted again wherever no
+match spans, which keeps long runs of text without spaces short.
 Null and empty texts have no pieces.  Rows are encoded one by one, repeated or
 not, and other columns are not read.
 """
@@ -26,12 +27,12 @@ from sentencepiece import SentencePieceProcessor
 
 from wardstats.llm.text_blocks import TextBlock, span_hashes, text_blocks
 
-WORD_BYTES = 48
-# Words that a task remembers before it starts over, which bounds its memory.
+# Words, and pieces in them, that a task remembers before it starts over, which
+# bounds its memory.
 REMEMBERED_WORDS = 1_000_000
+REMEMBERED_PIECES = 4_000_000
 # Log probability of a byte that no piece covers.
 BYTE_SCORE = -20.0
-_SPACE, _NEWLINE = 32, 10
 
 
 @dataclass
@@ -69,22 +70,14 @@ class Vocabulary:
         return cls(pieces, scores, byte_ids)
 
 
-def _cut(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _cut(block: TextBlock, joined: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of all words, and each text's bounds in them."""
     data = block.data
-    head = (data == _SPACE) | (data == _NEWLINE)
-    head[1:] |= data[:-1] == _NEWLINE
+    head = np.ones(len(data), dtype=bool)
+    head[1:] = ~joined[data[:-1], data[1:]]
     head[block.offsets[:-1][np.diff(block.offsets) > 0]] = True
     starts = np.flatnonzero(head)
-    lengths = np.diff(np.append(starts, len(data)))
-    if len(starts) and lengths.max() > WORD_BYTES:
-        parts = -(-lengths // WORD_BYTES)
-        nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-        starts = np.repeat(starts, parts) + nth * WORD_BYTES
-        # A cut inside a character moves to the character's start.
-        for _ in range(3):
-            starts = np.where((nth > 0) & (data[starts] & 0xC0 == 0x80), starts - 1, starts)
-    return starts, np.append(starts[1:], len(data)), np.searchsorted(starts, block.offsets)
+    return starts, np.append(starts[1:], len(data))[:len(starts)], np.searchsorted(starts, block.offsets)
 
 
 def _gather(values: np.ndarray, bounds: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -99,11 +92,17 @@ class Lattice:
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         single = set(vocabulary.byte_ids)
-        ids = [i for i, p in enumerate(vocabulary.pieces) if p and i not in single and len(p) <= WORD_BYTES]
+        ids = [i for i, p in enumerate(vocabulary.pieces) if p and i not in single]
         sizes = np.array([len(vocabulary.pieces[i]) for i in ids])
         ends = np.cumsum(sizes)
-        hashes = span_hashes(np.frombuffer(b"".join(vocabulary.pieces[i] for i in ids), dtype=np.uint8),
-                             ends - sizes, ends)
+        letters = np.frombuffer(b"".join(vocabulary.pieces[i] for i in ids), dtype=np.uint8)
+        hashes = span_hashes(letters, ends - sizes, ends)
+        # Pairs of bytes that stand side by side in a piece.
+        inside = np.ones(len(letters), dtype=bool)
+        inside[ends - 1] = False
+        left = np.flatnonzero(inside)
+        self.joined = np.zeros((256, 256), dtype=bool)
+        self.joined[letters[left], letters[left + 1]] = True
         order = np.argsort(hashes)
         self.hashes, self.ids = hashes[order], np.array(ids)[order]
         self.scores = np.array(vocabulary.scores)[self.ids]
@@ -120,10 +119,10 @@ class Lattice:
 
     def encode(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts end to end, and each text's bounds in them."""
-        starts, ends, bounds = _cut(block)
+        starts, ends, bounds = _cut(block, self.joined)
         hashes, first, at = np.unique(span_hashes(block.data, starts, ends),
                                       return_index=True, return_inverse=True)
-        if len(self.known) > REMEMBERED_WORDS:
+        if len(self.known) > REMEMBERED_WORDS or len(self.pieces) > REMEMBERED_PIECES:
             self.forget()
         fresh = ~np.isin(hashes, self.known, assume_unique=True)
         pieces, more = self.segment(block.data, starts[first[fresh]], ends[first[fresh]])
@@ -142,8 +141,7 @@ class Lattice:
         sizes = ends - starts
         bounds = np.concatenate([[0], np.cumsum(sizes)])
         letters = data[np.repeat(starts - bounds[:-1], sizes) + np.arange(bounds[-1])]
-        place = np.arange(len(letters)) - np.repeat(bounds[:-1], sizes)
-        left = np.repeat(sizes, sizes) - place
+        left = np.repeat(bounds[1:], sizes) - np.arange(len(letters))
         edges = [(np.arange(len(letters)), np.ones(len(letters), dtype=np.int64), self.byte_ids[letters],
                   np.full(len(letters), BYTE_SCORE))]
         for length in self.lengths:
@@ -157,6 +155,15 @@ class Lattice:
             edges.append((at, np.full(len(at), length), self.ids[row], self.scores[row]))
         start, length, piece, score = (np.concatenate(part) for part in zip(*edges))
 
+        # Part words wherever no match spans; every best path passes there.
+        spans = np.cumsum(np.bincount(start + 1, minlength=len(letters) + 1)
+                          - np.bincount(start + length, minlength=len(letters) + 1))
+        heads = np.flatnonzero(spans[:-1] == 0)
+        parts = np.searchsorted(heads, bounds)
+        bounds = np.append(heads, len(letters))
+        sizes = np.diff(bounds)
+        place = np.arange(len(letters)) - np.repeat(bounds[:-1], sizes)
+
         # Node i stands before letter i, counting one more node per word.
         word = np.repeat(np.arange(len(sizes)), sizes)
         source = start + word[start]
@@ -187,7 +194,7 @@ class Lattice:
         pieces = np.concatenate([p for _, p in found])[::-1]
         order = np.argsort(owners, kind="stable")
         return (pieces[order].astype(np.int32),
-                np.concatenate([[0], np.cumsum(np.bincount(owners, minlength=len(sizes)))]))
+                np.concatenate([[0], np.cumsum(np.bincount(owners, minlength=len(sizes)))])[parts])
 
 
 def encode_texts(documents: DataFrame, vocabulary: Vocabulary, id_column: str = "doc_id",
