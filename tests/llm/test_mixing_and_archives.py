@@ -27,6 +27,18 @@ def test_weights_meet_all_targets(spark):
     assert mixing.mix_sources(empty, {"source": F.col("source")}).count() == 0
 
 
+@pytest.mark.parametrize("in_memory", [mixing.LOCAL_CELLS, 0])
+def test_small_sources_have_weights_of_their_own(spark, monkeypatch, in_memory):
+    monkeypatch.setattr(mixing, "LOCAL_CELLS", in_memory)
+    tokens = {"large": 100_000, "small": 150, "tiny": 1}
+    docs = documents(spark, [(i, "a " * n) for i, n in enumerate(tokens.values())]).withColumn(
+        "source", F.element_at(F.array(*map(F.lit, tokens)), F.col("doc_id").cast("int") + 1))
+    mixed = mixing.mix_sources(docs, {"source": F.col("source")}).collect()
+    weights = {r.source: r.weight for r in mixed}
+    assert weights["tiny"] / weights["small"] == pytest.approx(150 ** 0.3)
+    assert sum(r.n_tokens * r.probability for r in mixed) == pytest.approx(0.6 * sum(tokens.values()))
+
+
 def package(path, pages):
     """A ZIP64 package of gzip records, the last one a revisit of the first."""
     data, index = b"", []

@@ -6,23 +6,27 @@ its target until nothing moves.  A document's weight is the product of its
 three factors, and it is sampled with a probability in proportion to it, up to
 one.
 
-A null attribute is a value of its own.  Values with a tiny share of the tokens
-are weighted together, so the raked table is small however many sources there
-are; no document is left out.  Null and empty texts have no tokens and get
+A null attribute is a value of its own, and every value has its own factor.  The
+weights are a table with a row per combination of values, which documents join.
+A small table is raked in memory, a larger one by Spark.  Null and empty texts have no tokens and get
 their attributes' weight.  Rows that repeat id and text share one draw.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Values with a smaller share of tokens are pooled: at most its inverse remain.
-MIN_SHARE = 0.002
+from wardstats.llm.stored import stored
+from wardstats.session import run_folder
+
+# Combinations of values that are raked in memory; more are raked by Spark.
+LOCAL_CELLS = 100_000
 TEMPERATURE = 0.7
 SHARE = 0.6
-REST, MISSING = "(rest)", "(none)"
+MISSING = "(none)"
 
 
 def count_tokens(text: Column) -> Column:
@@ -30,13 +34,6 @@ def count_tokens(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^ \t-\r]+")), F.lit(0)).cast("long")
 
 
-def tempered(shares: dict[str, float], temperature: float = TEMPERATURE) -> dict[str, float]:
-    """Flatten shares by a power below one, which lifts small values."""
-    raised = {name: share ** temperature for name, share in shares.items() if share > 0}
-    total = sum(raised.values())
-    return {name: value / total for name, value in raised.items()}
-
-
 def rake(cells: np.ndarray, tokens: np.ndarray, targets: list[np.ndarray], rounds: int = 500,
          tolerance: float = 1e-10) -> list[np.ndarray]:
     """Factors per attribute value such that weighted tokens meet every target share.
@@ -59,88 +56,126 @@ def rake(cells: np.ndarray, tokens: np.ndarray, targets: list[np.ndarray], round
     return factors
 
 
-def _scale(weights: np.ndarray, tokens: np.ndarray, share: float) -> float:
-    """The scale at which capped weights sample ``share`` of the tokens."""
-    low, high = 0.0, 1 / max(weights[weights > 0].min(initial=np.inf), 1e-12) if len(weights) else 1.0
-    for _ in range(100):
-        middle = (low + high) / 2
-        enough = (tokens * np.minimum(1, weights * middle)).sum() >= share * tokens.sum()
-        low, high = (low, middle) if enough else (middle, high)
-    return high
+def rake_table(cells: DataFrame, goals: list[str], rounds: int = 500, tolerance: float = 1e-10) -> DataFrame:
+    """``rake`` for any number of cells, whose column ``weight`` is the product of their factors.
+
+    Column ``value<i>`` holds attribute i, and ``goals[i]`` its target tokens.
+    Steps are written to two folders in turn.
+    """
+    spark = cells.sparkSession
+    folders = [run_folder(spark, "raking") for _ in range(2)]
+    cells, step = cells.withColumn("weight", F.lit(1.0)), 0
+    for _ in range(rounds):
+        moved = 0.0
+        for i, goal in enumerate(goals):
+            now = F.sum(F.col("tokens") * F.col("weight"))
+            scales = cells.groupBy(f"value{i}").agg(
+                F.when(now > 0, F.first(goal) / now).otherwise(1.0).alias("scale"))
+            scaled = cells.join(scales, f"value{i}").withColumn("weight", F.col("weight") * F.col("scale"))
+            scaled.write.mode("overwrite").parquet(folders[step % 2])
+            scaled = spark.read.schema(scaled.schema).parquet(folders[step % 2])
+            moved = max(moved, scaled.agg(F.max(F.abs(F.col("scale") - 1))).first()[0] or 0.0)
+            cells, step = scaled.drop("scale"), step + 1
+        if moved < tolerance:
+            break
+    return cells
+
+
+def _scale(cells: DataFrame, wanted: float) -> float:
+    """The scale at which weights capped at one sample ``wanted`` tokens.
+
+    Each pass caps the cells that the last scale made too heavy, which raises it.
+    """
+    scale = 0.0
+    while True:
+        full = F.col("weight") * scale >= 1
+        capped, rest = cells.agg(F.sum(F.when(full, F.col("tokens")).otherwise(0)),
+                                 F.sum(F.when(full, 0.0).otherwise(F.col("tokens") * F.col("weight")))).first()
+        found = (wanted - capped) / rest if rest else scale
+        if found <= scale * (1 + 1e-12):
+            return scale
+        scale = found
 
 
 def _value(attribute: Column) -> Column:
     return F.coalesce(attribute.cast("string"), F.lit(MISSING))
 
 
-def mixture_weight(documents: DataFrame, attributes: dict[str, Column],
-                   targets: dict[str, dict[str, float]] | None = None,
-                   text_column: str = "text", share: float = SHARE) -> tuple[Column, Column]:
-    """Expressions for each row's weight and for its sampling probability.
+def mixture_weights(documents: DataFrame, attributes: dict[str, Column],
+                    targets: dict[str, dict[str, float]] | None = None,
+                    text_column: str = "text", share: float = SHARE) -> DataFrame:
+    """``weight`` and ``probability`` of each combination of values ``value0``, ``value1`` and so on.
 
     ``attributes`` names the expressions to balance.  ``targets`` gives shares
-    of tokens per value; an attribute without targets gets its tempered shares.
+    of tokens per value; an attribute without targets gets its tempered shares,
+    flattened by a power below one, which lifts small values.
     Values that hold no tokens lose their share to the others.  ``share`` is
     the share of all tokens to sample; rows too heavy for it are always taken.
     """
-    names, targets = list(attributes), targets or {}
-    cells = (documents.select(*[_value(c).alias(n) for n, c in attributes.items()],
-                              count_tokens(F.col(text_column)).alias("tokens"))
-             .groupBy(*names).agg(F.sum("tokens").alias("tokens")).checkpoint())
+    spark, targets = documents.sparkSession, targets or {}
+    values = [f"value{i}" for i in range(len(attributes))]
+    goals = [f"goal{i}" for i in range(len(attributes))]
+    cells = stored(documents.select(*[_value(c).alias(v) for v, c in zip(values, attributes.values())],
+                                    count_tokens(F.col(text_column)).alias("tokens"))
+                   .groupBy(*values).agg(F.sum("tokens").alias("tokens")))
     total = cells.agg(F.sum("tokens")).first()[0] or 0
-
-    kept = {}
-    for name in names:
-        wanted = F.col(name).isin(list(targets.get(name, {})))
-        # At most the named targets and the inverse of MIN_SHARE.
-        rows = (cells.groupBy(name).agg(F.sum("tokens").alias("tokens"))
-                .where((F.col("tokens") >= MIN_SHARE * total) | wanted).orderBy(name).collect())
-        kept[name] = [row[0] for row in rows] + [REST]
-
-    def pooled(name: str, value: Column) -> Column:
-        return F.when(value.isin(kept[name]), value).otherwise(REST)
-
-    table = (cells.groupBy(*[pooled(n, F.col(n)).alias(n) for n in names])
-             .agg(F.sum("tokens").alias("tokens")).toPandas())
-    tokens = table["tokens"].to_numpy(dtype=float)
-    places = np.stack([table[n].map({v: i for i, v in enumerate(kept[n])}).to_numpy(dtype=int)
-                       for n in names], axis=1)
-    shares = []
-    for j, name in enumerate(names):
-        held = np.bincount(places[:, j], tokens, len(kept[name])) / max(total, 1)
-        goal = targets.get(name) or tempered(dict(zip(kept[name], held)))
-        wanted = np.array([goal.get(v, 0.0) if held[i] > 0 else 0.0 for i, v in enumerate(kept[name])])
-        shares.append(wanted / wanted.sum() if wanted.sum() else held)
-    factors = rake(places, tokens, shares)
-    scale = _scale(np.prod([f[places[:, j]] for j, f in enumerate(factors)], axis=0), tokens, share)
-
-    weight = F.lit(1.0)
-    for name, factor in zip(names, factors):
-        by_value = F.create_map(*[F.lit(x) for pair in zip(kept[name], factor.tolist()) for x in pair])
-        weight = weight * F.element_at(by_value, pooled(name, _value(attributes[name])))
-    return weight, F.least(F.lit(1.0), weight * scale)
-
-
-def _sampled(probability: Column, id_column: str, text_column: str, seed: int) -> Column:
+    aimed = cells
+    for name, value, goal in zip(attributes, values, goals):
+        held = cells.groupBy(value).agg(F.sum("tokens").cast("double").alias("held"))
+        wanted = F.pow("held", F.lit(TEMPERATURE))
+        if targets.get(name):
+            given = F.create_map(*[F.lit(x) for pair in targets[name].items() for x in pair])
+            wanted = F.coalesce(F.element_at(given, F.col(value)), F.lit(0.0)).cast("double")
+        held = held.withColumn("wanted", F.when(F.col("held") > 0, wanted).otherwise(0.0))
+        whole = held.agg(F.sum("wanted")).first()[0]
+        aimed = aimed.join(held.select(
+            value, (F.col("wanted") * (total / whole) if whole else F.col("held")).alias(goal)), value)
+    aimed = stored(aimed)
+
+    if aimed.count() <= LOCAL_CELLS:
+        table = aimed.toPandas()
+        places, shares = np.zeros((len(table), len(values)), dtype=int), []
+        for i, (value, goal) in enumerate(zip(values, goals)):
+            places[:, i] = pd.factorize(table[value])[0]
+            shares.append(table.drop_duplicates(value)[goal].to_numpy(dtype=float) / max(total, 1))
+        factors = rake(places, table["tokens"].to_numpy(dtype=float), shares)
+        table["weight"] = np.prod([f[places[:, i]] for i, f in enumerate(factors)], axis=0)
+        weighted = spark.createDataFrame(table[[*values, "tokens", "weight"]], ", ".join(
+            [f"{v} string" for v in values] + ["tokens long", "weight double"]))
+    else:
+        weighted = rake_table(aimed, goals)
+    weighted = stored(weighted.select(*values, "tokens", "weight"))
+    scale = _scale(weighted, share * total)
+    return weighted.select(*values, "weight", F.least(F.lit(1.0), F.col("weight") * scale).alias("probability"))
+
+
+def _draw(id_column: str, text_column: str, seed: int) -> Column:
     # 53 bits of a hash make an even draw from 0 to 1.
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_column, text_column), 11)
-    return draw / F.lit(float(1 << 53)) < probability
+    return draw / F.lit(float(1 << 53))
 
 
 def mix_sources(documents: DataFrame, attributes: dict[str, Column],
                 targets: dict[str, dict[str, float]] | None = None, id_column: str = "doc_id",
                 text_column: str = "text", share: float = SHARE, seed: int = 17) -> DataFrame:
     """Attributes, tokens, weight, probability and draw of each row."""
-    weight, probability = mixture_weight(documents, attributes, targets, text_column, share)
-    return documents.select(
-        F.col(id_column).alias("doc_id"), *[_value(c).alias(n) for n, c in attributes.items()],
-        count_tokens(F.col(text_column)).alias("n_tokens"), weight.alias("weight"),
-        probability.alias("probability"), _sampled(probability, id_column, text_column, seed).alias("sampled"))
+    weights = mixture_weights(documents, attributes, targets, text_column, share)
+    values = [f"value{i}" for i in range(len(attributes))]
+    rows = documents.select(
+        F.col(id_column).alias("doc_id"), *[_value(c).alias(v) for v, c in zip(values, attributes.values())],
+        count_tokens(F.col(text_column)).alias("n_tokens"), _draw(id_column, text_column, seed).alias("draw"))
+    return rows.join(weights, values).select(
+        "doc_id", *[F.col(v).alias(n) for v, n in zip(values, attributes)], "n_tokens", "weight", "probability",
+        (F.col("draw") < F.col("probability")).alias("sampled"))
 
 
 def sample_mixture(documents: DataFrame, attributes: dict[str, Column],
                    targets: dict[str, dict[str, float]] | None = None, id_column: str = "doc_id",
                    text_column: str = "text", share: float = SHARE, seed: int = 17) -> DataFrame:
-    """The sampled rows with all their columns, without a shuffle of texts."""
-    _, probability = mixture_weight(documents, attributes, targets, text_column, share)
-    return documents.where(_sampled(probability, id_column, text_column, seed))
+    """The sampled rows with all their columns; texts are shuffled only if the weights are too many to broadcast."""
+    weights = mixture_weights(documents, attributes, targets, text_column, share)
+    row = F.struct(*documents.columns).alias("row")
+    values = [f"value{i}" for i in range(len(attributes))]
+    rows = documents.select(row, *[_value(c).alias(v) for v, c in zip(values, attributes.values())],
+                            _draw(id_column, text_column, seed).alias("draw"))
+    return rows.join(weights, values).where(F.col("draw") < F.col("probability")).select("row.*")
