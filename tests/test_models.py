@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.compare import data_root
 from wardstats import jobs
 from wardstats.plans import models
+from wardstats.plans.publish import publish_reports
 from wardstats.sources import Tables
 
 
@@ -45,3 +46,10 @@ def test_long_stay_model_uses_arrival_data(spark):
     positives, area = auc(scored, "probability", label)
     assert positives >= 50 and area >= 0.65
     assert scored.filter("probability < 0 OR probability > 1").count() == 0
+
+
+def test_models_score_after_tables_were_published(spark, tmp_path):
+    root = data_root("sf0.001")
+    publish_reports(spark, Tables(spark, root), f"{tmp_path}/public", f"{tmp_path}/private")
+    assert jobs.mortality_risk_model(spark, root).count() > 0
+    assert jobs.long_stay_risk_model(spark, root).count() > 0

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardstats.plans import analytics, approx, dashboard, quality, reports, views
+from wardstats.plans import analytics, approx, dashboard, mortality, quality, reports, views, workload
 from wardstats.sources.tables import Tables
 
 
@@ -232,8 +232,32 @@ def orphan_records(spark: SparkSession, root: str) -> DataFrame:
     return quality.quarantined_orphans(spark, folder)
 
 
+def nonnumeric_lab_causes(spark: SparkSession, root: str) -> DataFrame:
+    return quality.nonnumeric_lab_causes(_t(spark, root)["labevents"])
+
+
+def repair_raw_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Write the clean tables and the faulty rows to a new run folder; rows per table and fate."""
+    from wardstats.plans import repair
+    from wardstats.session import run_folder
+    return repair.repair_raw_tables(_t(spark, root), run_folder(spark, "repair_raw_tables"))
+
+
+def death_record_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return mortality.death_record_conflicts(_t(spark, root))
+
+
 # Analytics -------------------------------------------------------------------------
 
+def lab_demand_by_careunit(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return workload.lab_demand_by_careunit(t["labevents"], t["transfers"])
+
+
+def adjusted_ward_mortality(spark: SparkSession, root: str) -> DataFrame:
+    return mortality.adjusted_ward_mortality(_t(spark, root))
+
+
 def patient_utilization(spark: SparkSession, root: str) -> DataFrame:
     return analytics.patient_utilization(_t(spark, root))
 
@@ -381,3 +405,11 @@ def publish_reports(spark: SparkSession, root: str) -> DataFrame:
     from wardstats.session import run_folder
     base = run_folder(spark, "publish_reports")
     return publish(spark, _t(spark, root), f"{base}/public", f"{base}/private")
+
+
+def disclosure_safe_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Release reports without small groups into fresh public and private folders."""
+    from wardstats.plans import disclosure
+    from wardstats.session import run_folder
+    base = run_folder(spark, "disclosure_safe_reports")
+    return disclosure.disclosure_safe_reports(_t(spark, root), f"{base}/public", f"{base}/private")

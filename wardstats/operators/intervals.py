@@ -136,3 +136,60 @@ def merge_intervals(df: DataFrame, by: Sequence[str], start: str, end: str,
     return islands.groupBy(*by, "__island").agg(
         F.min(start).alias("period_start"), F.max(end).alias("period_end"), *aggs
     ).drop("__island")
+
+
+def latest_covering(points: DataFrame, key: str, by: Sequence[str], at: str, spans: DataFrame,
+                    start: str, end: str, tie: str, carry: Sequence[str],
+                    bucket_days: float = 7.0) -> DataFrame:
+    """Each point with the latest-starting span of its group that covers it.
+
+    A span covers ``start <= at < end``; of several, the latest start wins,
+    then the largest ``tie``.  Points that share ``key`` are copies and come
+    back once, with the ``carry`` columns of their span (null outside all
+    spans).  Points and spans meet by (group, time bucket): a long span is
+    listed in every bucket it touches, and the points of a busy group are
+    spread over its buckets.  One shuffle by ``key`` then both picks the
+    span and removes the copies.
+    """
+    by = list(by)
+    p = points.withColumn("__b", _bucket(epoch_micros(at), bucket_days))
+    s = (spans.select(*[F.col(c).alias(f"__s_{c}") for c in by], F.col(start).alias("__start"),
+                      F.col(end).alias("__end"), F.col(tie).alias("__tie"),
+                      *[F.col(c).alias(f"__c_{c}") for c in carry])
+              .filter(F.col("__start") < F.col("__end"))
+              .withColumn("__s_b", F.explode(F.sequence(_bucket(epoch_micros("__start"), bucket_days),
+                                                        _bucket(epoch_micros("__end"), bucket_days)))))
+    same = (F.col("__b") == F.col("__s_b")) & (F.col(at) >= F.col("__start")) & (F.col(at) < F.col("__end"))
+    for c in by:
+        same = same & (F.col(c) == F.col(f"__s_{c}"))
+    span = F.struct("__start", "__tie", *[f"__c_{c}" for c in carry])
+    found = (p.join(s, same, "left").groupBy(key)
+              .agg(*[F.max(c).alias(c) for c in points.columns if c != key],
+                   F.max(F.when(F.col("__start").isNotNull(), span)).alias("__span")))
+    return found.select(*points.columns, *[F.col(f"__span.__c_{c}").alias(c) for c in carry])
+
+
+def count_strictly_after(queries: DataFrame, events: DataFrame, by: Sequence[str], at: str,
+                         name: str = "later", bucket_days: float = 30.0) -> DataFrame:
+    """For each query row, how many ``events`` of its group lie strictly after its time.
+
+    Both sides have the columns ``by`` and ``at``.  Nothing is paired: events
+    are counted in time order within a bucket, and a summary per bucket adds
+    the later ones.  A null time has nothing after it.
+    """
+    by = list(by)
+    asks = queries.select(*by, at, F.struct(*queries.columns).alias("__q"))
+    rows = asks.unionByName(events.select(*by, at).filter(F.col(at).isNotNull()), allowMissingColumns=True)
+    rows = rows.withColumn("__m", epoch_micros(at)).withColumn("__b", _bucket(F.col("__m"), bucket_days))
+    event = F.when(F.col("__q").isNull(), 1).otherwise(0)
+    inside = (Window.partitionBy(*by, "__b").orderBy(F.col("__m").desc())
+                    .rangeBetween(Window.unboundedPreceding, -1))
+    totals = rows.groupBy(*by, "__b").agg(F.sum(event).alias("__n"))
+    later = (Window.partitionBy(*by).orderBy(F.col("__b").desc())
+                   .rowsBetween(Window.unboundedPreceding, -1))
+    totals = totals.select(*by, "__b", F.sum("__n").over(later).alias("__after"))
+    counted = (rows.withColumn("__in", F.sum(event).over(inside)).filter(F.col("__q").isNotNull())
+                   .join(totals, [*by, "__b"], "left"))
+    total = F.coalesce("__in", F.lit(0)) + F.coalesce("__after", F.lit(0))
+    return counted.select("__q.*", F.when(F.col("__m").isNotNull(), total).otherwise(0)
+                          .cast("bigint").alias(name))

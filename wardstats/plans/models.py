@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstats.functions import duration_days, is_abnormal, parse_timestamp, round_scaled
-from wardstats.session import checkpoint_root
+from wardstats.session import run_folder
 
 Tables = Mapping[str, DataFrame]
 
@@ -114,6 +114,8 @@ def train_and_score(features: DataFrame, label: DataFrame, categorical: Sequence
                     score_name: str) -> DataFrame:
     """Fit on labelled admissions outside the hold-out, save, and score the hold-out.
 
+    Without ``model_path`` the model is saved to a new run folder.
+
     The per-admission features are cached once for the fit (indexer,
     imputer and optimizer passes) and the scoring.  The scores are written
     to the shared checkpoint folder before the cache is released, so the
@@ -121,13 +123,14 @@ def train_and_score(features: DataFrame, label: DataFrame, categorical: Sequence
     """
     feats = _fill_categories(features, categorical).persist()
     held = (F.col("hadm_id") % HOLDOUT_MODULUS) == 0
+    fresh = run_folder(feats.sparkSession, "risk_model")
     try:
         train = feats.join(label, "hadm_id").filter(~held & F.col("label").isNotNull())
-        model = risk_pipeline(categorical, numeric).fit(train)
-        if model_path:
-            model.write().overwrite().save(model_path)
-        checkpoint_root(feats.sparkSession)
-        return score(model, feats.filter(held), score_name).checkpoint(eager=True)
+        path = model_path or fresh
+        risk_pipeline(categorical, numeric).fit(train).write().overwrite().save(path)
+        # A fitted model holds its training summary, and through it the session,
+        # which tasks cannot receive; the saved one holds the coefficients only.
+        return score(PipelineModel.load(path), feats.filter(held), score_name).checkpoint(eager=True)
     finally:
         feats.unpersist()
 

@@ -10,12 +10,14 @@ import posixpath
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
-from wardstats.functions import parse_timestamps
+from wardstats.functions import parse_timestamp, parse_timestamps
+from wardstats.operators.ordering import stack_results
 from wardstats.plans import quality, reports
 from wardstats.sources.contracts import CONTRACTS
-from wardstats.sources.csv_io import write_csv
+from wardstats.sources.csv_io import read_written_csv, scan_dataset, write_csv
 from wardstats.sources.tables import MissingColumnsError
 
 PUBLIC_TABLES = ("hospital_kpis", "admission_outcomes_summary", "diagnosis_profile",
@@ -137,3 +139,43 @@ def publish_reports(spark: SparkSession, t: Mapping[str, DataFrame], public_root
     schema = StructType([StructField("table_name", StringType()), StructField("tier", StringType()),
                          StructField("row_count", LongType())])
     return spark.createDataFrame(rows, schema)
+
+
+# Columns of the published tables that hold times, and those that hold explanations.
+TIME_COLUMNS = ("admittime", "dischtime", "first_icu_intime", "last_icu_outtime", "first_charttime",
+                "last_charttime", "intime", "outtime")
+TEXT_COLUMNS = ("definition", "details")
+
+
+def profile_published(spark: SparkSession, public_root: str, private_root: str) -> DataFrame:
+    """Rows, empty cells and time range of every column of the written tables, as read back.
+
+    Each table is scanned once.  Columns of free text are left out.
+    """
+    profiles = []
+    for name in PUBLIC_TABLES + PRIVATE_TABLES:
+        root = public_root if name in PUBLIC_TABLES else private_root
+        table = read_written_csv(spark, f"{root.rstrip('/')}/{name}")
+        columns = [c for c in table.columns if c not in TEXT_COLUMNS]
+        no_time = F.lit(None).cast(TimestampNTZType())
+
+        def describe(c: str):
+            time = parse_timestamp(c) if c in TIME_COLUMNS else no_time
+            return F.struct(F.lit(c).alias("column_name"), F.count(F.lit(1)).alias("row_count"),
+                            F.count_if(F.col(c).isNull()).alias("null_count"),
+                            F.min(time).alias("first_time"), F.max(time).alias("last_time"))
+
+        profiles.append(table.agg(F.array(*[describe(c) for c in columns]).alias("columns"))
+                        .select(F.lit(name).alias("table_name"), F.inline("columns")))
+    return stack_results(profiles)
+
+
+def publish_reports_from_csv(spark: SparkSession, csv_root: str, public_root: str,
+                             private_root: str) -> DataFrame:
+    """Publish from raw CSV files anywhere under ``csv_root`` and profile what was written.
+
+    A missing table or column is reported before anything is written.  Times
+    that are no real date and time become null.
+    """
+    publish_reports(spark, scan_dataset(spark, csv_root, parse_times=True), public_root, private_root)
+    return profile_published(spark, public_root, private_root)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardstats.functions import any_null, duration_hours, parse_timestamp, percent
@@ -317,7 +317,7 @@ def missing_value_profile(t: Tables, names=TABLE_NAMES) -> DataFrame:
     frames = []
     for table in names:
         df = t[table]
-        cols = [c for c in COLUMN_ORDER[table] if c in df.columns]
+        cols = df.columns
         wide = df.agg(F.count(F.lit(1)).alias("__rows"),
                       *[F.count_if(F.col(c).isNull()).alias(f"__null_{i}")
                         for i, c in enumerate(cols)])
@@ -330,10 +330,33 @@ def missing_value_profile(t: Tables, names=TABLE_NAMES) -> DataFrame:
     return stack_results(frames)
 
 
+# A whole result text that is a plain number, and one that states a detection limit.
+_NUMBER = r"[+-]?[0-9]+([.][0-9]+)?"
+
+
+def nonnumeric_lab_causes(labevents: DataFrame) -> DataFrame:
+    """Per lab test, why results have no numeric value.
+
+    ``absent``: no text, or a blank or underscores in its place; ``number``: a
+    number that was lost on the way; ``limit``: below or above what the test
+    can measure; ``words``: any other text.  The rate is the share of all
+    results of the test.  Causes sum to the test's missing numeric values.
+    """
+    text = F.trim(F.coalesce("value", F.lit("")))
+    cause = (F.when(text.rlike(r"^_*\z"), "absent")
+             .when(text.rlike(rf"^{_NUMBER}\z"), "number")
+             .when(text.rlike(rf"^[<>]=? *{_NUMBER}\z"), "limit").otherwise("words"))
+    # Numeric results keep a null cause, so that one pass gives parts and totals.
+    counts = (labevents.withColumn("cause", F.when(F.col("valuenum").isNull(), cause))
+              .groupBy("itemid", "cause").agg(F.count(F.lit(1)).alias("results")))
+    total = F.sum("results").over(Window.partitionBy("itemid"))
+    return (counts.withColumn("rate_pct", percent(F.col("results"), total))
+            .filter(F.col("cause").isNotNull()))
+
+
 def dedup_labevents(labevents: DataFrame) -> DataFrame:
     """One row per distinct whole lab row; copies sharing labevent_id are identical."""
-    cols = [c for c in COLUMN_ORDER["labevents"] if c in labevents.columns]
-    return labevents.select(*cols).dropDuplicates()
+    return labevents.distinct()
 
 
 def conform_admissions(admissions: DataFrame) -> DataFrame:

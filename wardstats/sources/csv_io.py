@@ -44,14 +44,18 @@ def scan_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def list_csv_files(spark: SparkSession, root: str) -> DataFrame:
-    """All ``.csv`` and ``.csv.gz`` files under ``root`` (recursively), as one column ``path``."""
+    """All ``.csv`` and ``.csv.gz`` files under ``root`` (recursively), as one column ``path``.
+
+    A folder named ``<name>.csv`` that Spark wrote counts as one file.
+    """
     try:
         files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
                       .load(root).select("path"))
     except AnalysisException as exc:
         raise DatasetError(f"input folder {root!r} does not exist or cannot be listed") from exc
     low = F.lower(F.col("path"))
-    return files.filter(low.endswith(".csv") | low.endswith(".csv.gz"))
+    return (files.filter(low.endswith(".csv") | low.endswith(".csv.gz"))
+            .select(F.regexp_replace("path", r"(?i)([.]csv)/part-[^/]*$", "$1").alias("path")).distinct())
 
 
 def find_table_files(spark: SparkSession, root: str,
