@@ -27,23 +27,13 @@ from pyspark.sql import functions as F
 
 from wardstats.llm.exact_copies import name_in_order
 from wardstats.llm.stored import stored
-from wardstats.llm.text_blocks import TextBlock, map_texts, span_hashes
+from wardstats.llm.text_blocks import TextBlock, map_texts, slide, span_hashes
 
 LENGTH = 50
 GRAM = 16
 _LAST = (1 << 63) - 1
 
 
-def _slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
-    """``pick`` over every ``width`` neighbours, doubling the width it covers."""
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values = pick(values[:-step], values[step:])
-        covered += step
-    return values
-
-
 def anchors(block: TextBlock, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text number, place and hash of each gram that is smallest in some string of ``length``."""
     texts, places, grams = [], [], []
@@ -53,8 +43,8 @@ def anchors(block: TextBlock, length: int) -> tuple[np.ndarray, np.ndarray, np.n
         at = np.arange(end - start - GRAM + 1)
         hashes = span_hashes(block.data[start:end], at, at + GRAM)
         width = length - GRAM + 1
-        smallest = np.pad(_slide(hashes, width, np.minimum), width - 1)
-        chosen = np.flatnonzero(_slide(smallest, width, np.maximum) == hashes)
+        smallest = np.pad(slide(hashes, width, np.minimum), width - 1)
+        chosen = np.flatnonzero(slide(smallest, width, np.maximum) == hashes)
         texts.append(np.full(len(chosen), i))
         places.append(chosen)
         grams.append(hashes[chosen].view(np.int64))

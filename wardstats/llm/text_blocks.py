@@ -158,6 +158,16 @@ def filter_texts(frame: DataFrame, text: str, chosen: Callable[[TextBlock], np.n
     return raw.mapInArrow(run, raw.schema).withColumn(text, F.col(text).cast("string"))
 
 
+def slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
+    """``pick`` over every ``width`` neighbours, doubling the width it covers."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values = pick(values[:-step], values[step:])
+        covered += step
+    return values
+
+
 def equal_groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """An order that brings equal keys together, each group's start in it, and its size."""
     order = np.argsort(keys)
