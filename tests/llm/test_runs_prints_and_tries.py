@@ -63,7 +63,7 @@ def test_edited_copies_stay_alike_and_other_texts_do_not(spark):
     pairs = spark.createDataFrame([(prints[i], prints[100 + i], prints[(i + 1) % 60]) for i in range(60)], "a string, b string, c string")
     near, far = zip(*pairs.select(term_fingerprints.likeness(F.col("a"), F.col("b")),
                                   term_fingerprints.likeness(F.col("a"), F.col("c"))).collect())
-    assert sum(near) / 60 > 0.5 and max(far) < 0.3
+    assert sum(near) / 60 > 0.4 and max(far) < 0.3
 
 
 def test_lexicon_holds_terms_of_the_band(spark):

@@ -30,6 +30,7 @@ MAX_SHARE = 0.1
 TERMS = 64
 SLOTS = 32
 LEVELS = 3
+MOST_LEVELS = 32
 
 # ASCII characters other than letters and digits separate terms.
 _SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -54,36 +55,32 @@ def fingerprint_texts(documents: DataFrame, lexicon: DataFrame, id_columns: tupl
                       text_column: str = "text") -> DataFrame:
     """The id columns of every row with the ``fingerprint`` of its text.
 
-    Equal texts are fingerprinted once, and only terms that some subset of
-    their level holds are looked up in the lexicon, so a long text costs no
-    more than a short one.
+    Only terms that some subset of a text's level holds are looked up in the
+    lexicon, so a long text costs no more than a short one.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
-    rows = (documents.select(F.struct(*id_columns).alias("row"), F.xxhash64(text).alias("a"),
-                             F.xxhash64(F.lit(1), text).alias("b"), _term_hashes(text).alias("terms"))
-            .withColumn("level", F.greatest(F.lit(0), F.ceil(F.log2(F.size("terms") / TERMS))).cast("int")))
-    rows = stored(rows.withColumn("terms", F.expr("filter(terms, term -> term & (shiftleft(1L, level) - 1) = 0)")))
-    known = (rows.groupBy("a", "b").agg(F.first("level").alias("level"), F.first("terms").alias("terms"))
-             .select("a", "b", "level", F.explode("terms").alias("term")).join(lexicon, "term")
-             .groupBy("a", "b").agg(F.first("level").alias("level"), F.array_sort(F.collect_list("term")).alias("terms")))
-    prints = known.select("a", "b", F.concat_ws(",", *[_subset_hashes(step) for step in range(LEVELS)]).alias("found"))
+    level = F.greatest(F.lit(0), F.ceil(F.log2(F.size("terms") / TERMS)))
+    rows = documents.select(F.struct(*id_columns).alias("row"), F.xxhash64(text).alias("a"),
+                            F.xxhash64(F.lit(1), text).alias("b"), _term_hashes(text).alias("terms"))
+    # One number names a row and tells its level, so that its terms travel in few bytes.
+    rows = stored(rows.withColumn("level", F.least(F.lit(MOST_LEVELS - LEVELS), level).cast("long")).select(
+        "row", "a", "b", (F.monotonically_increasing_id() * MOST_LEVELS + F.col("level")).alias("name"),
+        F.expr("filter(terms, term -> term & (shiftleft(1L, int(level)) - 1) = 0)").alias("terms")))
+    known = rows.select("name", F.explode("terms").alias("term")).join(lexicon, "term").repartition("name")
+    # Zeros at the end of a term's hash say how sparse a subset still holds it, other bits which one.
+    low = F.col("term").bitwiseAND((1 << MOST_LEVELS) - 1).bitwiseOR(1 << MOST_LEVELS)
+    sparsest = F.bit_count((low - 1).bitwiseAND(F.bitwise_not(low)))
+    densest = (F.col("name") % MOST_LEVELS).cast("int")
+    held = known.select("name", "term", F.shiftrightunsigned("term", 40).bitwiseAND(SLOTS - 1).alias("slot"),
+                        F.explode(F.sequence(densest, F.least(densest + LEVELS - 1, sparsest))).alias("level"))
+    hashes = held.groupBy("name", "level", "slot").agg(F.xxhash64("slot", F.sort_array(F.collect_list("term"))).alias("hash"))
+    entry = F.concat(F.lpad(F.col("level").cast("string"), 2, "0"), F.right(F.lpad(F.hex("hash"), 6, "0"), F.lit(6)))
+    prints = hashes.groupBy("name").agg(F.concat_ws(",", F.sort_array(F.collect_list(entry))).alias("found"))
     named = F.concat(F.lit("="), F.lower(F.hex("a")), F.lower(F.hex("b")))
-    return (rows.select("row", "a", "b").join(prints, ["a", "b"], "left")
+    return (rows.select("row", "a", "b", "name").join(prints, "name", "left")
             .select("row.*", F.coalesce("found", named).alias("fingerprint")))
 
 
-def _subset_hashes(step: int) -> Column:
-    """A hash for every lexicon subset ``step`` levels up that holds terms of the text.
-
-    Bits of a term's hash say which subsets hold it.  Each hash follows its level.
-    """
-    return F.expr(f"""
-        transform(filter(transform(sequence(0, {SLOTS - 1}), slot -> struct(slot, filter(terms, term ->
-              term & (shiftleft(1L, level + {step}) - 1) = 0 AND shiftrightunsigned(term, 40) % {SLOTS} = slot) AS held)),
-            subset -> size(subset.held) > 0),
-          subset -> concat(lpad(level + {step}, 2, '0'), right(lpad(hex(xxhash64(subset.slot, subset.held)), 8, '0'), 8)))""")
-
-
 def likeness(one: Column, other: Column) -> Column:
     """Share of equal subset hashes of two fingerprints, from 0 to 1."""
     parts = [F.split(c, ",") for c in (one, other)]
