@@ -83,11 +83,21 @@ def fingerprint_texts(documents: DataFrame, lexicon: DataFrame, id_columns: tupl
 
 def likeness(one: Column, other: Column) -> Column:
     """Share of equal subset hashes of two fingerprints, from 0 to 1."""
-    parts = [F.split(c, ",") for c in (one, other)]
-    # Both texts have hashes from the higher first level up to the lower last one.
-    low = F.greatest(*[F.substring(F.element_at(p, 1), 1, 2) for p in parts])
-    high = F.least(*[F.substring(F.element_at(p, -1), 1, 2) for p in parts])
-    first, second = (F.filter(p, lambda h: F.substring(h, 1, 2).between(low, high)) for p in parts)
-    both = F.size(F.array_intersect(first, second))
+    # A lambda over a single element names a value, which would otherwise be computed for every hash.
+    name = lambda value, use: F.transform(F.array(value), use)[0]
+    level = lambda hashes, place: F.left(F.element_at(hashes, place), F.lit(2))
+
+    def compare(pair: Column) -> Column:
+        # Both texts have hashes from the higher first level up to the lower last one.
+        ends = F.struct(F.greatest(level(pair["a"], 1), level(pair["b"], 1)).alias("low"),
+                        F.concat(F.least(level(pair["a"], -1), level(pair["b"], -1)), F.lit("~")).alias("high"))
+        kept = lambda hashes: name(ends, lambda e: F.filter(hashes, lambda h: h.between(e["low"], e["high"])))
+        return name(F.struct(kept(pair["a"]).alias("a"), kept(pair["b"]).alias("b")), overlap)
+
+    def overlap(pair: Column) -> Column:
+        both = F.size(F.array_intersect(pair["a"], pair["b"]))
+        return F.coalesce(F.try_divide(both, F.size(pair["a"]) + F.size(pair["b"]) - both), F.lit(0.0))
+
+    split = F.struct(F.split(one, ",").alias("a"), F.split(other, ",").alias("b"))
     return (F.when(one == other, 1.0).when(one.startswith("=") | other.startswith("="), 0.0)
-            .otherwise(F.coalesce(F.try_divide(both, F.size(first) + F.size(second) - both), F.lit(0.0))))
+            .otherwise(name(split, compare)))
