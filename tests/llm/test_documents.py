@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.rows import SCHEMA, documents, invented
 from wardstats.llm import (
-    exact_copies, licenses, quality_rules, repeated_spans, similar_sets, suffix_tree, toxicity, word_pieces)
+    exact_copies, jobs, licenses, quality_rules, repeated_spans, similar_sets, suffix_tree, toxicity, word_pieces)
 from wardstats.llm.text_blocks import text_blocks
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -100,7 +100,10 @@ def test_repeats_match_brute_force(spark, rows):
         assert found[i].n_spans == sum(k - 1 not in gone for k in gone)
 
 
-def test_statistics_and_monotone_scores(spark, docs, rows):
+def test_statistics_and_monotone_scores(spark, rows):
+    # Lines that repeat, brackets and other symbols, made up to trip the counts.
+    rows = rows + [(4000, "see [1] and [2] # x"), (4001, "a b\n \na b\n\na b \na b"), (4002, "x y z " * 40), (4003, "|<>|\n|<>|")]
+    docs = documents(spark, rows)
     labels = spark.createDataFrame([(i, int("changed" not in (t or ""))) for i, t in rows], "doc_id long, quality int")
     model = quality_rules.fit_quality(docs, labels)
     found = quality_rules.judge_quality(docs, model).collect()
@@ -110,8 +113,13 @@ def test_statistics_and_monotone_scores(spark, docs, rows):
         w = WORD.findall(text or "")
         windows = Counter(zip(w, w[1:], w[2:]))
         covered = {k + j for k in range(len(w) - 2) if windows[tuple(w[k:k + 3])] > 1 for j in range(3)}
-        expected[i, len(w), sum(map(len, w)), len(re.findall(r"[#*$%&|<>]", text or "")), len(covered)] += 1
-    assert expected == Counter((r.doc_id, r.n_words, r.word_chars, r.n_symbols, r.n_repeat_words) for r in found)
+        lines = Counter(line for line in (text or "").split("\n") if WORD.search(line))
+        failed = len(w) < 50 or 100 * len(covered) > 50 * len(w)
+        expected[i, len(w), sum(map(len, w)), len(re.findall(r"[#*$%&|<>]", text or "")),
+                 sum(lines.values()) - len(lines), len(covered), failed] += 1
+    assert expected == Counter((r.doc_id, r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words,
+                                r.base_failed) for r in found)
+    assert not any(r.kept and r.base_failed for r in found)
     assert quality_rules.keep_good(docs, model).count() == sum(r.kept for r in found)
 
 
@@ -140,6 +148,15 @@ def test_toxic_words_are_learned_from_confirmed_texts(spark):
     assert {r.doc_id for r in scored if r.predicted} == {i for i in range(0, 400, 5)} | {None}
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_held_out_clean_documents_score_low(spark, scale):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    held = jobs.document_toxicity(spark, root).where("held_out").join(spark.read.parquet(f"{root}/labels.parquet"), "doc_id")
+    assert held.where("toxic = 0 and score >= 0.3").count() == 0
+    toxic, clean = (held.where(f"toxic = {t}").agg(F.avg("score")).first()[0] for t in (1, 0))
+    assert toxic > 3 * clean
+
+
 def test_licenses(spark):
     texts = {1: "Under the MIT License.", 2: "Licensed under the Apache License, Version 2.0", 3: None,
              4: "GNU Lesser General Public License v3.0 applies", 5: "permit licensee", 6: "SPDX-License-Identifier: ISC",

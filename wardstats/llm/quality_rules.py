@@ -22,7 +22,7 @@ from wardstats.llm.text_blocks import (
     window_hashes)
 
 NOT_NEWLINE = byte_class(b"\n")
-SYMBOLS = ~byte_class(b"[#*$%&|<>]")
+SYMBOLS = ~byte_class(b"#*$%&|<>")
 UPPER = ~byte_class(bytes(range(65, 91)))
 MARKS = ~byte_class(b"!?.,;:")
 CONTINUATION = ~byte_class(bytes(range(0x80, 0xC0)))

@@ -27,7 +27,6 @@ from wardstats.llm.text_blocks import TextBlock, byte_class, map_texts, span_has
 LETTERS = byte_class(bytes(i for i in range(128) if not chr(i).isalnum()))
 POSITIVE_ROWS = 5_000
 UNLABELLED_ROWS = 10_000
-MAX_WORDS = 2_000
 THRESHOLD = 0.3
 
 
@@ -54,6 +53,30 @@ def _log_odds(share: float) -> float:
     return float(np.log(share / (1 - share)))
 
 
+def _calibrate(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> tuple[float, float]:
+    """The scale and the bias that turn summed word weights into chances.
+
+    Steps back from a negative risk blur both, by much if there are few texts.
+    With only two numbers to fit, the risk itself can be minimised: it is
+    convex, and at its least, unlabelled texts are toxic as often as the class
+    prior says.  A weak pull keeps the scale near 1 where the classes part.
+    """
+    scale, bias, pull = 1.0, _log_odds(prior), 0.05
+    risk = lambda a, b: (np.logaddexp(0, a * unlabelled + b).mean() - prior * (a * positive.mean() + b)
+                         + pull * (a - 1) ** 2 / 2)
+    for _ in range(100):
+        chance = 1 / (1 + np.exp(-np.clip(scale * unlabelled + bias, -500, 500)))
+        spread = chance * (1 - chance)
+        slope = np.array([(chance * unlabelled).mean() - prior * positive.mean() + pull * (scale - 1), chance.mean() - prior])
+        mixed = (spread * unlabelled).mean()
+        bend = np.array([[(spread * unlabelled ** 2).mean() + pull, mixed], [mixed, spread.mean() + 1e-9]])
+        move, size = np.linalg.solve(bend, slope), 1.0
+        while size > 1e-6 and risk(scale - size * move[0], bias - size * move[1]) > risk(scale, bias):
+            size /= 2
+        scale, bias = scale - size * move[0], bias - size * move[1]
+    return scale, bias
+
+
 def fit_words(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
               steps: int = 400, rate: float = 0.1, decay: float = 1e-4) -> ToxicWords:
     """Minimise the non-negative positive-unlabelled risk with logistic loss.
@@ -75,7 +98,6 @@ def fit_words(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: f
     apart = np.abs(in_p - in_u) / np.sqrt(pooled * (1 - pooled) * (1 / n_p + 1 / n_u) + 1e-12)
     # Five standard errors leave few chance features among millions of words.
     chosen = np.flatnonzero((apart > 5) & (pooled * (n_p + n_u) >= 5))
-    chosen = np.sort(chosen[np.argsort(-apart[chosen], kind="stable")[:MAX_WORDS]])
     if not len(chosen):
         return empty
     place = np.full(len(words), -1)
@@ -100,7 +122,9 @@ def fit_words(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: f
         square = 0.99 * square + 0.01 * gradient ** 2
         move = rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
         weights, bias = weights - move[:-1], bias - move[-1]
-    return ToxicWords(words[chosen], weights, float(bias))
+    totals = np.bincount(row, weights[column], n_p + n_u)
+    scale, bias = _calibrate(totals[:n_p], totals[n_p:], prior)
+    return ToxicWords(words[chosen], weights * scale, float(bias))
 
 
 def _word_lists(block: TextBlock) -> pa.RecordBatch:
