@@ -10,8 +10,11 @@ size band, therefore finds every similar pair.
 
 Sets that share pieces form clusters.  Within a cluster, every set is verified
 against its best connected one.  Sets that this leaves apart are compared with
-all others of similar size in the cluster, in blocks of bounded size.  Links are decided on the
-shingle sets, never on sketches.
+all others of similar size in the cluster, in blocks of bounded size.  They are
+compared by parity bits first, one bit for a shingle: the bits that differ are
+a lower bound of the symmetric difference as well.  Shingles are shipped only
+for sets with a partner within the bound.  Links are decided on the shingle
+sets, never on sketches.
 
 Null and empty texts have no shingles and link with nothing.  A text with fewer
 words than a shingle has its whole sequence as one shingle.  Rows without an id
@@ -22,6 +25,7 @@ to one component.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -37,6 +41,8 @@ WORDS = 5
 PERCENT = 80
 # Shingles that one comparison block holds on each side.
 BLOCK_SHINGLES = 1_000_000
+# Pieces are joined in this many parts, one after the other, which divides the disk space they take.
+PARTS = 2
 
 
 def shingle_sets(block: TextBlock, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -107,6 +113,40 @@ def sketch_pieces(found: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[
     return (np.concatenate(sets), np.concatenate(keys)) if sets else (np.zeros(0, int), np.zeros(0, np.uint64))
 
 
+def parity_bits(found: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Packed parity bits of all sets and their byte bounds.
+
+    A set has at least as many bits as shingles, a power of two.
+    """
+    sizes = np.diff(bounds)
+    bits = 1 << np.maximum(6, np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64))
+    base = np.concatenate([[0], np.cumsum(bits)])
+    place = (mix(found) & np.repeat(bits - 1, sizes).astype(np.uint64)).astype(np.int64)
+    odd = np.bincount(np.repeat(base[:-1], sizes) + place, minlength=base[-1]) & 1
+    return np.packbits(odd.astype(bool)), base // 8
+
+
+def near_sets(asking: np.ndarray, sizes: np.ndarray, bits: list[bytes], percent: int) -> np.ndarray:
+    """Which sets of a block may be similar to one another, where one of the two is asking."""
+    least = min(map(len, bits))
+    rows = []
+    for data in bits:
+        row = np.frombuffer(data, dtype=np.uint8)
+        while len(row) > least:  # the halves of a sketch fold into the sketch of half its length
+            row = row[:len(row) // 2] ^ row[len(row) // 2:]
+        rows.append(row)
+    table = np.stack(rows).view(np.uint64)
+    near = np.zeros(len(rows), dtype=bool)
+    for i in np.flatnonzero(asking):
+        differ = np.bitwise_count(table ^ table[i]).sum(axis=1, dtype=np.int64)
+        found = differ * (100 + percent) <= (sizes + sizes[i]) * (100 - percent)
+        found[i] = False
+        if found.any():
+            near |= found
+            near[i] = True
+    return near
+
+
 def link_block(sets: np.ndarray, asking: np.ndarray, open_: np.ndarray, shingles: list[np.ndarray],
                percent: int) -> list[tuple[int, int]]:
     """Links that join the asking sets to others; all sets that are not open count as joined."""
@@ -138,30 +178,40 @@ def similar_groups(documents: DataFrame, id_column: str = "doc_id", text_column:
         return pa.record_batch({"id": block.rows["id"], "size": np.diff(bounds),
                                 "set": set_names(found, bounds)})
 
-    def sketch(block: TextBlock) -> pa.RecordBatch:
-        found, bounds = shingle_sets(block, words)
-        text, key = sketch_pieces(found, bounds, percent)
-        return pa.record_batch({"piece": key.view(np.int64), "set": set_names(found, bounds)[text]})
+    def pieces(part: int) -> DataFrame:
+        def sketch(block: TextBlock) -> pa.RecordBatch:
+            found, bounds = shingle_sets(block, words)
+            text, key = sketch_pieces(found, bounds, percent)
+            mine = key % np.uint64(PARTS) == part
+            return pa.record_batch({"piece": key[mine].view(np.int64), "set": set_names(found, bounds)[text[mine]]})
+
+        return map_texts(texts.where("id is not null").select("text"), "text", sketch, "piece long, set long")
 
     def spell(block: TextBlock) -> pa.RecordBatch:
         found, bounds = shingle_sets(block, words)
         lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(found.view(np.int64)))
         same = pa.array(set_names(found, bounds) == block.rows["set"].to_numpy())
+        packed, ends = parity_bits(found, bounds)
+        bits = pa.array([packed[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary())
         return pa.record_batch({"set": block.rows["set"], "cluster": block.rows["cluster"],
-                                "pieces": block.rows["pieces"], "shingles": lists}).filter(same)
+                                "pieces": block.rows["pieces"], "bits": bits, "shingles": lists}).filter(same)
 
     sets = stored(map_texts(texts, "text", describe, "id long, size long, set long"))
-    keys = map_texts(texts.where("id is not null").select("text"), "text", sketch, "piece long, set long")
-    shared = (keys.groupBy("piece").agg(F.min("set").alias("least"), F.max("set").alias("most"))
-              .where("least < most").select("piece", "least"))
-    meeting = stored(keys.join(shared, "piece").groupBy("set", "least").agg(F.count(F.lit(1)).alias("pieces")))
+
+    def meet(part: int) -> DataFrame:
+        keys = pieces(part)
+        shared = (keys.groupBy("piece").agg(F.min("set").alias("least"), F.max("set").alias("most"))
+                  .where("least < most").select("piece", "least"))
+        return stored(keys.join(shared, "piece").groupBy("set", "least").agg(F.count(F.lit(1)).alias("pieces")))
+
+    meeting = reduce(DataFrame.unionAll, map(meet, range(PARTS)))
     clusters = connected_components(meeting.select("set", "least"))
     # One row stands for all rows with its set.
     members = (sets.where("id is not null").groupBy("set").agg(F.min("id").alias("id"))
                .join(clusters.select(F.col("node").alias("set"), F.col("component").alias("cluster")), "set")
                .join(meeting.groupBy("set").agg(F.sum("pieces").alias("pieces")), "set"))
     spelled = stored(map_texts(texts.join(members, "id"), "text", spell,
-                               "set long, cluster long, pieces long, shingles array<long>").dropDuplicates(["set"]))
+                               "set long, cluster long, pieces long, bits binary, shingles array<long>").dropDuplicates(["set"]))
 
     # Most sets of a cluster are copies of one text, which shares most pieces.
     center = spelled.groupBy("cluster").agg(F.max_by("set", F.struct("pieces", "set")).alias("set"))
@@ -172,7 +222,7 @@ def similar_groups(documents: DataFrame, id_column: str = "doc_id", text_column:
     judged = stored(spelled.join(center, "cluster").select(
         "set", "cluster", "center", F.size("shingles").alias("size"), (~linked).alias("open")))
     near = judged.where(~F.col("open")).select("set", "center")
-    links = near.unionAll(_link_rest(judged, spelled.select("set", "shingles"), percent))
+    links = near.unionAll(_link_rest(judged, spelled, percent))
     found = connected_components(links).select(F.col("node").alias("set"), "component")
 
     grouped = stored(sets.join(found, "set", "left").withColumn("component", F.coalesce("component", "set")))
@@ -198,7 +248,26 @@ def keep_one_per_group(documents: DataFrame, id_column: str = "doc_id", text_col
 
 
 def _link_rest(judged: DataFrame, spelled: DataFrame, percent: int) -> DataFrame:
-    """Compare the open sets of each cluster with all its sets of similar size, block by block."""
+    """Compare the open sets of each cluster with all its sets of similar size, by bits, then by shingles."""
+    def find(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("asking", ascending=False).drop_duplicates("set")
+        near = near_sets(group["asking"].to_numpy(), group["size"].to_numpy(), list(group["bits"]), percent)
+        return group.loc[near, ["set"]]
+
+    def link(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("asking", ascending=False).drop_duplicates("set")
+        return pd.DataFrame(link_block(group["set"].to_numpy(), group["asking"].to_numpy(), group["open"].to_numpy(),
+                                       list(group["shingles"]), percent), columns=["set", "center"])
+
+    block = ["cluster", "band", "row", "column"]
+    near = stored(_blocks(judged, spelled.select("set", "bits"), percent).groupBy(*block)
+                  .applyInPandas(find, "set long").distinct())
+    return (_blocks(judged.join(near, "set", "left_semi"), spelled.select("set", "shingles"), percent).groupBy(*block)
+            .applyInPandas(link, "set long, center long"))
+
+
+def _blocks(judged: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Deal the sets of each cluster, with their ``sketches``, to blocks in which all that must meet do."""
     # Sizes of similar sets lie in the same band or in adjacent ones.
     home = F.floor(F.log("size") / math.log(1.001 * 100 / percent)).cast("int")
     placed = (judged.select("set", "cluster", "size", "open", home.alias("home"))
@@ -220,14 +289,7 @@ def _link_rest(judged: DataFrame, spelled: DataFrame, percent: int) -> DataFrame
     as_any = F.transform(each("asking_blocks"), lambda i: cells(i, own("all_blocks"), F.lit(False)))
     as_asking = F.transform(each("all_blocks"), lambda i: cells(own("asking_blocks"), i, F.lit(True)))
     places = F.when(F.col("asking"), F.array_union(as_any, as_asking)).otherwise(as_any)
-    rows = (placed.join(blocks, ["cluster", "band"]).select("set", "cluster", "band", "open", places.alias("places"))
-            .join(spelled, "set")
-            .select("cluster", "band", "set", "open", "shingles", F.explode("places").alias("place"))
-            .select("cluster", "band", "place.*", "set", "open", "shingles"))
-
-    def link(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("asking", ascending=False).drop_duplicates("set")
-        return pd.DataFrame(link_block(group["set"].to_numpy(), group["asking"].to_numpy(), group["open"].to_numpy(),
-                                       list(group["shingles"]), percent), columns=["set", "center"])
-
-    return rows.groupBy("cluster", "band", "row", "column").applyInPandas(link, "set long, center long")
+    return (placed.join(blocks, ["cluster", "band"])
+            .select("set", "cluster", "band", "size", "open", places.alias("places")).join(sketches, "set")
+            .select("cluster", "band", "set", "size", "open", *sketches.columns[1:], F.explode("places").alias("place"))
+            .select("cluster", "band", "place.*", "set", "size", "open", *sketches.columns[1:]))
