@@ -1,33 +1,39 @@
 """Remove passages that an earlier document already holds.
 
 A byte goes if it lies in a string of LENGTH bytes that also starts in a
-document with a smaller id.  Such strings are found by prefix doubling:
-positions are named by their first bytes, then by the pair of their own name
-and the name some bytes further on, which doubles the compared length until it
-reaches LENGTH.  After each step, positions whose string occurs in one document
-only are dropped.
-
-Positions enter only near a shared gram.  In every string of LENGTH bytes one
-gram has the smallest hash, and equal strings have it at the same place, so
-texts are first compared by these few grams.
+document with a smaller id.  In every such string one gram has the smallest
+hash, and equal strings have it at the same place.  So strings are compared
+only around grams that several documents share:
+
+1. Grams with the same surroundings, as far as any string of LENGTH bytes
+   around them reaches, are compared whole.  All but the copies with the
+   smallest id are covered, and are done.
+2. The others grow by prefix doubling.  Strings are sorted and named by their
+   place in that order, then by the pair of their name and the bytes that follow
+   on either side, until they reach LENGTH.  After each step, strings that occur
+   in one document only are dropped, and those whose whole surroundings an
+   earlier document holds are covered.
 
 Strings are judged on the input and never cross documents.  Null counts as
 empty.  Rows that share an id do not remove from each other, and rows without
-an id come after all others.
+an id come after all others.  What is gathered for one document is a few
+numbers per shared gram, less than its text.
 """
 
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstats.llm.exact_copies import name_in_order
 from wardstats.llm.stored import stored
-from wardstats.llm.text_blocks import TextBlock, map_texts, slide, span_hashes
+from wardstats.llm.text_blocks import TextBlock, map_texts, mix, slide, span_hashes
 
 LENGTH = 50
 GRAM = 16
@@ -52,58 +58,110 @@ def anchors(block: TextBlock, length: int) -> tuple[np.ndarray, np.ndarray, np.n
     return tuple(np.concatenate(part or blank) for part in (texts, places, grams))
 
 
-def _candidates(texts: DataFrame, length: int) -> DataFrame:
-    """Positions near shared grams, with their first GRAM bytes as integers ``a`` and ``b``."""
+def _shared_grams(texts: DataFrame, length: int) -> DataFrame:
+    """``row`` and ``places`` of the chosen grams that documents with different ids share."""
     def grams(block: TextBlock) -> pa.RecordBatch:
         text, place, gram = anchors(block, length)
         return pa.record_batch({"gram": gram, "row": block.rows["row"].take(pa.array(text)),
                                 "id": block.rows["id"].take(pa.array(text)), "place": place.astype(np.int32)})
 
-    def positions(block: TextBlock) -> pa.RecordBatch:
-        texts, places, heads = [], [], []
-        for i, near in enumerate(block.rows["places"]):
-            data = block.data[block.offsets[i]:block.offsets[i + 1]]
-            wanted = np.zeros(len(data) + length, dtype=np.int64)
-            near = near.values.to_numpy()
-            np.add.at(wanted, np.maximum(near - length + GRAM, 0), 1)
-            np.add.at(wanted, near + length - GRAM + 1, -1)
-            at = np.flatnonzero(np.cumsum(wanted)[:max(0, len(data) - GRAM + 1)] > 0)
-            texts.append(np.full(len(at), i))
-            places.append(at)
-            heads.append(np.lib.stride_tricks.sliding_window_view(data, GRAM)[at] if len(at)
-                         else np.zeros((0, GRAM), dtype=np.uint8))
-        pairs = np.ascontiguousarray(np.concatenate(heads)).view(np.int64).reshape(-1, 2)
-        text = pa.array(np.concatenate(texts))
-        return pa.record_batch({"row": block.rows["row"].take(text), "id": block.rows["id"].take(text),
-                                "place": np.concatenate(places).astype(np.int32),
-                                "a": np.ascontiguousarray(pairs[:, 0]), "b": np.ascontiguousarray(pairs[:, 1])})
-
     found = map_texts(texts, "text", grams, "gram long, row long, id long, place int")
     shared = (found.groupBy("gram").agg(F.min("id").alias("first"), F.max("id").alias("last"))
               .where("first < last").select("gram"))
-    near = found.join(shared, "gram").groupBy("row").agg(F.collect_set("place").alias("places"))
+    return found.join(shared, "gram").groupBy("row").agg(F.collect_set("place").alias("places"))
+
+
+def _surroundings(block: TextBlock, length: int) -> tuple[dict[str, pa.Array], np.ndarray, np.ndarray, np.ndarray]:
+    """Row, id and place of each gram in ``places``; where it and its surroundings start, and where they end."""
+    near = block.rows["places"]
+    text = np.repeat(np.arange(len(block)), pc.list_value_length(near).to_numpy())
+    place = near.flatten().to_numpy()
+    at = block.offsets[text] + place
+    refs = {"row": block.rows["row"].take(pa.array(text)), "id": block.rows["id"].take(pa.array(text)),
+            "place": pa.array(place)}
+    return refs, at, np.maximum(block.offsets[text], at - length + GRAM), np.minimum(block.offsets[text + 1], at + length)
+
+
+def _whole_matches(texts: DataFrame, near: DataFrame, length: int) -> DataFrame:
+    """Each gram with the smallest id, ``first``, that has it in the same surroundings."""
+    def keys(block: TextBlock) -> pa.RecordBatch:
+        refs, at, start, end = _surroundings(block, length)
+        # Two hashes make a key of 128 bits, so that surroundings need not travel.
+        other = span_hashes(~block.data, start, end) + (at - start).astype(np.uint64)
+        return pa.record_batch(refs | {
+            "start": refs["place"].to_numpy() - (at - start).astype(np.int32),
+            "end": refs["place"].to_numpy() + (end - at).astype(np.int32),
+            "a": span_hashes(block.data, start, end).view(np.int64), "b": mix(other).view(np.int64)})
+
+    keyed = stored(map_texts(texts.join(near, "row"), "text", keys,
+                             "row long, id long, place int, start int, end int, a long, b long"))
+    return stored(keyed.join(keyed.groupBy("a", "b").agg(F.min("id").alias("first")), ["a", "b"]).drop("a", "b"))
+
+
+def _open_strings(texts: DataFrame, near: DataFrame, length: int) -> DataFrame:
+    """Each gram as a string to grow: its bytes ``core`` and what stands ``before`` and ``after``.
+
+    ``low`` and ``high`` bound how many bytes before the gram a string of
+    ``length`` may start.  ``name`` is the name of the string so far.
+    """
+    def cut(block: TextBlock) -> pa.RecordBatch:
+        refs, at, start, end = _surroundings(block, length)
+
+        def pieces(start: np.ndarray, end: np.ndarray) -> pa.Array:
+            bounds = np.concatenate([[0], np.cumsum(end - start)])
+            inside = np.repeat(start - bounds[:-1], end - start) + np.arange(bounds[-1])
+            return pa.Array.from_buffers(pa.binary(), len(start), [
+                None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(block.data[inside])])
+
+        return pa.record_batch(refs | {"before": pieces(start, at), "core": pieces(at, at + GRAM),
+                                       "after": pieces(at + GRAM, end)})
+
+    return map_texts(texts.join(near, "row"), "text", cut,
+                     "row long, id long, place int, before binary, core binary, after binary").withColumns(
+        {"low": F.lit(0), "high": F.lit(length - GRAM), "name": F.lit(0).cast("long")})
+
+
+def _grow(strings: DataFrame, width: int) -> DataFrame:
+    """Strings grown on either side until at most ``width`` starts are open for each."""
+    return (strings.selectExpr("*", f"explode(sequence(0, (high - low) div {width})) AS part")
+            .selectExpr("*", f"int(part * {width}) AS left", f"greatest(0, high - low - int(part + 1) * {width} + 1) AS right")
+            .where("left <= octet_length(before) AND right <= octet_length(after)")
+            .selectExpr("*", "high - right - low - left AS open", "octet_length(before) - left AS rest")
+            .selectExpr(
+                "row", "id", "place", "name AS stem", "low + left AS low", "high - right AS high",
+                "concat(substring(before, rest + 1, left), core, substring(after, 1, right)) AS core",
+                "substring(before, greatest(0, rest - open) + 1, least(open, rest)) AS before",
+                "substring(after, right + 1, open) AS after"))
+
+
+def repeated_parts(texts: DataFrame, length: int) -> DataFrame:
+    """``row``, ``start`` and ``end`` of parts made of strings of ``length`` that an earlier id holds too.
+
+    Together the parts cover all such strings.
+    """
     # Rows that repeat both id and text enter once.
-    return map_texts(texts.dropDuplicates(["row"]).join(near, "row"), "text", positions,
-                     "row long, id long, place int, a long, b long")
-
-
-def repeated_starts(texts: DataFrame, length: int) -> DataFrame:
-    """``row`` and ``place`` of every string of ``length`` that an earlier id holds too."""
-    positions, covered = _candidates(texts, length), GRAM
-    while True:
-        positions = stored(positions)
-        owners = (positions.groupBy("a", "b").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-                  .where("first < last"))
-        names = name_in_order(owners.select("a", "b", "first"))
-        ranked = positions.join(names, ["a", "b"]).select("row", "id", "place", "name", "first")
-        if covered == length:
-            return ranked.where("first < id").select("row", "place")
-        step = min(covered, length - covered)
-        ranked = stored(ranked)
-        further = ranked.select("row", (F.col("place") - step).alias("place"), F.col("name").alias("b"))
-        positions = (ranked.withColumnRenamed("name", "a").join(further, ["row", "place"])
-                     .select("row", "id", "place", "a", "b"))
-        covered += step
+    texts = texts.dropDuplicates(["row"])
+    seen = _whole_matches(texts, stored(_shared_grams(texts, length)), length)
+    covered = [seen.where("first < id").select("row", "start", "end")]
+    fresh = seen.where("first = id").groupBy("row").agg(F.collect_set("place").alias("places"))
+    width, pieces = length - GRAM + 1, 2
+    strings = stored(_open_strings(texts, fresh, length)) if width > 1 else None
+    while width > 1:
+        width, pieces = -(-width // pieces), 5
+        grown, key = _grow(strings, width), ["stem", "low", "core"]
+        shared = (grown.groupBy(*key).agg(F.min("id").alias("first"), F.max("id").alias("last"))
+                  .where("first < last").drop("last"))
+        if width > 1:
+            named = stored(grown.join(name_in_order(shared), key).drop("stem", "core", "first"))
+            whole = ["name", "before", "after"]
+            seen = stored(named.join(named.groupBy(*whole).agg(F.min("id").alias("first")), whole))
+            strings = seen.where("first = id").withColumn("core", F.lit(b""))
+        else:
+            seen = stored(grown.join(shared, key).where("first < id"))
+        covered.append(seen.where("first < id").selectExpr(
+            "row", "place - low - octet_length(before) AS start",
+            f"place + {length} - high + octet_length(after) AS end"))
+    return reduce(DataFrame.unionAll, covered)
 
 
 def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -116,17 +174,17 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
     texts = documents.select(
         F.coalesce(F.col(id_column), F.lit(_LAST)).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text")
     ).withColumn("row", F.xxhash64("id", "text"))
-    starts = repeated_starts(texts, length).groupBy("row").agg(F.collect_set("place").alias("places"))
+    parts = repeated_parts(texts, length).groupBy("row").agg(
+        F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
 
     def cut(block: TextBlock) -> pa.RecordBatch:
         rows = []
-        for i, places in enumerate(block.rows["places"]):
+        for i, (starts, ends) in enumerate(zip(block.rows["starts"], block.rows["ends"])):
             data = block.data[block.offsets[i]:block.offsets[i + 1]]
             change = np.zeros(len(data) + 1, dtype=np.int64)
-            if places.is_valid:
-                at = places.values.to_numpy()
-                change[at] += 1
-                change[at + length] -= 1
+            if starts.is_valid:
+                change += np.bincount(starts.values.to_numpy(), minlength=len(change))
+                change -= np.bincount(ends.values.to_numpy(), minlength=len(change))
             gone = np.cumsum(change)[:-1] > 0
             kept = data[~gone].tobytes()
             rows.append((len(data), int(gone.sum()), int((np.diff(gone, prepend=False) & gone).sum()),
@@ -134,6 +192,6 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
         columns = dict(zip(("n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"), zip(*rows)))
         return pa.record_batch({"doc_id": block.rows["id"], **{k: pa.array(v) for k, v in columns.items()}})
 
-    return (map_texts(texts.join(starts, "row", "left"), "text", cut,
+    return (map_texts(texts.join(parts, "row", "left"), "text", cut,
                       "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
             .withColumn("doc_id", F.when(F.col("doc_id") != _LAST, F.col("doc_id"))))
