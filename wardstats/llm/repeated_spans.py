@@ -8,7 +8,8 @@ only around grams that several documents share:
 1. Grams with the same surroundings, as far as any string of LENGTH bytes
    around them reaches, are compared whole.  All but the copies with the
    smallest id are covered, and are done.
-2. The others grow by prefix doubling.  Strings are sorted and named by their
+2. Of the others, those stay that share about LENGTH / 3 more bytes on one side.
+3. These grow by prefix doubling.  Strings are sorted and named by their
    place in that order, then by the pair of their name and the bytes that follow
    on either side, until they reach LENGTH.  After each step, strings that occur
    in one document only are dropped, and those whose whole surroundings an
@@ -32,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstats.llm.exact_copies import name_in_order
-from wardstats.llm.stored import stored
+from wardstats.llm.stored import Steps, stored
 from wardstats.llm.text_blocks import TextBlock, map_texts, mix, slide, span_hashes
 
 LENGTH = 50
@@ -58,17 +59,22 @@ def anchors(block: TextBlock, length: int) -> tuple[np.ndarray, np.ndarray, np.n
     return tuple(np.concatenate(part or blank) for part in (texts, places, grams))
 
 
-def _shared_grams(texts: DataFrame, length: int) -> DataFrame:
-    """``row`` and ``places`` of the chosen grams that documents with different ids share."""
-    def grams(block: TextBlock) -> pa.RecordBatch:
+def _shared_places(found: DataFrame) -> DataFrame:
+    """``row`` and ``places`` of the keys that documents with different ids share."""
+    shared = (found.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+              .where("first < last").select("key"))
+    return (found.select("key", "row", "place").join(shared, "key")
+            .groupBy("row").agg(F.collect_set("place").alias("places")))
+
+
+def _grams(texts: DataFrame, length: int) -> DataFrame:
+    """The chosen grams of every text, as keys."""
+    def keys(block: TextBlock) -> pa.RecordBatch:
         text, place, gram = anchors(block, length)
-        return pa.record_batch({"gram": gram, "row": block.rows["row"].take(pa.array(text)),
+        return pa.record_batch({"key": gram, "row": block.rows["row"].take(pa.array(text)),
                                 "id": block.rows["id"].take(pa.array(text)), "place": place.astype(np.int32)})
 
-    found = map_texts(texts, "text", grams, "gram long, row long, id long, place int")
-    shared = (found.groupBy("gram").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-              .where("first < last").select("gram"))
-    return found.join(shared, "gram").groupBy("row").agg(F.collect_set("place").alias("places"))
+    return map_texts(texts, "text", keys, "key long, row long, id long, place int")
 
 
 def _surroundings(block: TextBlock, length: int) -> tuple[dict[str, pa.Array], np.ndarray, np.ndarray, np.ndarray]:
@@ -82,20 +88,29 @@ def _surroundings(block: TextBlock, length: int) -> tuple[dict[str, pa.Array], n
     return refs, at, np.maximum(block.offsets[text], at - length + GRAM), np.minimum(block.offsets[text + 1], at + length)
 
 
-def _whole_matches(texts: DataFrame, near: DataFrame, length: int) -> DataFrame:
-    """Each gram with the smallest id, ``first``, that has it in the same surroundings."""
+def _halves(texts: DataFrame, near: DataFrame, length: int) -> DataFrame:
+    """What every string of ``length`` around a gram holds at least: the gram and half of the rest on one side."""
+    def keys(block: TextBlock) -> pa.Table:
+        refs, at, start, end = _surroundings(block, length)
+        half, made = (length - GRAM) // 2, []
+        for low, high in ((at, at + GRAM + half), (at - half, at + GRAM)):
+            inside = (low >= start) & (high <= end)
+            hashes = span_hashes(block.data, low[inside], high[inside]).view(np.int64)
+            made.append(pa.table({"key": hashes} | {k: v.filter(pa.array(inside)) for k, v in refs.items()}))
+        return pa.concat_tables(made)
+
+    return map_texts(texts.join(near, "row"), "text", keys, "key long, row long, id long, place int")
+
+
+def _surrounding_keys(texts: DataFrame, near: DataFrame, length: int) -> DataFrame:
+    """Each gram with a key of its whole surroundings: two hashes, 128 bits."""
     def keys(block: TextBlock) -> pa.RecordBatch:
         refs, at, start, end = _surroundings(block, length)
-        # Two hashes make a key of 128 bits, so that surroundings need not travel.
         other = span_hashes(~block.data, start, end) + (at - start).astype(np.uint64)
-        return pa.record_batch(refs | {
-            "start": refs["place"].to_numpy() - (at - start).astype(np.int32),
-            "end": refs["place"].to_numpy() + (end - at).astype(np.int32),
-            "a": span_hashes(block.data, start, end).view(np.int64), "b": mix(other).view(np.int64)})
+        return pa.record_batch(refs | {"a": span_hashes(block.data, start, end).view(np.int64),
+                                       "b": mix(other).view(np.int64)})
 
-    keyed = stored(map_texts(texts.join(near, "row"), "text", keys,
-                             "row long, id long, place int, start int, end int, a long, b long"))
-    return stored(keyed.join(keyed.groupBy("a", "b").agg(F.min("id").alias("first")), ["a", "b"]).drop("a", "b"))
+    return map_texts(texts.join(near, "row"), "text", keys, "row long, id long, place int, a long, b long")
 
 
 def _open_strings(texts: DataFrame, near: DataFrame, length: int) -> DataFrame:
@@ -137,30 +152,36 @@ def _grow(strings: DataFrame, width: int) -> DataFrame:
 def repeated_parts(texts: DataFrame, length: int) -> DataFrame:
     """``row``, ``start`` and ``end`` of parts made of strings of ``length`` that an earlier id holds too.
 
-    Together the parts cover all such strings.
+    Together the parts cover all such strings.  They may reach beyond the text.
     """
-    # Rows that repeat both id and text enter once.
-    texts = texts.dropDuplicates(["row"])
-    seen = _whole_matches(texts, stored(_shared_grams(texts, length)), length)
-    covered = [seen.where("first < id").select("row", "start", "end")]
-    fresh = seen.where("first = id").groupBy("row").agg(F.collect_set("place").alias("places"))
-    width, pieces = length - GRAM + 1, 2
-    strings = stored(_open_strings(texts, fresh, length)) if width > 1 else None
+    steps, span = Steps(), length - GRAM
+    keyed = steps.next(_surrounding_keys(texts, steps.next(_shared_places(_grams(texts, length))), length))
+    seen = stored(keyed.join(keyed.groupBy("a", "b").agg(F.min("id").alias("first")), ["a", "b"])
+                  .groupBy("row").agg(F.collect_set(F.when(F.col("first") < F.col("id"), F.col("place"))).alias("covered"),
+                                      F.collect_set(F.when(F.col("first") == F.col("id"), F.col("place"))).alias("places")))
+    covered = [seen.select("row", F.explode("covered").alias("place"))
+               .selectExpr("row", f"place - {span} AS start", f"place + {length} AS end")]
+    if span == 0:
+        return covered[0]
+    fresh = seen.where(F.size("places") > 0).select("row", "places")
+    near = steps.next(_shared_places(_halves(texts, fresh, length)))
+    strings, width, pieces = steps.next(_open_strings(texts, near, length)), span + 1, 2
     while width > 1:
         width, pieces = -(-width // pieces), 5
         grown, key = _grow(strings, width), ["stem", "low", "core"]
         shared = (grown.groupBy(*key).agg(F.min("id").alias("first"), F.max("id").alias("last"))
                   .where("first < last").drop("last"))
         if width > 1:
-            named = stored(grown.join(name_in_order(shared), key).drop("stem", "core", "first"))
+            named = steps.next(grown.join(name_in_order(shared), key).drop("stem", "core", "first"))
             whole = ["name", "before", "after"]
-            seen = stored(named.join(named.groupBy(*whole).agg(F.min("id").alias("first")), whole))
-            strings = seen.where("first = id").withColumn("core", F.lit(b""))
+            strings = steps.next(named.join(named.groupBy(*whole).agg(F.min("id").alias("first")), whole)
+                                 .withColumn("core", F.lit(b"")))
         else:
-            seen = stored(grown.join(shared, key).where("first < id"))
-        covered.append(seen.where("first < id").selectExpr(
+            strings = steps.next(grown.join(shared, key))
+        covered.append(stored(strings.where("first < id").selectExpr(
             "row", "place - low - octet_length(before) AS start",
-            f"place + {length} - high + octet_length(after) AS end"))
+            f"place + {length} - high + octet_length(after) AS end")))
+        strings = strings.where("first = id")
     return reduce(DataFrame.unionAll, covered)
 
 
@@ -175,16 +196,16 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
         F.coalesce(F.col(id_column), F.lit(_LAST)).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text")
     ).withColumn("row", F.xxhash64("id", "text"))
     parts = repeated_parts(texts, length).groupBy("row").agg(
-        F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+        F.collect_set(F.struct("start", "end")).alias("parts"))
 
     def cut(block: TextBlock) -> pa.RecordBatch:
         rows = []
-        for i, (starts, ends) in enumerate(zip(block.rows["starts"], block.rows["ends"])):
+        for i, parts in enumerate(block.rows["parts"]):
             data = block.data[block.offsets[i]:block.offsets[i + 1]]
             change = np.zeros(len(data) + 1, dtype=np.int64)
-            if starts.is_valid:
-                change += np.bincount(starts.values.to_numpy(), minlength=len(change))
-                change -= np.bincount(ends.values.to_numpy(), minlength=len(change))
+            if parts.is_valid:
+                starts, ends = (np.clip(part.to_numpy(), 0, len(data)) for part in parts.values.flatten())
+                change += np.bincount(starts, minlength=len(change)) - np.bincount(ends, minlength=len(change))
             gone = np.cumsum(change)[:-1] > 0
             kept = data[~gone].tobytes()
             rows.append((len(data), int(gone.sum()), int((np.diff(gone, prepend=False) & gone).sum()),

@@ -10,12 +10,7 @@ from wardstats.session import run_folder
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(frame: DataFrame) -> DataFrame:
-    """Write ``frame`` and read it back, which ends its lineage like a checkpoint.
-
-    Parquet packs narrow rows of integers into a fraction of a checkpoint's size.
-    What the write shuffled is not needed again, so its files go at once.
-    """
+def _write(frame: DataFrame) -> tuple[DataFrame, str]:
     spark = frame.sparkSession
     folder = run_folder(spark, "stored")
     before = spark.conf.get(_FREE_SHUFFLES, "false")
@@ -24,4 +19,29 @@ def stored(frame: DataFrame) -> DataFrame:
         frame.write.parquet(folder)
     finally:
         spark.conf.set(_FREE_SHUFFLES, before)
-    return spark.read.schema(frame.schema).parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder), folder
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """Write ``frame`` and read it back, which ends its lineage like a checkpoint.
+
+    Parquet packs narrow rows of integers into a fraction of a checkpoint's size.
+    What the write shuffled is not needed again, so its files go at once.
+    """
+    return _write(frame)[0]
+
+
+class Steps:
+    """A chain of stored results, in which each needs only the one before it."""
+
+    def __init__(self) -> None:
+        self._last: str | None = None
+
+    def next(self, frame: DataFrame) -> DataFrame:
+        """Store ``frame``, then remove the result it was made from."""
+        made, folder = _write(frame)
+        if self._last:
+            path = frame.sparkSession._jvm.org.apache.hadoop.fs.Path(self._last)
+            path.getFileSystem(frame.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
+        self._last = folder
+        return made
