@@ -81,20 +81,24 @@ def test_chains_of_similar_texts_hold_across_comparison_blocks(spark, monkeypatc
     assert {r.doc_id: r.component_id for r in found} == {i: 0 if i < 40 else i for i, _ in chain + apart}
 
 
-def test_repeats_match_brute_force(spark, rows):
+@pytest.mark.parametrize("length", [16, 21, 50])
+def test_repeats_match_brute_force(spark, rows, length):
     rows = [(i, t) for i, t in dict(r for r in rows if r[0] is not None).items()]
     rows += [(5000, "z" * 200), (5001, "z" * 60 + "é" * 30), (5002, "Z" * 49)]
+    # A passage met in full, then by its two ends in different documents, then in a long text.
+    passage = "".join(chr(97 + k * k % 23) + chr(65 + k % 19) for k in range(60))
+    rows += [(6000, passage[:70]), (6001, passage[40:]), (6002, "?" + passage + "!"), (6003, (passage + " - ") * 300)]
     first = {}
     for i, text in sorted(rows):
         data = (text or "").encode()
-        for k in range(len(data) - 49):
-            first.setdefault(data[k:k + 50], i)
-    found = {r.doc_id: r for r in repeated_spans.remove_repeats(documents(spark, rows)).collect()}
+        for k in range(len(data) - length + 1):
+            first.setdefault(data[k:k + length], i)
+    found = {r.doc_id: r for r in repeated_spans.remove_repeats(documents(spark, rows), length=length).collect()}
     for i, text in rows:
         data, gone = (text or "").encode(), set()
-        for k in range(len(data) - 49):
-            if first[data[k:k + 50]] < i:
-                gone.update(range(k, k + 50))
+        for k in range(len(data) - length + 1):
+            if first[data[k:k + length]] < i:
+                gone.update(range(k, k + length))
         kept = bytes(b for k, b in enumerate(data) if k not in gone)
         assert (found[i].n_bytes, found[i].n_removed, bytes(found[i].kept)) == (len(data), len(gone), kept)
         assert found[i].n_spans == sum(k - 1 not in gone for k in gone)
