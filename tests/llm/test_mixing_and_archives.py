@@ -4,6 +4,7 @@ import gzip
 import json
 import zipfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,9 +40,24 @@ def test_small_sources_have_weights_of_their_own(spark, monkeypatch, in_memory):
     assert sum(r.n_tokens * r.probability for r in mixed) == pytest.approx(0.6 * sum(tokens.values()))
 
 
-def package(path, pages):
-    """A ZIP64 package of gzip records, the last one a revisit of the first."""
+def test_both_ways_of_raking_agree(spark):
+    cells = [(f"a{i % 7}", f"b{i % 5}", 1 + i * i % 97) for i in range(35)]
+    aims = {"value0": lambda v: 1 + int(v[1]), "value1": lambda v: 9 - int(v[1])}
+    total = sum(c[2] for c in cells)
+    goal = lambda name, v: aims[name](v) * total / sum(aims[name](x) for x in {c[int(name[5])] for c in cells})
+    table = spark.createDataFrame([(a, b, n, goal("value0", a), goal("value1", b)) for a, b, n in cells],
+                                  "value0 string, value1 string, tokens long, goal0 double, goal1 double")
+    raked = {(r.value0, r.value1): r.weight for r in mixing.rake_table(table, ["goal0", "goal1"]).collect()}
+    places = np.array([(int(a[1]), int(b[1])) for a, b, _ in cells])
+    shares = [np.array([goal(f"value{i}", f"x{v}") / total for v in range(n)]) for i, n in enumerate((7, 5))]
+    first, second = mixing.rake(places, np.array([c[2] for c in cells], dtype=float), shares)
+    assert raked == pytest.approx({(a, b): first[i] * second[j] for (a, b, _), (i, j) in zip(cells, places)})
+
+
+def package(path, pages, index_name="i.cdxj", compress=gzip.compress):
+    """A ZIP64 package of records, the last one a revisit of the first."""
     data, index = b"", []
+    archive = "a.warc.gz" if compress is gzip.compress else "a.warc"
     for i, body in enumerate([*pages, None]):
         kind = "revisit" if body is None else "response"
         content = b"HTTP/1.1 200 OK\r\n\r\n" + (body or b"")
@@ -49,13 +65,18 @@ def package(path, pages):
         if body is None:
             head += f"WARC-Refers-To: <urn:0>\r\nWARC-Payload-Digest: sha1:{archive_packages.payload_digest(pages[0])}\r\n"
         head += f"Content-Type: application/http\r\nContent-Length: {len(content)}\r\n\r\n"
-        record = gzip.compress(head.encode() + content + b"\r\n\r\n")
-        index.append("x 1 " + json.dumps({"filename": "a.warc.gz", "offset": len(data), "length": len(record)}))
+        record = compress(head.encode() + content + b"\r\n\r\n")
+        index.append(f"x 1 {len(record)} {len(data)} {archive}" if ".cdx." in index_name else
+                     "x 1 " + json.dumps({"filename": archive, "offset": len(data), "length": len(record)}))
         data += record
     with zipfile.ZipFile(path, "w") as out:
-        with out.open("archive/a.warc.gz", "w", force_zip64=True) as member:
+        with out.open(f"archive/{archive}", "w", force_zip64=True) as member:
             member.write(data)
-        out.writestr("indexes/i.cdxj", "\n".join(index))
+        if ".cdx." in index_name:
+            index.insert(0, " CDX N b S V g")
+        if index_name:
+            lines = "\n".join(index).encode()
+            out.writestr(f"indexes/{index_name}", gzip.compress(lines) if index_name.endswith(".gz") else lines)
 
 
 def test_records_are_read_from_packages(spark, tmp_path):
@@ -70,6 +91,28 @@ def test_records_are_read_from_packages(spark, tmp_path):
         ("<urn:0>", 5), ("<urn:1>", 0), ("<urn:2>", len(pages[2])), ("<urn:3>", 5)}
 
 
+@pytest.mark.parametrize("index_name", ["i.cdxj", "i.cdxj.gz", "i.cdx.gz", ""])
+@pytest.mark.parametrize("compress", [gzip.compress, bytes])
+def test_every_kind_of_index_and_none_find_all_records(tmp_path, monkeypatch, index_name, compress):
+    monkeypatch.setattr(archive_packages, "SCAN_BYTES", 300)  # so that records span several reads
+    pages = [b"first", b"", bytes(range(256)) * 9]
+    package(tmp_path / "p.wacz", pages, index_name, compress)
+    with archive_packages.open_file(str(tmp_path / "p.wacz")) as file:
+        found = []
+        for start, size in archive_packages.record_ranges(file):
+            file.seek(start)
+            found.append(archive_packages.parse_record(file.read(size))["payload"])
+    assert found == [*pages, b""]
+
+
+def test_cut_archives_are_refused(tmp_path):
+    whole = gzip.compress(b"WARC/1.1\r\nContent-Length: 4\r\n\r\nbody\r\n\r\n")
+    with zipfile.ZipFile(tmp_path / "cut.wacz", "w") as out:
+        out.writestr("archive/a.warc.gz", whole + whole[:-9])
+    with archive_packages.open_file(str(tmp_path / "cut.wacz")) as file, pytest.raises(ValueError):
+        archive_packages.record_ranges(file)
+
+
 def test_damaged_packages_are_refused(tmp_path):
     (tmp_path / "bad.wacz").write_bytes(b"no archive")
     with archive_packages.open_file(str(tmp_path / "bad.wacz")) as file, pytest.raises(ValueError):

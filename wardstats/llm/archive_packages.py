@@ -1,14 +1,16 @@
 """Read web archives packaged as ZIP files, without unpacking them.
 
 A package holds archive members (``archive/*.warc`` or ``.warc.gz``) and index
-members (``indexes/*.cdxj``) that give each record's place.  Members are stored
-uncompressed, so a record is a byte range of the package.  The reader parses
-the package's directory, classic or ZIP64, reads the indexes, deals the ranges
-out over the cluster, and reads only those.
-
-A package without records gives no rows.  Missing record headers come back as
-null, and a record without content has an empty payload.  A damaged directory,
-a compressed member and a range that holds no record raise an error.
+members (``indexes/*.cdx`` or ``.cdxj``, plain or gzipped) that give each
+record's place.  Members are stored uncompressed, so a record is a byte range
+of the package.  The reader parses the package's directory, classic or ZIP64,
+reads the indexes, deals the ranges out over the cluster, and reads only those.
+An archive that no index names is scanned for its records by one task.
+
+A package without records gives no rows, and a record that is indexed twice
+gives one.  Missing record headers come back as null, and a record without
+content has an empty payload.  A damaged directory, a compressed member, a cut
+archive and a range that does not hold exactly one record raise an error.
 """
 
 from __future__ import annotations
@@ -17,7 +19,9 @@ import base64
 import gzip
 import hashlib
 import json
+import re
 import struct
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import BinaryIO
@@ -30,6 +34,8 @@ from pyspark.sql import functions as F
 
 # Bytes of neighbouring records that one row of the plan covers.
 RANGE_BYTES = 4 << 20
+# Bytes read at a time from an archive without an index; record headers must fit.
+SCAN_BYTES = 1 << 16
 _BIG = 0xFFFFFFFF
 
 
@@ -103,16 +109,75 @@ def members(file: BinaryIO) -> list[Member]:
     return found
 
 
-def record_ranges(file: BinaryIO) -> Iterator[tuple[int, int]]:
-    """Start and size of every indexed record, as bytes of the package."""
+def index_entries(index: bytes) -> Iterator[tuple[str, int, int]]:
+    """Archive name, offset and length of every record that an index lists.
+
+    Lines end in a JSON object, or follow a header that names their columns by
+    letter: g is the archive, V the offset and S the length.  Lines without all
+    three are left out.
+    """
+    if index[:2] == b"\x1f\x8b":
+        index = gzip.decompress(index)
+    columns: list[str] = []
+    for line in index.decode("utf-8", "replace").splitlines():
+        if line.lstrip().startswith("CDX "):
+            columns = line.split()[1:]
+            continue
+        entry = json.loads(line[line.index("{"):]) if "{" in line and not columns else dict(zip(columns, line.split()))
+        name, offset, length = (entry.get(long, entry.get(short)) for long, short in (
+            ("filename", "g"), ("offset", "V"), ("length", "S")))
+        if name and str(offset).isdigit() and str(length).isdigit():
+            yield name, int(offset), int(length)
+
+
+def _scan_compressed(file: BinaryIO, archive: Member) -> Iterator[tuple[int, int]]:
+    """Records of a gzipped archive, in which each is compressed by itself."""
+    start = at = archive.start
+    end, inflate, data = at + archive.size, zlib.decompressobj(31), b""
+    while data or at < end:
+        if not data:
+            data = _read(file, at, min(SCAN_BYTES, end - at))
+            at += len(data)
+            if not data:
+                break
+        inflate.decompress(data)
+        data = inflate.unused_data
+        if inflate.eof:
+            yield start, at - len(data) - start
+            start, inflate = at - len(data), zlib.decompressobj(31)
+    if start < end:
+        raise ValueError(f"{archive.name} ends inside a record")
+
+
+def _scan_plain(file: BinaryIO, archive: Member) -> Iterator[tuple[int, int]]:
+    """Records of an uncompressed archive; their contents are skipped, not read."""
+    at, end = archive.start, archive.start + archive.size
+    while at < end:
+        head = _read(file, at, min(SCAN_BYTES, end - at)).partition(b"\r\n\r\n")
+        length = re.search(rb"(?i)\r\ncontent-length:[ \t]*(\d+)", head[0])
+        if not head[1] or not length:
+            raise ValueError(f"{archive.name} holds a record without a length")
+        size = len(head[0]) + 4 + int(length[1])
+        if at + size > end:
+            raise ValueError(f"{archive.name} ends inside a record")
+        yield at, size
+        at += size + 4  # two line ends close a record
+
+
+def record_ranges(file: BinaryIO) -> list[tuple[int, int]]:
+    """Start and size of every record in order, as bytes of the package."""
     stored = {m.name: m for m in members(file)}
+    found, indexed = set(), set()
+    for member in stored.values():
+        if re.fullmatch(r"indexes/.*\.cdxj?(\.gz)?", member.name):
+            for name, offset, length in index_entries(_read(file, member.start, member.size)):
+                archive = stored[f"archive/{name}"]
+                indexed.add(archive.name)
+                found.add((archive.start + offset, length))
     for member in stored.values():
-        if member.name.startswith("indexes/") and member.name.endswith((".cdx", ".cdxj")):
-            for line in _read(file, member.start, member.size).splitlines():
-                if b"{" in line:
-                    entry = json.loads(line[line.index(b"{"):])
-                    yield (stored[f"archive/{entry['filename']}"].start + int(entry["offset"]),
-                           int(entry["length"]))
+        if re.fullmatch(r"archive/.*\.warc(\.gz)?", member.name) and member.name not in indexed:
+            found.update((_scan_compressed if member.name.endswith(".gz") else _scan_plain)(file, member))
+    return sorted(found)
 
 
 def parse_record(raw: bytes) -> dict[str, str | bytes | None]:
@@ -124,7 +189,10 @@ def parse_record(raw: bytes) -> dict[str, str | bytes | None]:
     if not lines[0].startswith("WARC/"):
         raise ValueError("no WARC record at this place")
     fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines[1:])}
-    content = content[:int(fields.get("content-length", 0))]
+    length = int(fields.get("content-length", 0))
+    if content[length:].strip(b"\r\n"):
+        raise ValueError("more than one WARC record at this place")
+    content = content[:length]
     if fields.get("content-type", "").startswith("application/http"):
         content = content.partition(b"\r\n\r\n")[2]
     return {"record_id": fields.get("warc-record-id"), "record_type": fields.get("warc-type"),
@@ -156,7 +224,7 @@ def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
             for path in batch["path"].to_pylist():
                 with open_file(path) as file:
                     rows, size = [[]], 0
-                    for start, length in sorted(record_ranges(file)):
+                    for start, length in record_ranges(file):
                         if size >= RANGE_BYTES:
                             rows.append([])
                             size = 0

@@ -19,8 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardstats.llm.stored import stored
-from wardstats.session import run_folder
+from wardstats.llm.stored import Steps, stored
 
 # Combinations of values that are raked in memory; more are raked by Spark.
 LOCAL_CELLS = 100_000
@@ -60,25 +59,30 @@ def rake_table(cells: DataFrame, goals: list[str], rounds: int = 500, tolerance:
     """``rake`` for any number of cells, whose column ``weight`` is the product of their factors.
 
     Column ``value<i>`` holds attribute i, and ``goals[i]`` its target tokens.
-    Steps are written to two folders in turn.
+    Cells are only read; a step writes one factor per value of an attribute.
     """
-    spark = cells.sparkSession
-    folders = [run_folder(spark, "raking") for _ in range(2)]
-    cells, step = cells.withColumn("weight", F.lit(1.0)), 0
+    places = range(len(goals))
+    steps = [Steps() for _ in places]
+    factors = [cells.select(f"value{i}").distinct().withColumn(f"factor{i}", F.lit(1.0)) for i in places]
+
+    def weighted() -> DataFrame:
+        joined, weight = cells, F.lit(1.0)
+        for i in places:
+            joined, weight = joined.join(factors[i], f"value{i}"), weight * F.col(f"factor{i}")
+        return joined.withColumn("weight", weight)
+
     for _ in range(rounds):
         moved = 0.0
         for i, goal in enumerate(goals):
             now = F.sum(F.col("tokens") * F.col("weight"))
-            scales = cells.groupBy(f"value{i}").agg(
-                F.when(now > 0, F.first(goal) / now).otherwise(1.0).alias("scale"))
-            scaled = cells.join(scales, f"value{i}").withColumn("weight", F.col("weight") * F.col("scale"))
-            scaled.write.mode("overwrite").parquet(folders[step % 2])
-            scaled = spark.read.schema(scaled.schema).parquet(folders[step % 2])
-            moved = max(moved, scaled.agg(F.max(F.abs(F.col("scale") - 1))).first()[0] or 0.0)
-            cells, step = scaled.drop("scale"), step + 1
+            scale = F.when(now > 0, F.first(goal) / now).otherwise(1.0)
+            made = steps[i].next(weighted().groupBy(f"value{i}").agg(
+                (F.first(f"factor{i}") * scale).alias(f"factor{i}"), F.abs(scale - 1).alias("moved")))
+            moved = max(moved, made.agg(F.max("moved")).first()[0] or 0.0)
+            factors[i] = made.drop("moved")
         if moved < tolerance:
             break
-    return cells
+    return weighted()
 
 
 def _scale(cells: DataFrame, wanted: float) -> float:
