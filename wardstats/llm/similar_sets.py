@@ -8,13 +8,20 @@ sets of known sizes differ in at most d shingles; with more than d pieces, one
 piece at least is equal.  Joining on equal pieces, with piece counts set per
 size band, therefore finds every similar pair.
 
-Sets that share pieces form clusters.  Within a cluster, every set is verified
-against its best connected one.  Sets that this leaves apart are compared with
-all others of similar size in the cluster, in blocks of bounded size.  They are
-compared by parity bits first, one bit for a shingle: the bits that differ are
-a lower bound of the symmetric difference as well.  Shingles are shipped only
-for sets with a partner within the bound.  Links are decided on the shingle
-sets, never on sketches.
+Unrelated sets share pieces too, where both hold the same passage, and such
+meetings connect most of a large collection.  So sets are told apart by parity
+bits first, several bits for a shingle.  The bits in which two sets differ are a
+lower bound of the symmetric difference as well, and a distance.  Each set
+gathers around a hub, the set close to it that it shares most pieces with.  Hubs
+that meet in a piece are compared once for all their sets: if they lie further
+apart than their sets reach, no two of these are similar.  The other hubs, with
+their sets, form clusters.
+
+Within a cluster, every set is verified against its best connected one.  Sets
+that this leaves apart are compared with all others of similar size in the
+cluster, in blocks of bounded size, by bits and then by shingles.  Shingles are
+shipped only for sets with a partner within the bound.  Links are decided on the
+shingle sets, never on sketches.
 
 Null and empty texts have no shingles and link with nothing.  A text with fewer
 words than a shingle has its whole sequence as one shingle.  Rows without an id
@@ -25,12 +32,11 @@ to one component.
 from __future__ import annotations
 
 import math
-from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstats.llm.components import connected_components
@@ -41,8 +47,6 @@ WORDS = 5
 PERCENT = 80
 # Shingles that one comparison block holds on each side.
 BLOCK_SHINGLES = 1_000_000
-# Pieces are joined in this many parts, one after the other, which divides the disk space they take.
-PARTS = 2
 
 
 def shingle_sets(block: TextBlock, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -78,24 +82,27 @@ def size_bands(largest: int) -> np.ndarray:
     return np.array(ends)
 
 
-def sketch_pieces(found: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(set number, piece key) pairs; similar, unequal sets share one key at least.
+def sketch_pieces(found: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
+    """Set number, piece key, band and spare pieces; similar, unequal sets share one key at least.
 
     A pair of sets meets in the band of its larger size, so a set is sketched
-    for every band in which a larger partner may fall.
+    for every band in which a larger partner may fall.  In each band, as many
+    pieces as it has to spare can be left out of every set, if those that come
+    last in one order of all keys are.
     """
     sizes = np.diff(bounds)
     owner = np.repeat(np.arange(len(sizes)), sizes)
     ends = size_bands(int(sizes.max(initial=1)) * 100 // percent + 1)
     low, high = np.searchsorted(ends, sizes), np.searchsorted(ends, sizes * 100 // percent)
-    sets, keys = [], []
+    made = [[np.zeros(0, dtype=t)] for t in (np.int64, np.uint64, np.int64, np.int64)]
     for step in range(int((high - low).max(initial=-1)) + 1):
         band = low + step
         differ = 2 * ends[np.minimum(band, len(ends) - 1)] * (100 - percent) // (100 + percent)
         used = (band <= high) & (sizes > 0) & (differ > 0)
         # Empty pieces are equal in unrelated sets.  With some pieces to spare,
-        # a set with no more empty ones than that can leave them out.
-        spare = 2 + differ // 16
+        # a set with no more empty ones than that can leave them out.  The smallest
+        # sets of a band leave about a tenth empty.
+        spare = 3 + differ // 6
         pieces = np.where(used, differ + 1 + spare, 0)
         base = np.concatenate([[0], np.cumsum(pieces)])
         chosen = used[owner]
@@ -105,38 +112,49 @@ def sketch_pieces(found: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[
         np.bitwise_xor.at(sketch, base[text] + place, value)
         text = np.repeat(np.arange(len(sizes)), pieces)
         blank = sketch == 0
-        keep = ~blank | (np.bincount(text[blank], minlength=len(sizes)) > spare)[text]
+        left = spare - np.bincount(text[blank], minlength=len(sizes))
+        keep = ~blank | (left < 0)[text]
         number = np.arange(len(sketch)) - base[text]
         key = mix(sketch + mix((band[text] << 32 | number).astype(np.uint64)))
-        sets.append(text[keep])
-        keys.append(key[keep])
-    return (np.concatenate(sets), np.concatenate(keys)) if sets else (np.zeros(0, int), np.zeros(0, np.uint64))
+        text = text[keep]
+        for column, values in zip(made, (text, key[keep], band[text], np.maximum(left, 0)[text])):
+            column.append(values)
+    return tuple(map(np.concatenate, made))
 
 
 def parity_bits(found: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Packed parity bits of all sets and their byte bounds.
 
-    A set has at least as many bits as shingles, a power of two.
+    A set has at least four bits for a shingle, a power of two, so that few
+    differences cancel out.
     """
     sizes = np.diff(bounds)
-    bits = 1 << np.maximum(6, np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64))
+    bits = 1 << np.maximum(6, np.ceil(np.log2(np.maximum(4 * sizes, 1))).astype(np.int64))
     base = np.concatenate([[0], np.cumsum(bits)])
     place = (mix(found) & np.repeat(bits - 1, sizes).astype(np.uint64)).astype(np.int64)
     odd = np.bincount(np.repeat(base[:-1], sizes) + place, minlength=base[-1]) & 1
     return np.packbits(odd.astype(bool)), base // 8
 
 
+def fold(row: np.ndarray, size: int) -> np.ndarray:
+    """The parity bits in ``size`` bytes: halves fold into the bits of half the length."""
+    while len(row) > size:
+        row = row[:len(row) // 2] ^ row[len(row) // 2:]
+    return row
+
+
+def differing_bits(one: bytes, other: bytes) -> int:
+    """A lower bound of the symmetric difference of two sets, from their parity bits."""
+    size = min(len(one), len(other))
+    one, other = (fold(np.frombuffer(data, dtype=np.uint64), size // 8) for data in (one, other))
+    return int(np.bitwise_count(one ^ other).sum(dtype=np.int64))
+
+
 def near_sets(asking: np.ndarray, sizes: np.ndarray, bits: list[bytes], percent: int) -> np.ndarray:
     """Which sets of a block may be similar to one another, where one of the two is asking."""
     least = min(map(len, bits))
-    rows = []
-    for data in bits:
-        row = np.frombuffer(data, dtype=np.uint8)
-        while len(row) > least:  # the halves of a sketch fold into the sketch of half its length
-            row = row[:len(row) // 2] ^ row[len(row) // 2:]
-        rows.append(row)
-    table = np.stack(rows).view(np.uint64)
-    near = np.zeros(len(rows), dtype=bool)
+    table = np.stack([fold(np.frombuffer(data, dtype=np.uint64), least // 8) for data in bits])
+    near = np.zeros(len(table), dtype=bool)
     for i in np.flatnonzero(asking):
         differ = np.bitwise_count(table ^ table[i]).sum(axis=1, dtype=np.int64)
         found = differ * (100 + percent) <= (sizes + sizes[i]) * (100 - percent)
@@ -175,41 +193,37 @@ def similar_groups(documents: DataFrame, id_column: str = "doc_id", text_column:
 
     def describe(block: TextBlock) -> pa.RecordBatch:
         found, bounds = shingle_sets(block, words)
+        packed, ends = parity_bits(found, bounds)
+        bits = pa.array([packed[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary())
         return pa.record_batch({"id": block.rows["id"], "size": np.diff(bounds),
-                                "set": set_names(found, bounds)})
+                                "set": set_names(found, bounds), "bits": bits})
 
-    def pieces(part: int) -> DataFrame:
-        def sketch(block: TextBlock) -> pa.RecordBatch:
-            found, bounds = shingle_sets(block, words)
-            text, key = sketch_pieces(found, bounds, percent)
-            mine = key % np.uint64(PARTS) == part
-            return pa.record_batch({"piece": key[mine].view(np.int64), "set": set_names(found, bounds)[text[mine]]})
-
-        return map_texts(texts.where("id is not null").select("text"), "text", sketch, "piece long, set long")
+    def sketch(block: TextBlock) -> pa.RecordBatch:
+        found, bounds = shingle_sets(block, words)
+        text, key, band, spare = sketch_pieces(found, bounds, percent)
+        return pa.record_batch({"piece": key.view(np.int64), "set": set_names(found, bounds)[text],
+                                "band": band.astype(np.int32), "spare": spare.astype(np.int32)})
 
     def spell(block: TextBlock) -> pa.RecordBatch:
         found, bounds = shingle_sets(block, words)
         lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(found.view(np.int64)))
         same = pa.array(set_names(found, bounds) == block.rows["set"].to_numpy())
-        packed, ends = parity_bits(found, bounds)
-        bits = pa.array([packed[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary())
         return pa.record_batch({"set": block.rows["set"], "cluster": block.rows["cluster"],
-                                "pieces": block.rows["pieces"], "bits": bits, "shingles": lists}).filter(same)
-
-    sets = stored(map_texts(texts, "text", describe, "id long, size long, set long"))
-
-    def meet(part: int) -> DataFrame:
-        keys = pieces(part)
-        shared = (keys.groupBy("piece").agg(F.min("set").alias("least"), F.max("set").alias("most"))
-                  .where("least < most").select("piece", "least"))
-        return stored(keys.join(shared, "piece").groupBy("set", "least").agg(F.count(F.lit(1)).alias("pieces")))
-
-    meeting = reduce(DataFrame.unionAll, map(meet, range(PARTS)))
-    clusters = connected_components(meeting.select("set", "least"))
+                                "pieces": block.rows["pieces"], "bits": block.rows["bits"], "shingles": lists}).filter(same)
+
+    described = stored(map_texts(texts, "text", describe, "id long, size long, set long, bits binary"))
+    sets = described.drop("bits")
+    pieces = map_texts(texts.where("id is not null").select("text"), "text", sketch, "piece long, set long, band int, spare int")
+    same = Window.partitionBy("piece")
+    shared = (pieces.withColumns({"least": F.min("set").over(same), "most": F.max("set").over(same), "rows": F.count("set").over(same)})
+              .where("least < most").select("piece", "set", "band", "spare", "rows").distinct())
+    # Pieces that many sets hold come from common passages, so these are the ones to spare.
+    common = Window.partitionBy("set", "band").orderBy(F.desc("rows"), "piece")
+    shared = stored(shared.withColumn("place", F.row_number().over(common)).where("place > spare").select("piece", "set"))
     # One row stands for all rows with its set.
-    members = (sets.where("id is not null").groupBy("set").agg(F.min("id").alias("id"))
-               .join(clusters.select(F.col("node").alias("set"), F.col("component").alias("cluster")), "set")
-               .join(meeting.groupBy("set").agg(F.sum("pieces").alias("pieces")), "set"))
+    meeting = stored(described.where("id is not null").join(shared.groupBy("set").agg(F.count(F.lit(1)).alias("pieces")), "set")
+                     .groupBy("set").agg(*[F.min(c).alias(c) for c in ("id", "size", "pieces", "bits")]))
+    members = meeting.drop("size").join(_clusters(shared, meeting, percent), "set")
     spelled = stored(map_texts(texts.join(members, "id"), "text", spell,
                                "set long, cluster long, pieces long, bits binary, shingles array<long>").dropDuplicates(["set"]))
 
@@ -247,6 +261,41 @@ def keep_one_per_group(documents: DataFrame, id_column: str = "doc_id", text_col
     return documents.join(dropped, id_column, "left_anti").select(*documents.columns)
 
 
+def _clusters(shared: DataFrame, meeting: DataFrame, percent: int) -> DataFrame:
+    """``set`` and ``cluster`` of the sets that may have a similar one, which is then in the same cluster."""
+    @F.pandas_udf("long")
+    def apart(one: pd.Series, other: pd.Series) -> pd.Series:
+        return pd.Series([differing_bits(a, b) for a, b in zip(one, other)], dtype="int64")
+
+    def reach(size: str, distance: Column) -> Column:
+        # Similar sets a and b differ in at most (size a + size b) * (100 - percent) / (100 + percent) shingles.
+        return F.col(size) * (100 - percent) + distance * (100 + percent)
+
+    # Distances add up only between bits of one length.
+    known = shared.join(meeting.select("set", F.octet_length("bits").alias("length")), "set")
+    least = known.groupBy("piece", "length").agg(F.min("set").alias("hub"))
+    chosen = (known.join(least, ["piece", "length"]).groupBy("set", "hub").agg(F.count(F.lit(1)).alias("common"))
+              .groupBy("set").agg(F.max_by("hub", F.struct("common", "hub")).alias("hub")))
+    hubs = meeting.select(F.col("set").alias("hub"), F.col("size").alias("hub_size"), F.col("bits").alias("hub_bits"))
+    # Variants of one text are often too far apart to be similar, but would meet in as many pairs.
+    close = F.col("distance") * 4 <= F.col("size") + F.col("hub_size")
+    around = stored(meeting.join(chosen, "set").join(hubs, "hub").withColumn("distance", apart("bits", "hub_bits"))
+                    .select("set", F.when(close, F.col("hub")).otherwise(F.col("set")).alias("hub"),
+                            reach("size", F.when(close, F.col("distance")).otherwise(0)).alias("reach")))
+    # A hub may itself have gathered around another one; its own bits still mark the place.
+    reaching = around.groupBy("hub").agg(F.max("reach").alias("reach")).join(hubs, "hub")
+    met = shared.join(around, "set").select("piece", "hub").distinct()
+    pairs = stored(met.join(met.withColumnRenamed("hub", "other"), "piece").where("hub < other").select("hub", "other").distinct())
+    one = reaching.select("hub", "reach", "hub_bits")
+    other = reaching.select(F.col("hub").alias("other"), F.col("reach").alias("other_reach"), F.col("hub_bits").alias("other_bits"))
+    near = (pairs.join(one, "hub").join(other, "other")
+            .where(apart("hub_bits", "other_bits") * (100 + percent) <= F.col("reach") + F.col("other_reach"))
+            .select("hub", "other"))
+    # Hub names and set names are nodes of one graph: a set hangs on its hub.
+    found = connected_components(near.unionAll(around.where("set != hub").select("hub", "set")))
+    return found.select(F.col("node").alias("set"), F.col("component").alias("cluster"))
+
+
 def _link_rest(judged: DataFrame, spelled: DataFrame, percent: int) -> DataFrame:
     """Compare the open sets of each cluster with all its sets of similar size, by bits, then by shingles."""
     def find(group: pd.DataFrame) -> pd.DataFrame:
