@@ -71,6 +71,21 @@ def test_similar_groups_match_all_pairs(docs, rows, width, percent):
     assert {r.doc_id for r in kept.collect()} == set(group.values()) | {None}
 
 
+def test_texts_that_only_share_passages_are_not_compared_in_full(spark, monkeypatch):
+    left_apart, link_rest = [], similar_sets._link_rest
+
+    def count(judged, spelled, percent):
+        left_apart.append(judged.where("open").count())
+        return link_rest(judged, spelled, percent)
+
+    monkeypatch.setattr(similar_sets, "_link_rest", count)
+    # Each text is made up of 60 words of its own and a passage that it shares with nine others.
+    texts = [(i, " ".join([f"own{i}x{k}" for k in range(60)] + [f"passage{i // 10}x{k}" for k in range(40)]))
+             for i in range(80)]
+    found = similar_sets.similar_groups(documents(spark, texts)).collect()
+    assert {r.component_id for r in found} == set(range(80)) and left_apart == [0]
+
+
 @pytest.mark.parametrize("block", [200, 1000])
 def test_chains_of_similar_texts_hold_across_comparison_blocks(spark, monkeypatch, block):
     monkeypatch.setattr(similar_sets, "BLOCK_SHINGLES", block)
