@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -86,6 +87,38 @@ def test_texts_that_only_share_passages_are_not_compared_in_full(spark, monkeypa
     assert {r.component_id for r in found} == set(range(80)) and left_apart == [0]
 
 
+def test_pairs_of_variants_grow_with_their_number(spark):
+    def pairs(count):
+        met = spark.range(count).selectExpr("7L AS piece", "id AS hub", "64 AS bytes")
+        return similar_sets._pairs(similar_sets._meetings(met)).count()
+
+    assert pairs(10) == 45
+    assert pairs(300) <= 300 * similar_sets.FEW_HUBS / 2
+
+
+@pytest.mark.parametrize("few, block", [(1, 1 << 20), (1, 200), (3, 600)])
+def test_variants_that_meet_in_crowds_lose_no_link(spark, monkeypatch, few, block):
+    monkeypatch.setattr(similar_sets, "FEW_HUBS", few)
+    monkeypatch.setattr(similar_sets, "BLOCK_BYTES", block)
+    rng = random.Random(3)
+    texts = []
+    for i in range(60):
+        # Made-up variants of one text: most are far apart, every third one has a near copy.
+        words = [f"w{k}" if rng.random() < 0.93 else f"v{i}x{k}" for k in range(150)]
+        texts.append((i, " ".join(words)))
+        if i % 3 == 0:
+            texts.append((100 + i, " ".join(words[:-2] + ["other", "end"])))
+    sets = {i: {tuple(t.split()[k:k + 5]) for k in range(146)} for i, t in texts}
+    group = {i: i for i in sets}
+    for a in sorted(sets):
+        for b in sorted(sets):
+            if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = {k: new if v == old else v for k, v in group.items()}
+    found = {r.doc_id: r.component_id for r in similar_sets.similar_groups(documents(spark, texts)).collect()}
+    assert found == group and len(set(group.values())) > 30
+
+
 @pytest.mark.parametrize("block", [200, 1000])
 def test_chains_of_similar_texts_hold_across_comparison_blocks(spark, monkeypatch, block):
     monkeypatch.setattr(similar_sets, "BLOCK_SHINGLES", block)

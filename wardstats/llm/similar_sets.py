@@ -15,7 +15,8 @@ lower bound of the symmetric difference as well, and a distance.  Each set
 gathers around a hub, the set close to it that it shares most pieces with.  Hubs
 that meet in a piece are compared once for all their sets: if they lie further
 apart than their sets reach, no two of these are similar.  The other hubs, with
-their sets, form clusters.
+their sets, form clusters.  Where many hubs meet in a piece, as variants of one
+text do, they are compared in blocks, which yield no more links than hubs.
 
 Within a cluster, every set is verified against its best connected one.  Sets
 that this leaves apart are compared with all others of similar size in the
@@ -32,6 +33,7 @@ to one component.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -47,6 +49,10 @@ WORDS = 5
 PERCENT = 80
 # Shingles that one comparison block holds on each side.
 BLOCK_SHINGLES = 1_000_000
+# Hubs in a piece up to which each pair of them is a row.
+FEW_HUBS = 16
+# Bytes of parity bits that one block of hubs holds on each side.
+BLOCK_BYTES = 1 << 20
 
 
 def shingle_sets(block: TextBlock, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -165,6 +171,27 @@ def near_sets(asking: np.ndarray, sizes: np.ndarray, bits: list[bytes], percent:
     return near
 
 
+def near_hubs(hubs: np.ndarray, reach: np.ndarray, bits: list[bytes], percent: int) -> list[tuple[int, int]]:
+    """Links that connect all hubs of a block with sets that may be similar, fewer than there are hubs."""
+    lengths = np.array([len(data) for data in bits])
+    group = np.arange(len(hubs))
+    links = []
+    for length in np.unique(lengths):
+        # Bits fold to the shorter of two lengths, so each length meets its own and all longer ones.
+        rest = np.flatnonzero(lengths >= length)
+        table = np.stack([fold(np.frombuffer(bits[i], dtype=np.uint64), length // 8) for i in rest])
+        for row in np.flatnonzero(lengths[rest] == length):
+            i = rest[row]
+            differ = np.bitwise_count(table ^ table[row]).sum(axis=1, dtype=np.int64)
+            near = rest[differ * (100 + percent) <= reach[rest] + reach[i]]
+            joined, first = np.unique(group[near], return_index=True)
+            apart = joined != group[i]
+            links += [(hubs[i], hubs[other]) for other in near[first[apart]]]
+            if apart.any():
+                group[np.isin(group, joined[apart])] = group[i]
+    return links
+
+
 def link_block(sets: np.ndarray, asking: np.ndarray, open_: np.ndarray, shingles: list[np.ndarray],
                percent: int) -> list[tuple[int, int]]:
     """Links that join the asking sets to others; all sets that are not open count as joined."""
@@ -281,19 +308,49 @@ def _clusters(shared: DataFrame, meeting: DataFrame, percent: int) -> DataFrame:
     close = F.col("distance") * 4 <= F.col("size") + F.col("hub_size")
     around = stored(meeting.join(chosen, "set").join(hubs, "hub").withColumn("distance", apart("bits", "hub_bits"))
                     .select("set", F.when(close, F.col("hub")).otherwise(F.col("set")).alias("hub"),
+                            F.octet_length(F.when(close, F.col("hub_bits")).otherwise(F.col("bits"))).alias("bytes"),
                             reach("size", F.when(close, F.col("distance")).otherwise(0)).alias("reach")))
     # A hub may itself have gathered around another one; its own bits still mark the place.
     reaching = around.groupBy("hub").agg(F.max("reach").alias("reach")).join(hubs, "hub")
-    met = shared.join(around, "set").select("piece", "hub").distinct()
-    pairs = stored(met.join(met.withColumnRenamed("hub", "other"), "piece").where("hub < other").select("hub", "other").distinct())
+    met = _meetings(shared.join(around, "set").select("piece", "hub", "bytes").distinct())
+    near = _near_pairs(met, reaching, apart, percent).unionAll(_near_in_blocks(met, reaching, percent))
+    # Hub names and set names are nodes of one graph: a set hangs on its hub.
+    found = connected_components(near.unionAll(around.where("set != hub").select("hub", "set")))
+    return found.select(F.col("node").alias("set"), F.col("component").alias("cluster"))
+
+
+def _meetings(met: DataFrame) -> DataFrame:
+    """``piece`` and ``hub`` where several hubs meet, with the number of ``hubs`` and of ``blocks`` that hold them."""
+    held = met.groupBy("piece").agg(F.count(F.lit(1)).alias("hubs"), F.ceil(F.sum("bytes") / BLOCK_BYTES).alias("blocks"))
+    return stored(met.drop("bytes").join(held.where("hubs > 1"), "piece"))
+
+
+def _pairs(met: DataFrame) -> DataFrame:
+    """Pairs of hubs that meet in a piece with few hubs, at most FEW_HUBS / 2 rows for each hub in it."""
+    few = met.where(F.col("hubs") <= FEW_HUBS).select("piece", "hub")
+    return few.join(few.withColumnRenamed("hub", "other"), "piece").where("hub < other").select("hub", "other")
+
+
+def _near_pairs(met: DataFrame, reaching: DataFrame, apart: Callable[..., Column], percent: int) -> DataFrame:
+    """Pairs of hubs with sets that may be similar, from pieces with few hubs."""
     one = reaching.select("hub", "reach", "hub_bits")
     other = reaching.select(F.col("hub").alias("other"), F.col("reach").alias("other_reach"), F.col("hub_bits").alias("other_bits"))
-    near = (pairs.join(one, "hub").join(other, "other")
+    return (stored(_pairs(met).distinct()).join(one, "hub").join(other, "other")
             .where(apart("hub_bits", "other_bits") * (100 + percent) <= F.col("reach") + F.col("other_reach"))
             .select("hub", "other"))
-    # Hub names and set names are nodes of one graph: a set hangs on its hub.
-    found = connected_components(near.unionAll(around.where("set != hub").select("hub", "set")))
-    return found.select(F.col("node").alias("set"), F.col("component").alias("cluster"))
+
+
+def _near_in_blocks(met: DataFrame, reaching: DataFrame, percent: int) -> DataFrame:
+    """Links between the hubs with sets that may be similar, from pieces with many hubs."""
+    def link(group: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame(near_hubs(group["hub"].to_numpy(), group["reach"].to_numpy(), list(group["hub_bits"]), percent),
+                            columns=["hub", "other"], dtype="int64")
+
+    own, each = F.pmod(F.xxhash64("hub"), "blocks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    return (met.where(F.col("hubs") > FEW_HUBS).select("piece", "hub", own.alias("own"), each.alias("each"))
+            .select("piece", "hub", F.least("own", "each").alias("row"), F.greatest("own", "each").alias("column"))
+            .join(reaching.select("hub", "reach", "hub_bits"), "hub")
+            .groupBy("piece", "row", "column").applyInPandas(link, "hub long, other long"))
 
 
 def _link_rest(judged: DataFrame, spelled: DataFrame, percent: int) -> DataFrame:
