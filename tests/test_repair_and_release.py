@@ -50,6 +50,17 @@ def test_a_patient_set_aside_takes_admissions_and_labs_along(spark, tmp_path):
     assert got["icustays"] == (0, 0, 0, 0, 0, 0)
 
 
+def test_rows_are_not_moved_to_meet_a_short_list_of_faulty_keys(spark, tmp_path):
+    # Made-up results: one is repeated, two share an id, and one has an unknown item.
+    labs = [{"labevent_id": i, "subject_id": 1, "hadm_id": None, "itemid": 7} for i in (1, 2, 2, 3, 4)]
+    labs += [{**labs[-1], "subject_id": 2}, {**labs[0], "labevent_id": None, "itemid": 8}]
+    t = make_tables(spark, labevents=labs, d_labitems=[{"itemid": 7}])
+    judged = repair.judge_rows("labevents", t["labevents"], t)
+    got = sorted((r["labevent_id"] or 0, r["row_fate"]) for r in judged.collect())
+    assert got == [(0, "orphans"), (1, "kept"), (2, "kept"), (3, "kept"), (4, "conflicts"), (4, "conflicts")]
+    assert "SortMergeJoin" not in judged._jdf.queryExecution().sparkPlan().toString()
+
+
 @pytest.mark.parametrize("patients, released", [
     ([3, 12, 15], [0, 0, 1]), ([3, 12, 12, 15], [0, 0, 0, 1]), ([3, 4, 12], [0, 0, 1]),
     ([12, 15], [1, 1]), ([10], [1]), ([9], [0]), ([], [])])

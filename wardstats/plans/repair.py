@@ -7,8 +7,10 @@ with unusable times.  ``orphans``: rows whose parent was not kept.  ``kept``:
 the rest, unchanged.  Tables are repaired parents first, so that a patient
 set aside takes its admissions along, and these take their labs.
 
-A table is written once, split by fate, under ``<out>/<table>``.  Faulty keys
-are found from narrow aggregates; only they are joined back to whole rows.
+A table is written once, split by fate, under ``<out>/<table>``.  Repeated and
+orphan keys are found from narrow aggregates and written first.  Their size is
+then known when they are joined to whole rows, so a short list is broadcast and
+the rows stay where they are.  Only rows that share a key are compared whole.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from wardstats.functions import any_null, parse_timestamp
 from wardstats.operators.ordering import stack_results
 from wardstats.operators.quality import orphan_key_counts
 from wardstats.plans.quality import NATURAL_KEYS
+from wardstats.session import run_folder
 
 Tables = Mapping[str, DataFrame]
 
@@ -41,13 +44,13 @@ PARENTS = {
 }
 
 
-def conflicting_keys(df: DataFrame, key) -> DataFrame:
-    """Keys whose rows are not all equal; null is a value, in keys and in rows."""
+def repeated_keys(df: DataFrame, key) -> DataFrame:
+    """Keys of more than one row, and whether these differ (``__conflict``); null is a value, in keys and in rows."""
     # A hash skips nulls, so the places of the nulls are hashed as well.
     row = F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
     return (df.select(*key, row.alias("__row")).groupBy(*key)
-            .agg(F.min("__row").alias("__least"), F.max("__row").alias("__most"))
-            .filter("__least != __most").select(*key))
+            .agg(F.min("__row").alias("__least"), F.max("__row").alias("__most"), F.count(F.lit(1)).alias("__rows"))
+            .filter("__rows > 1").select(*key, (F.col("__least") != F.col("__most")).alias("__conflict")))
 
 
 def invalid_admission() -> Column:
@@ -56,9 +59,16 @@ def invalid_admission() -> Column:
     return any_null(["subject_id", "hadm_id", admitted, discharged]) | (discharged < admitted)
 
 
-def _mark(rows: DataFrame, keys: DataFrame, key, name: str) -> DataFrame:
-    """Add the flag ``name`` to the rows whose key is listed in ``keys``, nulls being equal."""
-    listed = keys.select(*[F.col(k).alias(f"__k_{k}") for k in key], F.lit(True).alias(name))
+def _written(keys: DataFrame) -> DataFrame:
+    """The same keys read back from a file, whose size a join can be planned by."""
+    folder = run_folder(keys.sparkSession, "repair_keys")
+    keys.write.parquet(folder)
+    return keys.sparkSession.read.schema(keys.schema).parquet(folder)
+
+
+def _mark(rows: DataFrame, keys: DataFrame, key, flag: str) -> DataFrame:
+    """Add the column ``flag`` of ``keys`` to the rows with a listed key, nulls being equal."""
+    listed = _written(keys).select(*[F.col(k).alias(f"__k_{k}") for k in key], flag)
     same = F.lit(True)
     for k in key:
         same = same & rows[k].eqNullSafe(listed[f"__k_{k}"])
@@ -67,12 +77,14 @@ def _mark(rows: DataFrame, keys: DataFrame, key, name: str) -> DataFrame:
 
 def judge_rows(name: str, df: DataFrame, clean: Tables) -> DataFrame:
     """The distinct rows of a table with their fate; ``clean`` holds the repaired parents."""
-    marked = _mark(df.distinct(), conflicting_keys(df, NATURAL_KEYS[name]), NATURAL_KEYS[name], "__conflict")
+    marked = _mark(df, repeated_keys(df, NATURAL_KEYS[name]), NATURAL_KEYS[name], "__conflict")
+    single = F.col("__conflict").isNull()
+    marked = marked.filter(single).unionAll(marked.filter(~single).distinct())
     invalid = invalid_admission() if name == "admissions" else F.lit(False)
     orphan = F.lit(False)
     for parent, key, needed in PARENTS[name]:
         lost = orphan_key_counts(df, clean[parent], [key], "orphan" if needed else "ignore")
-        marked = _mark(marked, lost.select(key), [key], f"__lost_{key}")
+        marked = _mark(marked, lost.select(key, F.lit(True).alias(f"__lost_{key}")), [key], f"__lost_{key}")
         orphan = orphan | F.coalesce(f"__lost_{key}", F.lit(False))
     fate = (F.when(F.col("__conflict"), "conflicts").when(invalid, "invalid")
              .when(orphan, "orphans").otherwise("kept"))
