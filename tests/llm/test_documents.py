@@ -4,8 +4,10 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -191,6 +193,21 @@ def test_word_counts_and_scores(docs, rows):
     assert {r.train_tokens for r in found} == {sum(seen.values())}
 
 
+def test_counting_a_large_corpus_takes_bounded_memory():
+    counter, found = suffix_tree._Counter(0), Counter()
+    parts = [np.arange(i * 200_000, i * 200_000 + 400_000) for i in range(30)]
+    tracemalloc.start()
+    peak, rows = 0, 0
+    for part in parts + [None]:
+        for batch in counter.flush() if part is None else counter.add(part):
+            rows = max(rows, batch.num_rows)
+            found.update(batch=1, n=int(batch["n"].to_numpy().sum()), key=int((batch["key"].to_numpy() * batch["n"].to_numpy()).sum()))
+        peak = max(peak, tracemalloc.get_traced_memory()[1])
+    tracemalloc.stop()
+    assert (found["n"], found["key"]) == (sum(map(len, parts)), sum(int(p.sum()) for p in parts))
+    assert rows <= 100_000 and peak < 200e6
+
+
 def test_toxic_words_are_learned_from_confirmed_texts(spark):
     # "vile" marks the toxic texts made up here; half of them carry no label.
     texts = [(i, f"word{i % 7} other{i % 11} " + ("vile" if i % 5 == 0 else "")) for i in range(400)]

@@ -39,7 +39,10 @@ SMOOTHING = 5.0
 # inverse, two million.  Rarer words meet their counts in a join.
 FREQUENT_SHARE = 5e-7
 CHUNK = 512
-PENDING = 4_000_000
+# A task's counter merges after so many new integers, and hands on more distinct ones than it may hold in small batches.
+PENDING = 1 << 19
+HELD = 1 << 21
+ROWS = 1 << 16
 END = 10
 
 
@@ -83,32 +86,42 @@ def _word_hashes(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
 
 
 class _Counter:
-    """Counts of integers, merged whenever enough are pending."""
+    """Counts of integers in bounded memory.
+
+    Counts are merged whenever PENDING more have come in.  If more than HELD
+    are distinct, they go out as they stand, to be added up across tasks.
+    """
 
     def __init__(self, kind: int) -> None:
         self.kind, self.keys, self.counts, self.pending = kind, [], [], 0
 
-    def add(self, keys: np.ndarray) -> None:
+    def add(self, keys: np.ndarray) -> Iterator[pa.RecordBatch]:
         keys, counts = np.unique(keys, return_counts=True)
         self.keys.append(keys)
         self.counts.append(counts)
         self.pending += len(keys)
         if self.pending > PENDING:
             self._merge()
-            self.pending = 0
+            if len(self.keys[0]) > HELD:
+                yield from self.flush()
 
     def _merge(self) -> None:
-        keys, at = np.unique(np.concatenate(self.keys), return_inverse=True)
-        counts = np.bincount(at, np.concatenate(self.counts), len(keys)).astype(np.int64)
-        self.keys, self.counts = [keys], [counts]
-
-    def flush(self, least: int = 0) -> Iterator[pa.RecordBatch]:
+        keys, counts = np.concatenate(self.keys), np.concatenate(self.counts)
+        self.keys, self.counts, self.pending = [], [], 0
+        order = np.argsort(keys, kind="stable")  # merges the sorted parts
+        keys, counts = keys[order], counts[order]
+        heads = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
+        self.keys.append(keys[heads])
+        self.counts.append(np.add.reduceat(counts, heads) if len(heads) else counts)
+
+    def flush(self) -> Iterator[pa.RecordBatch]:
         if self.keys:
             self._merge()
-            if len(self.keys[0]) > least:
-                yield pa.record_batch({"kind": np.full(len(self.keys[0]), self.kind, dtype=np.int32),
-                                       "key": self.keys[0], "n": self.counts[0]})
-                self.keys, self.counts = [], []
+            keys, counts = self.keys.pop(), self.counts.pop()
+            for i in range(0, len(keys), ROWS):
+                part = keys[i:i + ROWS]
+                yield pa.record_batch({"kind": np.full(len(part), self.kind, dtype=np.int32),
+                                       "key": part, "n": counts[i:i + ROWS]})
 
 
 def count_corpus(texts: DataFrame) -> DataFrame:
@@ -120,12 +133,8 @@ def count_corpus(texts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, words = _Counter(0), _Counter(1)
         for block in text_blocks(batches):
-            grams.add(_grams(block))
-            words.add(_word_hashes(block)[0])
-            # What still is too much after merging goes out as it stands.
-            for counter in (grams, words):
-                if not counter.pending:
-                    yield from counter.flush(PENDING // 2)
+            yield from grams.add(_grams(block))
+            yield from words.add(_word_hashes(block)[0])
         yield from grams.flush()
         yield from words.flush()
 
