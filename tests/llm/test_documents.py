@@ -154,6 +154,28 @@ def test_repeats_match_brute_force(spark, rows, length):
         assert found[i].n_spans == sum(k - 1 not in gone for k in gone)
 
 
+@pytest.mark.parametrize("length", [16, 21, 50])
+def test_every_string_is_compared_around_one_gram_only(rows, length):
+    texts = [(t or "").encode() for _, t in rows] + [b"z" * 200, b"ab" * 60, b""]
+    places = {}
+    for block in text_blocks(iter([pa.record_batch({"text": pa.array(texts, pa.binary())})]), size=5000):
+        seen = Counter()
+        for text, place, start, end in zip(*(part.tolist() for part in repeated_spans.anchors(block, length))):
+            assert block.offsets[text] <= start <= place and place + 16 <= end <= block.offsets[text + 1]
+            for k in range(start, end - length + 1):
+                seen[k] += 1
+                assert places.setdefault(block.data[k:k + length].tobytes(), place - k) == place - k
+        strings = [k for low, high in zip(block.offsets, block.offsets[1:]) for k in range(low, high - length + 1)]
+        assert seen == Counter(strings)
+
+
+def test_a_common_passage_does_not_pile_up_under_one_key(spark):
+    passage = "".join(random.Random(5).choices("abcdefgh", k=300))
+    texts = spark.createDataFrame([(i, i, passage) for i in range(200)], "id long, row long, text string").coalesce(1)
+    keys = repeated_spans._grams(texts, 50).groupBy("key").agg(F.count("id").alias("n"), F.min("spot").alias("spot"))
+    assert keys.agg(F.max("n")).first()[0] == 1 and keys.where("spot >= 0").count() < 40
+
+
 def test_statistics_and_monotone_scores(spark, rows):
     # Lines that repeat, brackets and other symbols, made up to trip the counts.
     rows = rows + [(4000, "see [1] and [2] # x"), (4001, "a b\n \na b\n\na b \na b"), (4002, "x y z " * 40), (4003, "|<>|\n|<>|")]
